@@ -48,7 +48,7 @@ def spark_rows(df, columns):
 
 
 def duck_rows(con, sql, columns):
-    rel = con.execute(f"SELECT {', '.join(columns)} FROM ({sql}) q")
+    rel = con.execute(f"SELECT {', '.join(chr(34) + c + chr(34) for c in columns)} FROM ({sql}) q")
     return [tuple(_norm(v) for v in row) for row in rel.fetchall()]
 
 
