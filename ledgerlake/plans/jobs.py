@@ -289,7 +289,9 @@ _SPLIT_SCHEMA = T.StructType(
 )
 
 
-def split_into_daily_drops(land: Landing, root: str, parallelism: int = 8) -> DataFrame:
+def split_into_daily_drops(
+    land: Landing, root: str, parallelism: int = 8, only: tuple[str, ...] = TABLE_NAMES
+) -> DataFrame:
     """Writes each drop file's rows (without ``file_name``) to
     ``<root>/<yyyyMMdd>/<file_name>``, replacing an earlier copy.
 
@@ -299,7 +301,7 @@ def split_into_daily_drops(land: Landing, root: str, parallelism: int = 8) -> Da
     """
     spark = land.spark
     plan = []
-    for table in TABLE_NAMES:
+    for table in only:
         df = land.drop(table)
         counts = df.groupBy("file_name").agg(F.count(F.lit(1)).alias("n"), file_day("file_name").alias("d"))
         for r in counts.where(F.col("d").isNotNull()).collect():

@@ -153,10 +153,17 @@ def daily_account_summary(inputs: MartInputs, day: _dt.date | None = None) -> Da
     """Each sending account's outgoing activity of one day (default D - 1)."""
     day = day or inputs.as_of - _dt.timedelta(days=1)
     rows = inputs.tx.where(F.col("transaction_date") == lit_day(day))
-    return _daily_summary(inputs, rows, inputs.loaded_at)
+    return summarize_days(inputs, rows, inputs.loaded_at)
 
 
-def _daily_summary(inputs: MartInputs, rows: DataFrame, loaded_at: Column) -> DataFrame:
+def daily_account_summary_all_days(inputs: MartInputs) -> DataFrame:
+    """The daily summary for every transaction day at once."""
+    rows = inputs.tx.where(F.col("transaction_date").isNotNull())
+    return summarize_days(inputs, rows, inputs.loaded_at)
+
+
+def summarize_days(inputs: MartInputs, rows: DataFrame, loaded_at: Column) -> DataFrame:
+    """Per sending account and transaction day of ``rows``."""
     pairs = _sender_pairs(rows, ("transaction_date",))
     score = inputs.profile.select(F.col("account_id").alias("account_from"), "risk_score")
     acct = inputs.accounts.select(F.col("account_id").alias("account_from"), "account_type")

@@ -192,7 +192,9 @@ RESOLVE_OWNERS_SQL = f"WITH {owners_cte()} SELECT * FROM owners"
 FLAG_SUSPICIOUS_SQL = f"""WITH {flagged_cte()}
 SELECT transaction_id, customer_from, sender_risk_score, rule_triggered, is_suspicious FROM flagged2"""
 
-DAILY_ACCOUNT_SUMMARY_SQL = f"""WITH {flagged_cte()}
+def daily_summary_sql(as_of: str = AS_OF, where: str = f"f.transaction_date = {AS_OF} - INTERVAL 1 DAY") -> str:
+    """Per sending account and day of the rows matching ``where``."""
+    return f"""WITH {flagged_cte(as_of)}
 SELECT f.account_from AS account_id, f.transaction_date, a.account_type,
   count(*) AS total_transactions,
   round(sum(f.amount), 2)::DECIMAL(18,2) AS total_amount,
@@ -202,10 +204,13 @@ SELECT f.account_from AS account_id, f.transaction_date, a.account_type,
   count(*) FILTER (WHERE f.amount > 50000) AS high_value_count,
   count(DISTINCT f.account_to) AS distinct_counterparties
 FROM flagged2 f JOIN current_accounts a ON a.account_id = f.account_from
-WHERE f.transaction_date = {AS_OF} - INTERVAL 1 DAY
+WHERE {where}
 GROUP BY f.account_from, f.transaction_date, a.account_type"""
 
 
+DAILY_ACCOUNT_SUMMARY_SQL = daily_summary_sql()
+
+
 def _customer_window_sql(where: str, group_extra: str = "", select_extra: str = "") -> str:
     return f"""WITH {flagged_cte()},
 rows AS (
