@@ -94,8 +94,7 @@ def expire_changed(history: DataFrame, batch: DataFrame, spec: TableSpec, day: s
     keys = list(spec.keys)
     t = active(history).alias("t")
     b = batch.alias("b")
-    cond = [F.col(f"t.{k}") == F.col(f"b.{k}") for k in keys]
-    hit = t.join(b, cond, "inner").where(~_same("t", "b", spec.attrs))
+    hit = t.join(b, _same_key("t", "b", keys), "inner").where(~_same("t", "b", spec.attrs))
     return hit.select(*[F.col(f"t.{k}").alias(k) for k in keys], F.col("t.rec_start"), F.date_sub(lit_day(day), 1).alias("rec_end"))
 
 
@@ -104,11 +103,16 @@ def new_versions(history: DataFrame, batch: DataFrame, spec: TableSpec, day: str
     keys = list(spec.keys)
     t = active(history).alias("t")
     b = batch.alias("b")
-    cond = [F.col(f"t.{k}") == F.col(f"b.{k}") for k in keys] + [_same("t", "b", spec.attrs)]
-    fresh = b.join(t, cond[0] if len(cond) == 1 else _and(cond), "left_anti")
+    fresh = b.join(t, _same_key("t", "b", keys) & _same("t", "b", spec.attrs), "left_anti")
     return fresh.select(*[F.col(f"b.{c}").alias(c) for c in (*keys, *spec.attrs)]).withColumn("rec_start", lit_day(day))
 
 
+def _same_key(left: str, right: str, keys: Sequence[str]) -> Column:
+    """Key equality in which NULL parts match, as they group together when a
+    history is built from batches. Still an equi-join for the planner."""
+    return _and([F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}")) for k in keys])
+
+
 def _and(conds: Sequence[Column]) -> Column:
     out = conds[0]
     for c in conds[1:]:
@@ -131,7 +135,7 @@ def merge_day(history: DataFrame, batch: DataFrame, spec: TableSpec, day: str |
     closed = history.where(~F.col("is_active")).select(*cols, *HISTORY)
     t = active(history).select(*cols, *HISTORY).alias("t")
     stamped = stamp(batch.select(*cols), spec, day).alias("b")
-    on = _and([F.col(f"t.{k}") == F.col(f"b.{k}") for k in keys])
+    on = _same_key("t", "b", keys)
     j = t.join(stamped, on, "full_outer")
 
     has_t = F.col("t.rec_start").isNotNull()
