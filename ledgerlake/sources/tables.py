@@ -54,15 +54,45 @@ def all_versions(spark: SparkSession, path: str) -> list[int]:
     return sorted(int(n[2:]) for n in names if n.startswith("v=") and n[2:].isdigit())
 
 
-def read_current(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
-    """The current version of a versioned table, or None if it has none
-    (an empty frame of ``schema`` when one is given)."""
+#: Marker of a version that records a dropped table: it holds no rows, and
+#: while it is the newest version the table counts as absent.
+DROPPED_MARKER = "_DROPPED"
+
+
+def is_dropped(spark: SparkSession, path: str) -> bool:
+    """True when the newest completed version of a table is a drop."""
     done = versions(spark, path)
     if not done:
+        return False
+    fs, p, jvm = _fs(spark, f"{path}/v={done[-1]}/{DROPPED_MARKER}")
+    return bool(fs.exists(p))
+
+
+def is_present(spark: SparkSession, path: str) -> bool:
+    """A versioned table with a current version that is not a drop."""
+    return bool(versions(spark, path)) and not is_dropped(spark, path)
+
+
+def read_current(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """The current version of a versioned table, or None if it has none or
+    was dropped (an empty frame of ``schema`` when one is given)."""
+    done = versions(spark, path)
+    if not done or is_dropped(spark, path):
         return spark.createDataFrame([], schema) if schema is not None else None
     return spark.read.parquet(f"{path}/v={done[-1]}")
 
 
+def write_drop(spark: SparkSession, path: str) -> int:
+    """Records a drop as a new, empty version; earlier versions stay on
+    disk and nothing is deleted. Returns the version number."""
+    used = all_versions(spark, path)
+    version = (used[-1] + 1) if used else 1
+    for marker in (DROPPED_MARKER, "_SUCCESS"):
+        fs, p, _ = _fs(spark, f"{path}/v={version}/{marker}")
+        fs.create(p, True).close()
+    return version
+
+
 def write_version(df: DataFrame, path: str, version: int | None = None) -> int:
     """Writes ``df`` as a new version and returns its number.
 

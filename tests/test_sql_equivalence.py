@@ -8,7 +8,7 @@ from __future__ import annotations
 import pytest
 
 from compare import diff, duck_connect
-from ledgerlake.plans import history, history_sql, marts, marts_sql, reports, reports_sql
+from ledgerlake.plans import admin, admin_sql, history, history_sql, marts, marts_sql, reports, reports_sql
 
 CASES = {
     "daily_account_summary": (marts.run_daily_account_summary, marts_sql.DAILY_ACCOUNT_SUMMARY_SQL),
@@ -58,6 +58,7 @@ CASES = {
     "validate_drop_schema": (reports.run_validate_drop_schema, reports_sql.VALIDATE_DROP_SCHEMA_SQL),
     "orphan_references": (reports.run_orphan_references, reports_sql.ORPHAN_REFERENCES_SQL),
     "late_arrivals": (reports.run_late_arrivals, reports_sql.LATE_ARRIVALS_SQL),
+    "apply_admin_statement": (admin.run_apply_admin_statement, admin_sql.APPLY_ADMIN_STATEMENT_SQL),
 }
 
 
