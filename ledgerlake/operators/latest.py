@@ -4,8 +4,11 @@ All of these are one ``groupBy`` with ``max(struct(...))``. Spark compares
 structs field by field with NULL lowest and strings by code point, which is
 the tie-break order the warehouse defines. Being an aggregate, it combines
 partially on the map side, so a key delivered many times (or a hot key)
-costs one partial row per task before the shuffle, never a sort of all its
-rows.
+costs one partial row per task before the shuffle. A struct buffer is not
+fixed-width, so Spark runs it as a sort-based aggregate: each task sorts its
+own rows (spilling to disk when they do not fit) instead of hashing them.
+Measured against a ``row_number`` window it costs the same, and unlike the
+window it never sends all of a key's rows to one task.
 """
 
 from __future__ import annotations

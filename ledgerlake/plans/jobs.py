@@ -25,7 +25,7 @@ from ..session import job_dir, shared_dir
 from ..sources import tables
 from ..sources.drops import Landing
 from . import marts
-from .warehouse import Warehouse, conform_gold, key_violations
+from .warehouse import Warehouse, conform_gold, key_check
 
 
 
@@ -239,37 +239,52 @@ GOLD_BUILDERS = {
 }
 
 
-def refresh_gold(land: Landing, wh: Warehouse, as_of=marts.DEFAULT_AS_OF) -> DataFrame:
+def refresh_gold(land: Landing, wh: Warehouse, as_of=marts.DEFAULT_AS_OF, parallelism: int = 3) -> DataFrame:
     """Rebuilds every gold mart for one day and replaces each table whole.
 
-    ``current_transactions`` is computed once and written under the
-    warehouse, cutting its lineage; all marts read it back. Each mart is
-    conformed to its declared types and defaults, its key is checked with
-    one aggregate, and only a mart without violations is written, as a new
-    version. ``loaded_at`` is one value for the whole run.
+    The shared inputs (current transactions, owners, customers and accounts
+    as of the day) are computed once and written under the warehouse, which
+    cuts their lineage; every mart reads them back. Each mart is conformed
+    to its declared types and defaults and written once, as a version that
+    readers do not see yet; its key is checked on the written files (key
+    columns only) and the version is published only without violations,
+    so readers see the old rows or the new rows, never a mix or a bad
+    load. ``loaded_at`` is one value for the whole run. The marts are
+    independent, so a few are built concurrently.
     """
     spark = wh.spark
     d = as_date(as_of)
     loaded_at = F.lit(_now()).cast("timestamp_ntz")
-    tx_path = wh.work_path("current_transactions")
-    version = tables.write_version(latest.current_transactions(land.drop_with_day("transactions")), tx_path)
+    shared = {
+        "current_transactions": latest.current_transactions(land.drop_with_day("transactions")),
+        "owners": latest.resolve_owners(land.drop_with_day("account_customer"), d),
+        "customers": latest.current_customers(land.drop_with_day("customers"), d),
+        "accounts": latest.current_accounts(land.drop_with_day("accounts"), d),
+    }
+    read_back = {}
+    for name, df in shared.items():
+        path = wh.work_path(name)
+        read_back[name] = spark.read.parquet(f"{path}/v={tables.write_version(df, path)}")
     inputs = marts.MartInputs(
         as_of=d,
-        tx=spark.read.parquet(f"{tx_path}/v={version}"),
-        owners=latest.resolve_owners(land.drop_with_day("account_customer"), d),
-        customers=latest.current_customers(land.drop_with_day("customers"), d),
-        accounts=latest.current_accounts(land.drop_with_day("accounts"), d),
+        tx=read_back["current_transactions"],
+        owners=read_back["owners"],
+        customers=read_back["customers"],
+        accounts=read_back["accounts"],
         loaded_at=loaded_at,
     )
-    report = []
-    for name, build in GOLD_BUILDERS.items():
-        mart = conform_gold(build(inputs), name)
-        bad = key_violations(mart, GOLD_KEYS[name])
-        written = 0
+
+    def build_one(item):
+        name, build = item
+        path = wh.gold_path(name)
+        version = tables.write_unpublished(conform_gold(build(inputs), name), path)
+        rows, bad = key_check(spark.read.parquet(f"{path}/v={version}"), GOLD_KEYS[name])
         if bad == 0:
-            tables.write_version(mart, wh.gold_path(name))
-            written = wh.gold(name).count()
-        report.append((name, written, bad))
+            tables.publish(spark, path, version)
+        return (name, rows if bad == 0 else 0, bad)
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        report = list(pool.map(build_one, GOLD_BUILDERS.items()))
     return spark.createDataFrame(report, _GOLD_SCHEMA)
 
 

@@ -108,6 +108,29 @@ def write_version(df: DataFrame, path: str, version: int | None = None) -> int:
     return version
 
 
+def write_unpublished(df: DataFrame, path: str) -> int:
+    """Writes ``df`` as the next version without the ``_SUCCESS`` marker, so
+    readers do not see it yet; :func:`publish` makes it current. This lets a
+    caller check the written rows before anyone reads them, without
+    computing or copying them twice."""
+    spark = df.sparkSession
+    used = all_versions(spark, path)
+    version = (used[-1] + 1) if used else 1
+    (
+        df.write.mode("overwrite")
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        .parquet(f"{path}/v={version}")
+    )
+    return version
+
+
+def publish(spark: SparkSession, path: str, version: int) -> None:
+    """Makes a version written by :func:`write_unpublished` current: the
+    marker file appears at once, so readers switch atomically."""
+    fs, p, _ = _fs(spark, f"{path}/v={version}/_SUCCESS")
+    fs.create(p, True).close()
+
+
 def append(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
     writer = df.write.mode("append")
     if partition_by:

@@ -137,3 +137,15 @@ def test_stage_and_dedupe_keep_only_the_days_file(spark, small_dir):
     assert staged.columns == list(spec.keys + spec.attrs)
     batch = latest.day_batch(land.drop_with_day("customers"), spec, history.STAGE_DAY)
     assert batch.count() == batch.select("customer_id").distinct().count() == staged.select("customer_id").distinct().count()
+
+
+def test_a_version_with_repeated_keys_is_never_published(spark, scratch):
+    from ledgerlake.plans.warehouse import key_check
+
+    path = str(scratch / f"keyed-{uuid.uuid4().hex}")
+    good = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
+    tables.publish(spark, path, tables.write_unpublished(good, path))
+    bad = spark.createDataFrame([("a", 1), ("a", 2), (None, 3)], "k string, v int")
+    version = tables.write_unpublished(bad, path)
+    assert key_check(spark.read.parquet(f"{path}/v={version}"), ("k",)) == (3, 3)
+    assert sorted(r["k"] for r in tables.read_current(spark, path).collect()) == ["a", "b"]
