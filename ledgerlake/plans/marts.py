@@ -280,17 +280,16 @@ def customer_exposure_30d(inputs: MartInputs) -> DataFrame:
     return _customer_exposure_raw(inputs).select(*_exposure_columns("full_name"))
 
 
-def _account_exposure_raw(inputs: MartInputs, approx: bool = False) -> DataFrame:
+def _account_exposure_raw(inputs: MartInputs) -> DataFrame:
     legs = risk.transaction_legs(_trailing(inputs.tx, inputs.as_of))
     # pre-aggregate legs per (account, counterparty, sender)
     per_pair = legs.groupBy("account_id", "counterparty_id", "account_from").agg(*_pair_measures())
     score = inputs.profile.select(F.col("account_id").alias("account_from"), "risk_score")
     acct = inputs.accounts.select("account_id", "account_type")
     scored = per_pair.join(score, "account_from", "left").withColumn("s_pair", _suspicious(F.col("risk_score")))
-    distinct = (
-        F.approx_count_distinct("counterparty_id", 0.01) if approx else F.count_distinct("counterparty_id")
+    per_account = scored.groupBy("account_id").agg(
+        *_rollup(F.col("s_pair")), F.count_distinct("counterparty_id").alias("counterparties")
     )
-    per_account = scored.groupBy("account_id").agg(*_rollup(F.col("s_pair")), distinct.alias("counterparties"))
     return per_account.join(acct, "account_id", "inner").withColumnRenamed("account_id", "entity_id")
 
 
@@ -300,12 +299,28 @@ def account_exposure_30d(inputs: MartInputs) -> DataFrame:
     return _account_exposure_raw(inputs).select(*_exposure_columns("account_type"))
 
 
+#: Relative standard deviation of the counterparty estimate. At 1% an
+#: estimate lies within 5% of the true count with near certainty, and small
+#: counts, which HyperLogLog++ keeps in its sparse form, are exact.
+COUNTERPARTY_RSD = 0.01
+
+
 def approx_counterparties_30d(inputs: MartInputs) -> DataFrame:
     """A cheap estimate of each account's distinct counterparties over the
-    trailing window: HyperLogLog++ with 1% relative standard deviation, so
-    nearly all estimates fall within 5% (small counts are exact)."""
-    raw = _account_exposure_raw(inputs, approx=True)
-    return raw.select("entity_id", F.col("counterparties").cast("bigint").alias("approx_distinct_counterparties"))
+    trailing window, for the accounts ``account_exposure_30d`` reports.
+
+    One aggregate of HyperLogLog++ sketches per account over the legs: each
+    task merges its rows into one sketch per account before the shuffle, so
+    the shuffle carries sketches, not (account, counterparty) pairs, and a
+    busy account costs one sketch per task."""
+    legs = risk.transaction_legs(_trailing(inputs.tx, inputs.as_of))
+    per_account = legs.groupBy("account_id").agg(
+        F.approx_count_distinct("counterparty_id", COUNTERPARTY_RSD).alias("estimate")
+    )
+    known = inputs.accounts.select("account_id")
+    return per_account.join(known, "account_id", "inner").select(
+        F.col("account_id").alias("entity_id"), F.col("estimate").cast("bigint").alias("approx_distinct_counterparties")
+    )
 
 
 def high_risk_entities(inputs: MartInputs) -> DataFrame:
