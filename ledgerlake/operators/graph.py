@@ -9,24 +9,33 @@ count, and the edge set never grows. Shared ownership is added as a star
 around the account's smallest customer, never as all pairs of owners, so
 an account with many owners costs one edge per owner.
 
-Each round's edges are checkpointed to the session's checkpoint folder,
-which cuts the lineage and lets a lost executor's work be re-read instead
-of recomputed from the first round.
+Each round's edges are written to the session's shared folder and read
+back, which cuts the lineage and lets a lost executor's work be re-read
+instead of recomputed from the first round.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import lit_day
+from ..session import job_dir
 from . import latest
 
 MAX_ROUNDS = 100
 
 
+def _remove(spark, path: str) -> None:
+    """Deletes a round folder this job wrote itself."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
 def _undirected(edges: DataFrame) -> DataFrame:
     return edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
 
@@ -54,21 +63,38 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _same_edges(a: DataFrame, b: DataFrame) -> bool:
-    return a.exceptAll(b).limit(1).count() == 0 and b.exceptAll(a).limit(1).count() == 0
+    """Equality of two distinct edge sets, as one job: a full outer join on
+    the edge with no row missing a side."""
+    j = a.withColumn("_a", F.lit(True)).join(b.withColumn("_b", F.lit(True)), ["src", "dst"], "full_outer")
+    return j.where(F.col("_a").isNull() | F.col("_b").isNull()).limit(1).count() == 0
+
+
+def _write_round(edges: DataFrame, path: str) -> DataFrame:
+    """Writes one round's edges and reads them back: the next round starts
+    from files, so its lineage is one scan and each round is computed once
+    (a checkpoint of an unpersisted plan would compute it twice)."""
+    edges.write.mode("overwrite").parquet(path)
+    return edges.sparkSession.read.parquet(path)
 
 
 def components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """``node, group_id``: the smallest node id reachable from each node.
 
-    ``nodes`` has column ``node``; ``edges`` has ``src`` and ``dst``.
+    ``nodes`` has column ``node``; ``edges`` has ``src`` and ``dst``. Each
+    round's edges are written under the session's shared folder; a round's
+    folder is removed once the next round no longer needs it, and the last
+    one stays, as the result reads it.
     """
-    e = edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct().checkpoint()
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint()
-        if _same_edges(e, nxt):
-            e = nxt
-            break
+    spark = edges.sparkSession
+    work = job_dir(spark, "ledgerlake", f"components-{uuid.uuid4().hex}")
+    e = _write_round(edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct(), f"{work}/round=0")
+    for i in range(1, max_rounds + 1):
+        nxt = _write_round(_small_star(_large_star(e)), f"{work}/round={i}")
+        done = _same_edges(e, nxt)
+        _remove(spark, f"{work}/round={i - 1}")
         e = nxt
+        if done:
+            break
     else:
         raise RuntimeError("connected components did not converge")
     label = _undirected(e).groupBy("src").agg(F.least(F.col("src"), F.min("dst")).alias("group_id"))

@@ -107,11 +107,12 @@ def ingest_day(land: Landing, wh: Warehouse, day=None, run_id: str | None = None
             for r in pending
         ]
     )
-    report: list[tuple] = []
     by_table: dict[str, list] = {}
     for r in pending:
         by_table.setdefault(r["table_name"], []).append(r)
-    for table, files in by_table.items():
+
+    def load_table(item) -> list[tuple]:
+        table, files = item
         names_t = [r["filename"] for r in files]
         try:
             source = land.drop(table)
@@ -128,9 +129,13 @@ def ingest_day(land: Landing, wh: Warehouse, day=None, run_id: str | None = None
                 .collect()
             )
             counts = {row["file_name"]: row["count"] for row in loaded}
-            report += [(r["filename"], table, r["file_date"], int(counts.get(r["filename"], 0)), "success", None) for r in files]
+            return [(r["filename"], table, r["file_date"], int(counts.get(r["filename"], 0)), "success", None) for r in files]
         except Exception as exc:  # recorded per file; the other tables still load
-            report += [(r["filename"], table, r["file_date"], -1, "failed", str(exc)[:500]) for r in files]
+            return [(r["filename"], table, r["file_date"], -1, "failed", str(exc)[:500]) for r in files]
+
+    # tables write to separate folders, so their loads run as concurrent jobs
+    with ThreadPoolExecutor(max_workers=len(by_table)) as pool:
+        report = [row for rows in pool.map(load_table, by_table.items()) for row in rows]
     finished = _now()
     for status in ("success", "failed"):
         wh.log_files(run_id, finished, status, [r[0] for r in report if r[4] == status])
