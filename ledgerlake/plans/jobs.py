@@ -184,14 +184,17 @@ def historize_day(land: Landing, wh: Warehouse, day=None, run_id: str | None = N
     spark = wh.spark
     day = as_date(day) if day is not None else wh.next_day("silver")
     run_id = run_id or f"silver_{uuid.uuid4().hex[:12]}"
-    results: list[tuple] = []
-    failures: list[str] = []
-    for table in TABLE_NAMES:
+
+    started = _stamp(_now())
+    keys = {
+        table: dict(run_id=run_id, run_start_time=started, schema_name="silver", object_name=table,
+                    start_date=day.isoformat(), end_date=day.isoformat())
+        for table in TABLE_NAMES
+    }
+    wh.log_audit(list(keys.values()))  # one append opens every table's run
+
+    def merge_table(table: str) -> tuple[tuple | None, str | None]:
         spec = SPECS[table]
-        started = _now()
-        key = dict(run_id=run_id, run_start_time=_stamp(started), schema_name="silver", object_name=table,
-                   start_date=day.isoformat(), end_date=day.isoformat())
-        wh.log_audit([key])
         try:
             drops = land.drop_with_day(table)
             before = wh.silver(table)
@@ -206,13 +209,26 @@ def historize_day(land: Landing, wh: Warehouse, day=None, run_id: str | None = N
             tables.write_version(merged, wh.silver_path(table))
             counts = scd2.merge_counts(before, batch, wh.silver(table), spec, day).first()
             row = (table, counts["batch_keys"], counts["inserted_versions"], counts["expired_versions"], counts["active_rows"])
-            results.append(row)
-            wh.log_audit([dict(key, run_end_time=_stamp(_now()), inserted_records=row[2], updated_records=row[3],
-                               comments="Merged")])
+            return row, None
         except Exception as exc:  # recorded, raised after the other tables
-            failures.append(f"{table}: {exc}")
-            wh.log_audit([dict(key, run_end_time=_stamp(_now()), inserted_records=-1, updated_records=-1,
-                               comments=str(exc)[:500])])
+            return None, f"{table}: {exc}"
+
+    # each table has its own history folder, so the merges run as concurrent
+    # jobs; the shared audit log is appended once before and once after
+    with ThreadPoolExecutor(max_workers=len(TABLE_NAMES)) as pool:
+        outcomes = dict(zip(TABLE_NAMES, pool.map(merge_table, TABLE_NAMES)))
+    finished = _stamp(_now())
+    closing = []
+    for table, (row, err) in outcomes.items():
+        if row is not None:
+            closing.append(dict(keys[table], run_end_time=finished, inserted_records=row[2], updated_records=row[3],
+                                comments="Merged"))
+        else:
+            closing.append(dict(keys[table], run_end_time=finished, inserted_records=-1, updated_records=-1,
+                                comments=err[:500]))
+    wh.log_audit(closing)
+    results = [row for row, _ in outcomes.values() if row is not None]
+    failures = [err for _, err in outcomes.values() if err is not None]
     if failures:
         raise RuntimeError("historize failed for " + "; ".join(failures))
     wh.advance_cursor("silver")
