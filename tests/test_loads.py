@@ -149,3 +149,46 @@ def test_a_version_with_repeated_keys_is_never_published(spark, scratch):
     version = tables.write_unpublished(bad, path)
     assert key_check(spark.read.parquet(f"{path}/v={version}"), ("k",)) == (3, 3)
     assert sorted(r["k"] for r in tables.read_current(spark, path).collect()) == ["a", "b"]
+
+
+def test_a_crash_after_the_bronze_write_does_not_double_the_file(spark, warehouse):
+    land, wh = warehouse
+    day = dt.date.fromisoformat(_cursor(wh)["bronze"])
+    from ledgerlake.operators import control
+
+    pending = control.pending_files(
+        control.data_files_in_folder(land.files, day).select("filename", "table_name", "file_date").distinct(),
+        wh.ledger(),
+    ).collect()
+    first = [r for r in pending if r["table_name"] == "accounts"][0]
+    # the earlier run wrote bronze and stopped before recording success
+    rows = jobs.bronze_rows(land.drop("accounts").where(F.col("file_name") == first["filename"]), "accounts", day)
+    tables.overwrite_partitions(rows, wh.bronze_path("accounts"), ("_load_date", "file_name"))
+    wh.log_files("crashed_run", dt.datetime(2026, 6, 20, 6, 0, 0), "In-Progress", [first["filename"]])
+    report = {r["filename"]: r for r in jobs.ingest_day(land, wh, day=day).collect()}
+    expected = land.drop("accounts").where(F.col("file_name") == first["filename"]).count()
+    assert report[first["filename"]]["rows_loaded"] == expected
+    assert wh.bronze("accounts").where(F.col("file_name") == first["filename"]).count() == expected
+
+
+def test_a_table_that_cannot_load_fails_alone(spark, scratch, small_dir):
+    # a copy of the small landing folder whose account drops carry an undeclared column
+    base = scratch / f"landing-{uuid.uuid4().hex}"
+    for name in ("drop_files", "file_process_status", "logging_table", "layer_cursor", "drop_customers",
+                 "drop_accounts", "drop_account_customer", "drop_customer_customer", "drop_transactions"):
+        df = spark.read.parquet(f"{small_dir}/{name}.parquet")
+        if name == "drop_accounts":
+            df = df.withColumn("branch_code", F.lit("X1"))
+        df.write.parquet(f"{base}/{name}.parquet")
+    land = Landing(spark, str(base))
+    wh = Warehouse(spark, str(scratch / f"wh-{uuid.uuid4().hex}"))
+    wh.initialize(cursor=land.cursor, ledger=land.ledger, audit=land.audit)
+    before = _cursor(wh)["bronze"]
+    report = jobs.ingest_day(land, wh).collect()
+    failed = [r for r in report if r["status"] == "failed"]
+    assert failed and all(r["table_name"] == "accounts" and r["rows_loaded"] == -1 for r in failed)
+    assert any(r["status"] == "success" for r in report)
+    assert wh.bronze("accounts").count() == 0
+    assert _cursor(wh)["bronze"] == before  # the cursor waits for a clean load
+    statuses = {r["run_status"] for r in wh.ledger().where(F.col("filename") == failed[0]["filename"]).collect()}
+    assert {"In-Progress", "failed"} <= statuses
