@@ -1,14 +1,14 @@
 """Daily account summaries and alerts maintained from streaming transaction
 files, late and corrected rows included.
 
-Both handlers append the micro-batch's delivered rows to a store keyed by
-batch id (a replay rewrites the same partition) and derive their result
-from the store, so restarts and replays change nothing.
+Both handlers store the micro-batch's rows in partitions keyed by batch id
+(a replay rewrites the same partitions) and derive their result from the
+store, so restarts and replays change nothing.
 
 * :class:`SummaryUpdater` recomputes only the transaction days a batch
   touches: the days of every stored row of a transaction id the batch
-  delivers (its old and new current day), and writes the whole summary as
-  version ``batch_id + 1``.
+  delivers (its old and new current day), and replaces only those day
+  partitions of the summary.
 * :class:`AlertRecorder` checks every distinct delivered row version
   against the rules and appends the alerts; the alert table keeps, per
   transaction and rule, the latest file's version that fired it, so a
@@ -41,7 +41,25 @@ def _store(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 class SummaryUpdater:
-    """``foreachBatch`` handler keeping ``<state>/summary`` current."""
+    """``foreachBatch`` handler keeping ``<state>/summary`` current.
+
+    Delivered rows are stored partitioned by transaction day and batch id,
+    and the summary is partitioned by transaction day. A micro-batch changes
+    only the days on which any version of a transaction it delivers is
+    dated (a correction can move a transaction between days), so only those
+    days are recomputed and only their partitions are replaced, by dynamic
+    partition overwrite. The work of a batch grows with the days it touches,
+    not with the whole history.
+
+    The rows needed for a touched day are every stored version of every
+    transaction with a version on that day; versions dated elsewhere are
+    found from a scan of two columns, and their days' partitions are read
+    too. A touched day that ends with no rows gets one placeholder row
+    (``account_id`` NULL), so its old rows are replaced all the same;
+    :meth:`current` leaves placeholders out. A replayed micro-batch stores
+    the same partitions again and recomputes the same days from the same
+    rows, so it changes nothing.
+    """
 
     def __init__(self, dims: marts.MartInputs, state: str):
         self.dims = dims
@@ -50,33 +68,48 @@ class SummaryUpdater:
 
     def __call__(self, df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
-        version = batch_id + 1
-        if version in tables.versions(spark, self.summary_path):
-            return
-        _store(df, self.raw_path, batch_id)
+        rows = df.select(*_TX_COLUMNS, "file_name", "file_day").withColumns(
+            {"_day": compact_day("transaction_date"), "batch_id": F.lit(batch_id)}
+        )
+        # a batch spans many days: rebalance groups each day's rows into a few
+        # right-sized tasks (AQE splits a large day), so each day gets a few files
+        tables.overwrite_partitions(rows.hint("rebalance", "_day"), self.raw_path, ("_day", "batch_id"))
         stored = spark.read.parquet(self.raw_path).where(F.col("batch_id") <= batch_id)
+        id_days = stored.select("transaction_id", "_day")
         touched = stored.where(F.col("batch_id") == batch_id).select("transaction_id").distinct()
-        days = (
-            stored.join(touched, "transaction_id", "left_semi")
-            .select(compact_day("transaction_date").alias("transaction_date"))
-            .where(F.col("transaction_date").isNotNull())
-            .distinct()
-        )
-        dated = stored.withColumn("_day", compact_day("transaction_date"))
-        ids = dated.join(days.withColumnRenamed("transaction_date", "_day"), "_day", "left_semi").select(
-            "transaction_id"
-        ).distinct()
-        current = latest.current_transactions(stored.join(ids, "transaction_id", "left_semi"))
-        current = current.join(days, "transaction_date", "left_semi")
+        # the days a batch can change: a small, bounded list of dates
+        days = _days(id_days.join(touched, "transaction_id", "left_semi"))
+        if not days:
+            return
+        ids = stored.where(F.col("_day").isin(days)).select("transaction_id").distinct()
+        # versions of those transactions dated on other days live in other partitions
+        reach = sorted(set(days) | set(_days(id_days.join(ids, "transaction_id", "left_semi"))))
+        # a later version with an unreadable date (NULL day) replaces a dated one, so those rows count too
+        in_reach = F.col("_day").isin(reach) | F.col("_day").isNull()
+        candidates = stored.where(in_reach).join(ids, "transaction_id", "left_semi")
+        current = latest.current_transactions(candidates).where(F.col("transaction_date").isin(days))
         fresh = marts.summarize_days(self.dims, current, self.dims.loaded_at)
-        earlier = [v for v in tables.versions(spark, self.summary_path) if v < version]
-        if earlier:
-            prev = spark.read.parquet(f"{self.summary_path}/v={earlier[-1]}")
-            fresh = prev.join(days, "transaction_date", "left_anti").unionByName(fresh)
-        tables.write_version(fresh, self.summary_path, version)
+        placeholders = spark.createDataFrame([(d,) for d in days], "transaction_date date")
+        empty = placeholders.join(fresh.select("transaction_date").distinct(), "transaction_date", "left_anti")
+        out = fresh.unionByName(empty, allowMissingColumns=True)
+        tables.overwrite_partitions(out.hint("rebalance", "transaction_date"), self.summary_path, ("transaction_date",))
 
     def current(self, spark: SparkSession) -> DataFrame | None:
-        return tables.read_current(spark, self.summary_path)
+        if not tables.exists(spark, self.summary_path):
+            return None
+        table = spark.read.parquet(self.summary_path).where(F.col("account_id").isNotNull())
+        return table.select(*_SUMMARY_COLUMNS)
+
+
+_SUMMARY_COLUMNS = [
+    "account_id", "transaction_date", "account_type", "total_transactions", "total_amount", "avg_amount",
+    "max_amount", "suspicious_count", "high_value_count", "distinct_counterparties", "loaded_at",
+]
+
+
+def _days(id_days: DataFrame) -> list:
+    """The distinct non-null days of ``_day``, as Python dates."""
+    return sorted(r[0] for r in id_days.select("_day").where(F.col("_day").isNotNull()).distinct().collect())
 
 
 class AlertRecorder:
