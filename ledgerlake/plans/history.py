@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import as_date, lit_day
-from ..operators import latest, scd2
+from ..functions.numeric import round_money
+from ..operators import latest, risk, scd2
 from ..schemas import DROP_SCHEMAS, SPECS, TableSpec
 from ..sources.drops import Landing
 
@@ -139,3 +140,57 @@ def run_snapshot_delta(spark: SparkSession, base_dir: str, day=MERGE_DAY) -> Dat
 
 
 SOURCE_COLUMNS = {t: [f.name for f in s] for t, s in DROP_SCHEMAS.items()}
+
+
+#: Account statuses under which any movement of money deserves a look,
+#: compared trimmed and in lower case.
+INACTIVE_STATUSES = ("dormant", "closed")
+
+
+def status_on_day(events: DataFrame, history: DataFrame, key: str, day: str) -> DataFrame:
+    """Each event joined to the version of its key that was valid on its day.
+
+    An as-of (interval) join: equality on the key plus ``day`` between the
+    version's ``rec_start`` and ``rec_end``. The key equality lets Spark
+    hash or sort both sides on the key; the interval is a condition checked
+    within a key's few versions, so a busy key costs its events times its
+    handful of versions, never a nested loop over all pairs. Versions of a
+    key do not overlap, so an event meets at most one. History columns come
+    out prefixed with ``h_``.
+    """
+    h = history.select([F.col(c).alias(f"h_{c}") for c in history.columns])
+    on = (F.col(key) == F.col(f"h_{key}")) & F.col(day).between(F.col("h_rec_start"), F.col("h_rec_end"))
+    return events.join(h, on, "inner").drop(f"h_{key}")
+
+
+def inactive_account_activity(tx: DataFrame, account_history: DataFrame) -> DataFrame:
+    """Transaction legs that move money through an account whose status on
+    the transaction day was dormant or closed.
+
+    ``tx`` is current transactions and ``account_history`` the accounts'
+    type 2 history. Only inactive versions take part in the join, which
+    keeps its build side small; a leg whose day no snapshot covers has no
+    version and is not reported.
+    """
+    status = F.lower(F.trim(F.col("status")))
+    inactive = account_history.where(status.isin(*INACTIVE_STATUSES)).select(
+        "account_id", status.alias("status"), "rec_start", "rec_end"
+    )
+    legs = risk.transaction_legs(tx.where(F.col("transaction_date").isNotNull()))
+    hit = status_on_day(legs, inactive, "account_id", "transaction_date")
+    return hit.select(
+        "transaction_id",
+        "transaction_date",
+        "account_id",
+        "role",
+        "counterparty_id",
+        F.col("h_status").alias("status_on_day"),
+        F.col("h_rec_start").alias("status_since"),
+        round_money("amount", 18, 2).alias("amount"),
+    )
+
+
+def run_inactive_account_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    land = Landing(spark, base_dir)
+    tx = latest.current_transactions(land.drop_with_day("transactions"))
+    return inactive_account_activity(tx, history(land, SPECS["accounts"]))

@@ -8,7 +8,7 @@ at 10 places).
 
 from __future__ import annotations
 
-from .marts_sql import exact10_sql, file_day_sql
+from .marts_sql import current_transactions_cte, exact10_sql, file_day_sql
 
 SPEC_SQL = {
     "customers": (
@@ -203,3 +203,22 @@ SELECT customer_id,
   CASE WHEN NOT in_p THEN 'added' WHEN NOT in_c THEN 'missing' ELSE 'changed' END AS change_type,
   CASE WHEN in_c AND in_p THEN diffs ELSE []::VARCHAR[] END AS changed_columns
 FROM j WHERE NOT in_p OR NOT in_c OR len(diffs) > 0"""
+
+
+INACTIVE_ACCOUNT_ACTIVITY_SQL = f"""WITH {current_transactions_cte()}, {history_cte('accounts')},
+legs AS (
+  SELECT transaction_id, account_from AS account_id,
+    CASE WHEN account_from = account_to THEN 'self' ELSE 'sender' END AS role,
+    account_to AS counterparty_id, transaction_date, amount
+  FROM current_transactions WHERE transaction_date IS NOT NULL
+  UNION ALL
+  SELECT transaction_id, account_to, 'receiver', account_from, transaction_date, amount
+  FROM current_transactions
+  WHERE transaction_date IS NOT NULL AND account_to IS NOT NULL AND account_to <> account_from
+)
+SELECT l.transaction_id, l.transaction_date, l.account_id, l.role, l.counterparty_id,
+  lower(trim(h.status)) AS status_on_day, h.rec_start AS status_since,
+  round(l.amount, 2)::DECIMAL(18,2) AS amount
+FROM legs l JOIN hist h
+  ON h.account_id = l.account_id AND l.transaction_date BETWEEN h.rec_start AND h.rec_end
+WHERE lower(trim(h.status)) IN ('dormant', 'closed')"""

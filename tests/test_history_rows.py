@@ -141,3 +141,30 @@ def test_status_changes_ignore_case_and_blanks(spark):
     hist = spark.createDataFrame(rows, "account_id string, status string, rec_start date")
     out = [(r["old_status"], r["new_status"], r["change_date"]) for r in scd2.status_changes(hist).collect()]
     assert out == [("active", "dormant", DAY0 + dt.timedelta(days=3))]
+
+
+def test_status_on_day_picks_the_version_valid_that_day(spark):
+    from ledgerlake.plans import history
+
+    hist = spark.createDataFrame(
+        [
+            ("A", "Active", DAY0, DAY0 + dt.timedelta(days=1)),
+            ("A", " dormant", DAY0 + dt.timedelta(days=2), DAY0 + dt.timedelta(days=3)),
+            ("A", "CLOSED", DAY0 + dt.timedelta(days=4), OPEN_END),
+        ],
+        "account_id string, status string, rec_start date, rec_end date",
+    )
+    events = spark.createDataFrame(
+        [(f"T{i}", "A", DAY0 + dt.timedelta(days=i)) for i in range(-1, 7)] + [("TB", "B", DAY0)],
+        "transaction_id string, account_id string, transaction_date date",
+    )
+    got = {r["transaction_id"]: r["h_status"] for r in history.status_on_day(events, hist, "account_id", "transaction_date").collect()}
+    assert got == {"T0": "Active", "T1": "Active", "T2": " dormant", "T3": " dormant", "T4": "CLOSED", "T5": "CLOSED", "T6": "CLOSED"}
+
+    tx = spark.createDataFrame(
+        [("T2", DAY0 + dt.timedelta(days=2), "A", "B", 12.345), ("T5", DAY0 + dt.timedelta(days=5), "C", "A", 1.0),
+         ("T1", DAY0 + dt.timedelta(days=1), "A", "A", 5.0)],
+        "transaction_id string, transaction_date date, account_from string, account_to string, amount double",
+    )
+    out = {(r["transaction_id"], r["role"]): (r["status_on_day"], str(r["amount"])) for r in history.inactive_account_activity(tx, hist).collect()}
+    assert out == {("T2", "sender"): ("dormant", "12.35"), ("T5", "receiver"): ("closed", "1.00")}
