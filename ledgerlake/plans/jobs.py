@@ -337,15 +337,16 @@ def split_into_daily_drops(
     """
     spark = land.spark
     plan = []
-    for table in only:
-        df = land.drop(table)
+    # one reader per table: its file listing is made once and shared by every write
+    frames = {table: land.drop(table) for table in only}
+    for table, df in frames.items():
         counts = df.groupBy("file_name").agg(F.count(F.lit(1)).alias("n"), file_day("file_name").alias("d"))
         for r in counts.where(F.col("d").isNotNull()).collect():
             plan.append((table, r["file_name"], r["d"], r["n"]))
 
     def write(item):
         table, name, day, _ = item
-        rows = land.drop(table).where(F.col("file_name") == name).drop("file_name")
+        rows = frames[table].where(F.col("file_name") == name).drop("file_name")
         rows.write.mode("overwrite").parquet(f"{root}/{day:%Y%m%d}/{name}")
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
