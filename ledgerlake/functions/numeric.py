@@ -91,3 +91,11 @@ def exact_ratio(num: str | Column, den: str | Column, precision: int, scale: int
     num, den = _col(num), _col(den)
     q = num.cast("decimal(20,0)") / F.nullif(den, F.lit(0)).cast("decimal(20,0)")
     return round_money(q, precision, scale)
+
+
+def whole_number(c: str | Column) -> Column:
+    """Text holding an integer (an optional sign and digits, blanks around
+    allowed) as ``bigint``; anything else, including decimals, exponents
+    and out-of-range values, gives NULL."""
+    t = F.trim(_col(c))
+    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("bigint"))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import DROP_FILE_PATTERN, any_day, compact_day, iso_day, parse_seconds_ts
+from ..functions.numeric import whole_number
 
 # ------------------------------------------------------------ listings
 
@@ -148,8 +149,8 @@ def typed_audit(audit: DataFrame) -> DataFrame:
         "filename",
         parse_seconds_ts("run_start_time").alias("run_start_time"),
         parse_seconds_ts("run_end_time").alias("run_end_time"),
-        F.col("inserted_records").try_cast("bigint").alias("inserted_records"),
-        F.col("updated_records").try_cast("bigint").alias("updated_records"),
+        whole_number("inserted_records").alias("inserted_records"),
+        whole_number("updated_records").alias("updated_records"),
         "comments",
     )
 
@@ -188,7 +189,7 @@ def reconcile_counts(audit: DataFrame, file_counts: DataFrame) -> DataFrame:
     runs = (
         audit.distinct()
         .where(F.col("schema_name") == "bronze")
-        .withColumn("_n", F.col("inserted_records").try_cast("bigint"))
+        .withColumn("_n", whole_number("inserted_records"))
         .where(F.col("_n") >= 0)
     )
     per_file = runs.groupBy("filename").agg(

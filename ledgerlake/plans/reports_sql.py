@@ -11,6 +11,11 @@ _FOLDER = "regexp_extract(file_path, '([^/]*)/[^/]*$', 1)"
 _PATTERN = f"'^({_TABLES})_(\\d{{8}})\\.parquet$'"
 
 
+def _int(expr: str) -> str:
+    """Integer text (sign and digits, blanks around) as BIGINT, else NULL."""
+    return f"CASE WHEN regexp_full_match(trim({expr}), '[+-]?[0-9]+') THEN TRY_CAST(trim({expr}) AS BIGINT) END"
+
+
 def _compact(expr: str) -> str:
     return f"(CASE WHEN regexp_full_match({expr}, '\\d{{8}}') THEN try_strptime({expr}, '%Y%m%d')::DATE END)"
 
@@ -92,8 +97,8 @@ clean AS (SELECT {", ".join(f"nullif({c}, 'NULL') AS {c}" for c in _AUDIT_COLS)}
 typed AS (
   SELECT run_id, schema_name, object_name, {_iso("start_date")} AS start_date, {_iso("end_date")} AS end_date,
     filename, {_ts("run_start_time")} AS run_start_time, {_ts("run_end_time")} AS run_end_time,
-    TRY_CAST(inserted_records AS BIGINT) AS inserted_records,
-    TRY_CAST(updated_records AS BIGINT) AS updated_records, comments
+    {_int("inserted_records")} AS inserted_records,
+    {_int("updated_records")} AS updated_records, comments
   FROM clean
 ),
 ranked AS (
@@ -133,7 +138,7 @@ LOAD_COUNTS_PER_FILE_SQL = _counts_union()
 AUDIT_COUNT_RECONCILIATION_SQL = f"""
 WITH counts AS ({_counts_union()}),
 runs AS (
-  SELECT filename, TRY_CAST(inserted_records AS BIGINT) AS n
+  SELECT filename, {_int("inserted_records")} AS n
   FROM (SELECT DISTINCT * FROM logging_table) WHERE schema_name = 'bronze'
 ),
 per_file AS (
