@@ -10,9 +10,13 @@ drop files, each row carrying its ``file_name``), plus the listing
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ..functions.dates import file_day
+from ..functions.dates import file_day, iso_day
+from ..schemas import DROP_SCHEMAS, bronze_schema
+from .tables import read_or_empty
 
 
 class Landing:
@@ -48,3 +52,35 @@ class Landing:
     @property
     def cursor(self) -> DataFrame:
         return self.table("layer_cursor")
+
+
+class BronzeSource:
+    """The drop rows a warehouse's bronze layer holds, read like a landing
+    folder: each bronze table typed back to its drop schema.
+
+    Bronze keeps every value as text. Dates were written as ISO text, whole
+    numbers as digits and doubles in Spark's shortest form, which reads back
+    as the same double, so typing them back is lossless. This lets the
+    silver and gold jobs run on what was loaded into bronze, as the layers
+    intend, instead of on the landing folder.
+    """
+
+    def __init__(self, spark: SparkSession, warehouse_root: str):
+        self.spark = spark
+        self.root = warehouse_root.rstrip("/")
+
+    def drop(self, table: str) -> DataFrame:
+        bronze = read_or_empty(self.spark, f"{self.root}/bronze/{table}", bronze_schema(table))
+        cols = [_typed(F.col(f.name), f.dataType).alias(f.name) for f in DROP_SCHEMAS[table]]
+        return bronze.select(*cols, "file_name")
+
+    def drop_with_day(self, table: str) -> DataFrame:
+        return self.drop(table).withColumn("file_day", file_day("file_name"))
+
+
+def _typed(text: Column, dtype: T.DataType) -> Column:
+    if isinstance(dtype, T.StringType):
+        return text
+    if isinstance(dtype, T.DateType):
+        return iso_day(text)
+    return text.try_cast(dtype)
