@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.dates import as_date, file_day, lit_day
-from ..operators import control, graph, latest, scd2
+from ..operators import control, graph, latest, risk, scd2
 from ..schemas import DROP_SCHEMAS, GOLD_KEYS, SPECS, TABLE_NAMES
 from ..session import job_dir, shared_dir
 from ..sources import tables
@@ -271,7 +271,8 @@ def refresh_gold(land: Landing, wh: Warehouse, as_of=marts.DEFAULT_AS_OF, parall
     columns only) and the version is published only without violations,
     so readers see the old rows or the new rows, never a mix or a bad
     load. ``loaded_at`` is one value for the whole run. The marts are
-    independent, so a few are built concurrently.
+    independent, so a few are built concurrently; the alerts are then read
+    from the monitoring rows just written, as they are its fired rules.
     """
     spark = wh.spark
     d = as_date(as_of)
@@ -295,18 +296,25 @@ def refresh_gold(land: Landing, wh: Warehouse, as_of=marts.DEFAULT_AS_OF, parall
         loaded_at=loaded_at,
     )
 
-    def build_one(item):
-        name, build = item
+    written: dict[str, str] = {}
+
+    def build_one(name: str, mart: DataFrame) -> tuple:
         path = wh.gold_path(name)
-        version = tables.write_unpublished(conform_gold(build(inputs), name), path)
-        rows, bad = key_check(spark.read.parquet(f"{path}/v={version}"), GOLD_KEYS[name])
+        version = tables.write_unpublished(conform_gold(mart, name), path)
+        written[name] = f"{path}/v={version}"
+        rows, bad = key_check(spark.read.parquet(written[name]), GOLD_KEYS[name])
         if bad == 0:
             tables.publish(spark, path, version)
         return (name, rows if bad == 0 else 0, bad)
 
+    # alerts are the fired rules of the monitoring rows: read them from the
+    # monitoring rows just written instead of enriching every transaction again
+    first = {n: b for n, b in GOLD_BUILDERS.items() if n != "monitoring_alerts"}
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        report = list(pool.map(build_one, GOLD_BUILDERS.items()))
-    return spark.createDataFrame(report, _GOLD_SCHEMA)
+        done = dict(zip(first, pool.map(lambda n: build_one(n, first[n](inputs)), first)))
+    monitored = spark.read.parquet(written["transaction_monitoring"]).where(F.col("is_suspicious"))
+    done["monitoring_alerts"] = build_one("monitoring_alerts", risk.monitoring_alerts(monitored))
+    return spark.createDataFrame([done[n] for n in GOLD_BUILDERS], _GOLD_SCHEMA)
 
 
 def run_gold_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
