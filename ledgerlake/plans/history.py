@@ -8,11 +8,11 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import as_date, lit_day
-from ..functions.numeric import round_money
+from ..functions.numeric import exact_decimal10, round_money
 from ..operators import latest, risk, scd2
 from ..schemas import DROP_SCHEMAS, SPECS, TableSpec
 from ..sources.drops import Landing
@@ -194,3 +194,39 @@ def run_inactive_account_activity(spark: SparkSession, base_dir: str) -> DataFra
     land = Landing(spark, base_dir)
     tx = latest.current_transactions(land.drop_with_day("transactions"))
     return inactive_account_activity(tx, history(land, SPECS["accounts"]))
+
+
+def account_balance_changes(drop_accounts: DataFrame) -> DataFrame:
+    """Each account's balance change between consecutive snapshots that
+    list it: one row per account and file day whose balance differs from
+    the account's previous listed balance (NULL counts as a value, so a
+    balance that appears or disappears is a change). The first listing of
+    an account has no previous balance and gives no row.
+
+    ``drop_accounts`` carries ``file_day``. The day's row of an account is
+    its batch row (one per key and file day); the comparison is a ``lag``
+    over each account's batches, whose count is bounded by the number of
+    snapshot days, so a busy account costs no more than a quiet one.
+    """
+    batches = latest.daily_batches(drop_accounts, SPECS["accounts"])
+    w = Window.partitionBy("account_id").orderBy("file_day")
+    prev = batches.select(
+        "account_id",
+        "file_day",
+        "balance",
+        F.lag("balance").over(w).alias("previous_balance"),
+        F.lag("file_day").over(w).alias("previous_day"),
+    )
+    changed = prev.where(F.col("previous_day").isNotNull() & ~F.col("balance").eqNullSafe(F.col("previous_balance")))
+    return changed.select(
+        "account_id",
+        F.col("file_day").alias("snapshot_day"),
+        "previous_day",
+        round_money(exact_decimal10("previous_balance"), 20, 2).alias("previous_balance"),
+        round_money(exact_decimal10("balance"), 20, 2).alias("balance"),
+        round_money(exact_decimal10("balance") - exact_decimal10("previous_balance"), 20, 2).alias("change"),
+    )
+
+
+def run_account_balance_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return account_balance_changes(Landing(spark, base_dir).drop_with_day("accounts"))

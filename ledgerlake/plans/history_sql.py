@@ -222,3 +222,17 @@ SELECT l.transaction_id, l.transaction_date, l.account_id, l.role, l.counterpart
 FROM legs l JOIN hist h
   ON h.account_id = l.account_id AND l.transaction_date BETWEEN h.rec_start AND h.rec_end
 WHERE lower(trim(h.status)) IN ('dormant', 'closed')"""
+
+
+ACCOUNT_BALANCE_CHANGES_SQL = f"""WITH {batches_cte('accounts')},
+seq AS (
+  SELECT account_id, file_day, balance,
+    lag(balance) OVER w AS previous_balance, lag(file_day) OVER w AS previous_day
+  FROM batches WINDOW w AS (PARTITION BY account_id ORDER BY file_day)
+)
+SELECT account_id, file_day AS snapshot_day, previous_day,
+  round({exact10_sql("previous_balance")}, 2)::DECIMAL(20,2) AS previous_balance,
+  round({exact10_sql("balance")}, 2)::DECIMAL(20,2) AS balance,
+  round({exact10_sql("balance")} - {exact10_sql("previous_balance")}, 2)::DECIMAL(20,2) AS change
+FROM seq
+WHERE previous_day IS NOT NULL AND balance IS DISTINCT FROM previous_balance"""

@@ -43,6 +43,7 @@ CASES = {
     "status_change_log": (history.run_status_change_log, history_sql.STATUS_CHANGE_LOG_SQL),
     "snapshot_delta": (history.run_snapshot_delta, history_sql.SNAPSHOT_DELTA_SQL),
     "inactive_account_activity": (history.run_inactive_account_activity, history_sql.INACTIVE_ACCOUNT_ACTIVITY_SQL),
+    "account_balance_changes": (history.run_account_balance_changes, history_sql.ACCOUNT_BALANCE_CHANGES_SQL),
     "route_by_filename": (reports.run_route_by_filename, reports_sql.ROUTE_BY_FILENAME_SQL),
     "discover_drop_files": (reports.run_discover_drop_files, reports_sql.DISCOVER_DROP_FILES_SQL),
     "pending_files": (reports.run_pending_files, reports_sql.PENDING_FILES_SQL),
