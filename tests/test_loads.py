@@ -192,3 +192,34 @@ def test_a_table_that_cannot_load_fails_alone(spark, scratch, small_dir):
     assert _cursor(wh)["bronze"] == before  # the cursor waits for a clean load
     statuses = {r["run_status"] for r in wh.ledger().where(F.col("filename") == failed[0]["filename"]).collect()}
     assert {"In-Progress", "failed"} <= statuses
+
+
+def test_bronze_text_types_back_without_loss(spark, scratch):
+    from ledgerlake.sources.drops import BronzeSource
+
+    # made-up account rows with values that are awkward as text
+    rows = [
+        ("ACC1", " Savings ", "usd", dt.date(1900, 1, 1), None, 12345678.9, "20260616", "accounts_20260616.parquet"),
+        ("ACC2", "Zoë Ñandú", None, None, "Active", float("nan"), None, "accounts_20260616.parquet"),
+        ("ACC3", "", "EUR", dt.date(2026, 2, 28), "closed", float("inf"), "x", "accounts_20260616.parquet"),
+        ("ACC4", None, None, None, None, 1e-7, None, "accounts_20260617.parquet"),
+        ("ACC5", "Loan", "GBP", dt.date(2026, 6, 16), "Dormant ", -0.1 - 0.2, "20260617", "accounts_20260617.parquet"),
+    ]
+    source = spark.createDataFrame(
+        rows,
+        "account_id string, account_type string, currency string, open_date date, status string, "
+        "balance double, record_date string, file_name string",
+    )
+    root = str(scratch / f"bronze-{uuid.uuid4().hex}")
+    tables.append(jobs.bronze_rows(source, "accounts", dt.date(2026, 6, 17)), f"{root}/bronze/accounts",
+                  ("_load_date", "file_name"))
+    back = BronzeSource(spark, root).drop("accounts")
+    assert back.schema == source.schema
+    got = sorted(back.collect(), key=lambda r: r["account_id"])
+    want = sorted(source.collect(), key=lambda r: r["account_id"])
+    for g, w in zip(got, want):
+        for c in source.columns:
+            if c == "balance" and w[c] != w[c]:
+                assert g[c] != g[c]  # NaN stays NaN
+            else:
+                assert g[c] == w[c], (c, g[c], w[c])
