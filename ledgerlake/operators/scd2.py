@@ -89,6 +89,14 @@ def active(history: DataFrame) -> DataFrame:
     return history.where(F.col("is_active"))
 
 
+def as_of(history: DataFrame, day: str | _dt.date) -> DataFrame:
+    """The version of every key that was valid on ``day``: a point-in-time
+    snapshot. A key keeps its last version after it stops being delivered,
+    and keys first delivered after ``day`` are absent."""
+    d = lit_day(day)
+    return history.where((F.col("rec_start") <= d) & (d <= F.col("rec_end")))
+
+
 def expire_changed(history: DataFrame, batch: DataFrame, spec: TableSpec, day: str | _dt.date) -> DataFrame:
     """Active versions that ``batch`` closes because their attributes changed."""
     keys = list(spec.keys)

@@ -64,3 +64,17 @@ def test_repeating_rows_changes_no_mart(spark, odd_dir):
     )
     for build in (marts.daily_account_summary, marts.customer_risk_profile, marts.account_exposure_30d):
         assert _same(build(base), build(repeated)), build.__name__
+
+
+def test_history_as_of_a_day_equals_the_snapshot_of_that_day(spark, odd_dir):
+    land = Landing(spark, odd_dir)
+    for table in ("customers", "accounts", "account_customer", "customer_customer"):
+        spec = SPECS[table]
+        drops = land.drop_with_day(table)
+        hist = scd2.history_from_batches(latest.daily_batches(drops, spec), spec)
+        days = sorted(r[0] for r in drops.select("file_day").distinct().collect())
+        for day in (days[0], days[len(days) // 2], days[-1]):
+            cols = list(spec.keys + spec.attrs)
+            from_history = scd2.as_of(hist, day).select(*cols)
+            from_drops = latest.as_of_snapshot(drops, spec, day).select(*cols)
+            assert _same(from_history, from_drops), (table, day)
