@@ -19,6 +19,8 @@ kept:
 
 Expressions (SET values, WHERE conditions, inserted queries) are Spark SQL
 and are evaluated by Spark; this module only routes the statement's parts.
+An inserted query can read any present layer table as a temporary view
+named ``<layer>_<table>`` (``silver_customers``, ``control_layer_cursor``).
 
 Supported forms::
 
@@ -156,6 +158,24 @@ def _conform(rows: DataFrame, schema: T.StructType, names: list[str] | None) ->
     return rows.select(*cols)
 
 
+def register_layer_views(wh: Warehouse) -> list[str]:
+    """Registers every present layer table as a temporary view named
+    ``<layer>_<table>`` (current version; append-only tables whole) and
+    returns the names. Views are lazy: nothing is read until used."""
+    spark = wh.spark
+    names = []
+    candidates = [("bronze", t) for t in TABLE_NAMES] + [("log", "file_process_status"), ("log", "logging_table")]
+    candidates.append(("control", "layer_cursor"))
+    for layer in ("silver", "gold"):
+        candidates += [(layer, t) for t in tables.subfolders(spark, f"{wh.root}/{layer}")]
+    for layer, table in candidates:
+        df = _current(spark, _target(wh, layer, table))
+        if df is not None:
+            df.createOrReplaceTempView(f"{layer}_{table}")
+            names.append(f"{layer}_{table}")
+    return names
+
+
 def apply_statement(wh: Warehouse, sql: str) -> DataFrame | None:
     """Runs one operator statement and returns the table after it (None
     after a drop)."""
@@ -198,6 +218,7 @@ def apply_statement(wh: Warehouse, sql: str) -> DataFrame | None:
         if current is None:
             raise StatementRefused(f"{t.layer}.{t.table} does not exist")
         names = split_top_level(m.group(4)) if m.group(3) else None
+        register_layer_views(wh)
         rows = _conform(spark.sql(m.group(5)), current.schema, names)
         if t.append_only:
             partition = ("_load_date", "file_name") if t.layer == "bronze" else ()

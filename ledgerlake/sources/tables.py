@@ -30,6 +30,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path`` (none if it is absent)."""
+    fs, p, _ = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
+
+
 def versions(spark: SparkSession, path: str) -> list[int]:
     """Completed versions of a versioned table, ascending."""
     fs, p, jvm = _fs(spark, path)
