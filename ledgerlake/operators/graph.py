@@ -62,6 +62,16 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return to_center.unionByName(self_to_center).distinct()
 
 
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Order-independent summary of an edge set: its size and the sum of
+    64-bit edge hashes (as an exact decimal). Different fingerprints prove
+    the sets differ; equal ones are confirmed with :func:`_same_edges`."""
+    row = edges.agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)")).alias("h")
+    ).first()
+    return row["n"], row["h"]
+
+
 def _same_edges(a: DataFrame, b: DataFrame) -> bool:
     """Equality of two distinct edge sets, as one job: a full outer join on
     the edge with no row missing a side."""
@@ -88,9 +98,13 @@ def components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS)
     spark = edges.sparkSession
     work = job_dir(spark, "ledgerlake", f"components-{uuid.uuid4().hex}")
     e = _write_round(edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct(), f"{work}/round=0")
+    seen = _fingerprint(e)
     for i in range(1, max_rounds + 1):
         nxt = _write_round(_small_star(_large_star(e)), f"{work}/round={i}")
-        done = _same_edges(e, nxt)
+        # a cheap aggregate settles most rounds; the exact comparison runs only when it cannot
+        now = _fingerprint(nxt)
+        done = now == seen and _same_edges(e, nxt)
+        seen = now
         _remove(spark, f"{work}/round={i - 1}")
         e = nxt
         if done:
