@@ -34,9 +34,11 @@ def greatest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
 def batch_order(spec: TableSpec) -> list[str]:
     """Tie-break order inside one drop file: the delivery date column first
-    (``record_date`` or ``start_date``), then the other attributes in order."""
-    dated = [a for a in spec.attrs if a in ("record_date", "start_date")]
-    return dated + [a for a in spec.attrs if a not in dated]
+    (``record_date`` or ``start_date``), then the other attributes in order,
+    then any untracked columns (kept, never compared for change)."""
+    stored = list(spec.attrs) + list(spec.untracked)
+    dated = [a for a in stored if a in ("record_date", "start_date")]
+    return dated + [a for a in stored if a not in dated]
 
 
 def daily_batches(drops: DataFrame, spec: TableSpec) -> DataFrame:
@@ -46,13 +48,13 @@ def daily_batches(drops: DataFrame, spec: TableSpec) -> DataFrame:
     file collapse to the greatest row.
     """
     out = greatest_per_key(drops, list(spec.keys) + ["file_day"], batch_order(spec))
-    return out.select(*spec.keys, *spec.attrs, "file_day")
+    return out.select(*spec.columns, "file_day")
 
 
 def day_batch(drops: DataFrame, spec: TableSpec, day: str | _dt.date) -> DataFrame:
     """The batch of one file day reduced to one row per key."""
     one_day = drops.where(F.col("file_day") == lit_day(day))
-    return greatest_per_key(one_day, spec.keys, batch_order(spec)).select(*spec.keys, *spec.attrs)
+    return greatest_per_key(one_day, spec.keys, batch_order(spec)).select(*spec.columns)
 
 
 def as_of_snapshot(drops: DataFrame, spec: TableSpec, as_of: str | _dt.date) -> DataFrame:
@@ -63,7 +65,7 @@ def as_of_snapshot(drops: DataFrame, spec: TableSpec, as_of: str | _dt.date) ->
     """
     eligible = drops.where(F.col("file_day") <= lit_day(as_of))
     out = greatest_per_key(eligible, spec.keys, ["file_day"] + batch_order(spec))
-    return out.select(*spec.keys, *spec.attrs, "file_day")
+    return out.select(*spec.columns, "file_day")
 
 
 def current_customers(drop_customers: DataFrame, as_of: str | _dt.date) -> DataFrame:

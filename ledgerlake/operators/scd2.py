@@ -66,7 +66,7 @@ def history_from_batches(batches: DataFrame, spec: TableSpec) -> DataFrame:
     batch: the previous batch always equals the active version, because a
     batch equal to it opens nothing.
     """
-    keys, attrs = list(spec.keys), list(spec.attrs)
+    keys, attrs, extra = list(spec.keys), list(spec.attrs), list(spec.untracked)
     w = Window.partitionBy(*keys).orderBy("file_day")
     prev = batches.withColumn("_prev", F.lag(F.struct(*attrs)).over(w))
     changed = F.col("_prev").isNull()
@@ -82,7 +82,7 @@ def history_from_batches(batches: DataFrame, spec: TableSpec) -> DataFrame:
         }
     )
     versions = versions.withColumns({"hash_pk": hash_pk(versions, keys), "hash_diff": hash_diff(versions, attrs)})
-    return versions.select(*keys, *attrs, *HISTORY)
+    return versions.select(*keys, *attrs, *extra, *HISTORY)
 
 
 def active(history: DataFrame) -> DataFrame:
@@ -112,7 +112,9 @@ def new_versions(history: DataFrame, batch: DataFrame, spec: TableSpec, day: str
     t = active(history).alias("t")
     b = batch.alias("b")
     fresh = b.join(t, _same_key("t", "b", keys) & _same("t", "b", spec.attrs), "left_anti")
-    return fresh.select(*[F.col(f"b.{c}").alias(c) for c in (*keys, *spec.attrs)]).withColumn("rec_start", lit_day(day))
+    return fresh.select(*[F.col(f"b.{c}").alias(c) for c in spec.columns if c in batch.columns]).withColumn(
+        "rec_start", lit_day(day)
+    )
 
 
 def _same_key(left: str, right: str, keys: Sequence[str]) -> Column:
@@ -138,7 +140,7 @@ def merge_day(history: DataFrame, batch: DataFrame, spec: TableSpec, day: str |
     input is rebuilt with :func:`history_from_batches` instead.
     """
     keys, attrs = list(spec.keys), list(spec.attrs)
-    cols = keys + attrs
+    cols = list(spec.columns)  # untracked columns are carried, not compared
     d = lit_day(day)
     closed = history.where(~F.col("is_active")).select(*cols, *HISTORY)
     t = active(history).select(*cols, *HISTORY).alias("t")

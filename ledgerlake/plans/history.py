@@ -39,7 +39,7 @@ def stage_day(land: Landing, spec: TableSpec, day: str | _dt.date) -> DataFrame:
     columns only. Rows of other files are excluded even when their own date
     is that day."""
     rows = land.drop_with_day(spec.name).where(F.col("file_day") == lit_day(day))
-    return rows.select(*spec.keys, *spec.attrs)
+    return rows.select(*spec.columns)
 
 
 def _runner(table: str):

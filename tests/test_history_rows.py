@@ -168,3 +168,25 @@ def test_status_on_day_picks_the_version_valid_that_day(spark):
     )
     out = {(r["transaction_id"], r["role"]): (r["status_on_day"], str(r["amount"])) for r in history.inactive_account_activity(tx, hist).collect()}
     assert out == {("T2", "sender"): ("dormant", "12.35"), ("T5", "receiver"): ("closed", "1.00")}
+
+
+def test_untracked_columns_are_kept_but_never_open_a_version(spark):
+    spec = TableSpec("things", ("k1", "k2"), ("status", "score"), untracked=("seen",))
+    schema = "k1 string, k2 string, status string, score long, seen string, file_day date"
+    rows = [
+        ("A", "x", "Active", 1, "d0", DAY0),
+        ("A", "x", "Active", 1, "d1", DAY0 + dt.timedelta(days=1)),  # only the untracked column moves
+        ("A", "x", "Dormant", 1, "d2", DAY0 + dt.timedelta(days=2)),
+        ("B", "x", None, None, "d0", DAY0),
+    ]
+    batches = spark.createDataFrame(rows, schema)
+    whole = scd2.history_from_batches(batches, spec)
+    a = sorted((r["rec_start"], r["seen"], r["is_active"]) for r in whole.where("k1 = 'A'").collect())
+    assert a == [(DAY0, "d0", False), (DAY0 + dt.timedelta(days=2), "d2", True)]
+
+    hist = scd2.history_from_batches(batches.where(F.col("file_day") == F.lit(DAY0)), spec)
+    for offset in (1, 2):
+        day = DAY0 + dt.timedelta(days=offset)
+        batch = batches.where(F.col("file_day") == F.lit(day)).drop("file_day")
+        hist = spark.createDataFrame(scd2.merge_day(hist, batch, spec, day).collect(), hist.schema)
+    assert sorted(map(repr, hist.select(*whole.columns).collect())) == sorted(map(repr, whole.collect()))
