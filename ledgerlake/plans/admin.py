@@ -82,7 +82,11 @@ def clean(sql: str) -> str:
 
 
 def statement_kind(sql: str) -> str:
-    """The statement's first keyword, refused unless it is allowed."""
+    """The statement's first keyword, refused unless it is allowed. Text
+    holding more than one statement is refused whole, so the check of the
+    first keyword covers everything that runs."""
+    if len(split_top_level(clean(sql), ";")) > 1:
+        raise StatementRefused("submit one statement at a time")
     words = clean(sql).split(None, 1)
     kind = words[0].upper() if words else ""
     if kind not in ALLOWED:
