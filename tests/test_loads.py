@@ -223,3 +223,21 @@ def test_bronze_text_types_back_without_loss(spark, scratch):
                 assert g[c] != g[c]  # NaN stays NaN
             else:
                 assert g[c] == w[c], (c, g[c], w[c])
+
+
+def test_listing_a_landing_folder_finds_each_drop_once(spark, scratch, small_dir):
+    from ledgerlake.operators import control
+    from ledgerlake.sources.listing import list_landing
+
+    land = Landing(spark, small_dir)
+    root = str(scratch / f"listed-{uuid.uuid4().hex}")
+    report = jobs.split_into_daily_drops(land, root, only=("customers", "accounts")).collect()
+    listed = list_landing(spark, root)
+    assert sorted(r["file_path"].split(root)[-1].lstrip("/") for r in listed.collect()) == sorted(r["path"] for r in report)
+    routed = {r["filename"]: (r["table_name"], r["file_date"], r["folder_date"]) for r in control.route_files(listed).collect()}
+    for r in report:
+        day, name = r["path"].split("/")
+        assert routed[name][0] == r["table_name"]
+        assert routed[name][1] == routed[name][2] == dt.datetime.strptime(day, "%Y%m%d").date()
+    one_day = control.data_files_in_folder(list_landing(spark, root, "20260618"), dt.date(2026, 6, 18)).count()
+    assert one_day == len([r for r in report if r["path"].startswith("20260618/")])
