@@ -115,11 +115,11 @@ def ingest_day(land: Landing, wh: Warehouse, day=None, run_id: str | None = None
         table, files = item
         names_t = [r["filename"] for r in files]
         try:
-            source = land.drop(table)
+            source = land.drop_files(table, names_t, day)
             unknown = [c for c in source.columns if c != "file_name" and c not in DROP_SCHEMAS[table].names]
             if unknown:
                 raise ValueError(f"unknown columns {unknown}")
-            rows = bronze_rows(source.where(F.col("file_name").isin(names_t)), table, day)
+            rows = bronze_rows(source, table, day)
             tables.overwrite_partitions(rows, wh.bronze_path(table), ("_load_date", "file_name"))
             loaded = (
                 wh.bronze(table)

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from ..functions.dates import file_day, iso_day
 from ..schemas import DROP_SCHEMAS, bronze_schema
+from .listing import list_landing
 from .tables import read_or_empty
 
 
@@ -37,6 +38,11 @@ class Landing:
         """Drop rows with ``file_day``, the date encoded in ``file_name``."""
         return self.drop(table).withColumn("file_day", file_day("file_name"))
 
+    def drop_files(self, table: str, names: list[str], day=None) -> DataFrame:
+        """Rows of the named drop files of one table (``day`` is not needed:
+        every row carries its file name)."""
+        return self.drop(table).where(F.col("file_name").isin(names))
+
     @property
     def files(self) -> DataFrame:
         return self.table("drop_files")
@@ -84,3 +90,28 @@ def _typed(text: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.DateType):
         return iso_day(text)
     return text.try_cast(dtype)
+
+
+class FolderLanding:
+    """A landing folder on disk in the daily layout
+    ``<root>/<yyyyMMdd>/<table>_<yyyyMMdd>.parquet``, read like
+    :class:`Landing` by the bronze load: ``files`` lists it, and
+    ``drop_files`` reads exactly the named files of one day's folder (no
+    other file is listed or opened), adding ``file_name``. The control
+    tables (ledger, audit log, cursor) are the warehouse's own."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    @property
+    def files(self) -> DataFrame:
+        return list_landing(self.spark, self.root)
+
+    def drop_files(self, table: str, names: list[str], day) -> DataFrame:
+        folder = f"{self.root}/{day:%Y%m%d}"
+        # the files' own columns (merged over the few files of the day), so a
+        # file with undeclared columns is seen and refused by the load
+        rows = self.spark.read.option("mergeSchema", "true").parquet(*[f"{folder}/{n}" for n in names])
+        name = F.regexp_extract(F.col("_metadata.file_path"), rf"/({table}_[0-9]{{8}}\.parquet)(/|$)", 1)
+        return rows.withColumn("file_name", name)

@@ -241,3 +241,26 @@ def test_listing_a_landing_folder_finds_each_drop_once(spark, scratch, small_dir
         assert routed[name][1] == routed[name][2] == dt.datetime.strptime(day, "%Y%m%d").date()
     one_day = control.data_files_in_folder(list_landing(spark, root, "20260618"), dt.date(2026, 6, 18)).count()
     assert one_day == len([r for r in report if r["path"].startswith("20260618/")])
+
+
+def test_ingesting_a_landing_folder_loads_what_the_stacked_tables_hold(spark, scratch, small_dir):
+    from ledgerlake.sources.drops import FolderLanding
+
+    land = Landing(spark, small_dir)
+    root = str(scratch / f"folder-{uuid.uuid4().hex}")
+    jobs.split_into_daily_drops(land, root)
+    folder = FolderLanding(spark, root)
+    wh = Warehouse(spark, str(scratch / f"wh-{uuid.uuid4().hex}"))
+    wh.initialize()
+    day = dt.date(2026, 6, 17)
+    report = jobs.ingest_day(folder, wh, day=day).collect()
+    assert report and all(r["status"] == "success" for r in report)
+    assert {r["table_name"] for r in report} == set(TABLE_NAMES)
+    for r in report:
+        expected = land.drop(r["table_name"]).where(F.col("file_name") == r["filename"])
+        names = [f.name for f in expected.schema if f.name != "file_name"]
+        got = wh.bronze(r["table_name"]).where(F.col("file_name") == r["filename"])
+        assert r["rows_loaded"] == expected.count() == got.count()
+        want = expected.select(*[F.col(c).cast("string") for c in names], "file_name")
+        assert got.select(*names, "file_name").exceptAll(want).count() == 0
+    assert jobs.ingest_day(folder, wh, day=day).count() == 0
