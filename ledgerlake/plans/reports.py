@@ -90,3 +90,66 @@ def run_late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.late_rows(Landing(spark, base_dir).drop("transactions"))
 
 
+
+
+#: How far back each gold table's run for day D reads transactions, as the
+#: span of run days a transaction day t feeds: (first run day, last run day).
+#: The daily summary of D covers D - 1; the 31-day marts cover D - 30 .. D;
+#: the monthly metrics cover the seven calendar months up to D's; the
+#: monitoring tables cover every day up to D.
+def _run_span(table: str, t):
+    if table == "daily_account_summary":
+        return F.date_add(t, 1), F.date_add(t, 1)
+    if table in ("customer_risk_profile", "high_risk_entities"):
+        return t, F.date_add(t, 30)
+    if table == "monthly_customer_metrics":
+        return t, F.last_day(F.add_months(t, 6))
+    return t, None  # transaction_monitoring, monitoring_alerts: every later run
+
+
+GOLD_TABLES = (
+    "daily_account_summary",
+    "customer_risk_profile",
+    "monthly_customer_metrics",
+    "high_risk_entities",
+    "transaction_monitoring",
+    "monitoring_alerts",
+)
+
+
+def gold_reload_plan(drop_transactions: DataFrame) -> DataFrame:
+    """The gold tables and run days to rebuild because transaction rows
+    arrived late.
+
+    A run of a gold table for day D is taken to see the files dated up to
+    D. A late row of transaction day t delivered in the file of day f
+    (t < f) was missing from every run D < f whose window covers t. One row
+    per gold table and run day: ``late_rows``, the late rows it missed, and
+    ``files``, the files that carried them. Late rows are first counted per
+    file and transaction day, so the expansion into run days works on a
+    few rows per file, however many rows arrived late.
+    """
+    late = quality.late_rows(drop_transactions)
+    t, f = F.col("transaction_date"), F.col("file_day")
+    parts = []
+    for table in GOLD_TABLES:
+        lo, hi = _run_span(table, t)
+        last = F.date_sub(f, 1) if hi is None else F.least(hi, F.date_sub(f, 1))
+        parts.append(
+            late.where(lo <= last).select(
+                F.lit(table).alias("table_name"),
+                F.explode(F.sequence(lo, last)).alias("run_day"),
+                "filename",
+                "late_rows",
+            )
+        )
+    stale = parts[0]
+    for part in parts[1:]:
+        stale = stale.unionByName(part)
+    return stale.groupBy("table_name", "run_day").agg(
+        F.sum("late_rows").alias("late_rows"), F.count_distinct("filename").alias("files")
+    )
+
+
+def run_gold_reload_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    return gold_reload_plan(Landing(spark, base_dir).drop("transactions"))

@@ -210,3 +210,27 @@ WITH rows AS (
 SELECT file_name AS filename, file_day, tx_day AS transaction_date, count(*) AS late_rows,
   datediff('day', tx_day, file_day)::INTEGER AS days_late
 FROM rows WHERE tx_day IS NOT NULL AND tx_day < file_day GROUP BY file_name, file_day, tx_day"""
+
+
+GOLD_RELOAD_PLAN_SQL = f"""
+WITH rows AS (
+  SELECT file_name, {file_day_sql()} AS f, {_compact("transaction_date")} AS t FROM drop_transactions
+),
+late AS (
+  SELECT file_name, f, t, count(*) AS n FROM rows WHERE t IS NOT NULL AND t < f GROUP BY file_name, f, t
+),
+spans AS (
+  SELECT 'daily_account_summary' AS table_name, file_name, n, t + 1 AS lo, least(t + 1, f - 1) AS hi FROM late
+  UNION ALL SELECT 'customer_risk_profile', file_name, n, t, least(t + 30, f - 1) FROM late
+  UNION ALL SELECT 'high_risk_entities', file_name, n, t, least(t + 30, f - 1) FROM late
+  UNION ALL SELECT 'monthly_customer_metrics', file_name, n, t,
+    least(last_day(t + INTERVAL 6 MONTH)::DATE, f - 1) FROM late
+  UNION ALL SELECT 'transaction_monitoring', file_name, n, t, f - 1 FROM late
+  UNION ALL SELECT 'monitoring_alerts', file_name, n, t, f - 1 FROM late
+),
+days AS (
+  SELECT table_name, file_name, n, unnest(generate_series(lo, hi, INTERVAL 1 DAY))::DATE AS run_day
+  FROM spans WHERE lo <= hi
+)
+SELECT table_name, run_day, sum(n) AS late_rows, count(DISTINCT file_name) AS files
+FROM days GROUP BY table_name, run_day"""

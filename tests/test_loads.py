@@ -264,3 +264,22 @@ def test_ingesting_a_landing_folder_loads_what_the_stacked_tables_hold(spark, sc
         want = expected.select(*[F.col(c).cast("string") for c in names], "file_name")
         assert got.select(*names, "file_name").exceptAll(want).count() == 0
     assert jobs.ingest_day(folder, wh, day=day).count() == 0
+
+
+def test_gold_reload_plan_lists_the_runs_that_missed_late_rows(spark):
+    from ledgerlake.plans import reports
+
+    # made-up transaction rows: two arrive late in the file of 2026-06-13
+    rows = [
+        ("T1", "20260610", "transactions_20260613.parquet"),
+        ("T2", "20260612", "transactions_20260613.parquet"),
+        ("T3", "20260613", "transactions_20260613.parquet"),  # on time
+        ("T4", "bad", "transactions_20260613.parquet"),  # no readable day
+    ]
+    tx = spark.createDataFrame(rows, "transaction_id string, transaction_date string, file_name string")
+    plan = {(r["table_name"], r["run_day"]): r["late_rows"] for r in reports.gold_reload_plan(tx).collect()}
+    d = lambda day: dt.date(2026, 6, day)
+    assert {k: v for k, v in plan.items() if k[0] == "daily_account_summary"} == {("daily_account_summary", d(11)): 1}
+    for table in ("customer_risk_profile", "high_risk_entities", "monthly_customer_metrics",
+                  "transaction_monitoring", "monitoring_alerts"):
+        assert {k[1]: v for k, v in plan.items() if k[0] == table} == {d(10): 1, d(11): 1, d(12): 2}, table

@@ -60,6 +60,7 @@ CASES = {
     "validate_drop_schema": (reports.run_validate_drop_schema, reports_sql.VALIDATE_DROP_SCHEMA_SQL),
     "orphan_references": (reports.run_orphan_references, reports_sql.ORPHAN_REFERENCES_SQL),
     "late_arrivals": (reports.run_late_arrivals, reports_sql.LATE_ARRIVALS_SQL),
+    "gold_reload_plan": (reports.run_gold_reload_plan, reports_sql.GOLD_RELOAD_PLAN_SQL),
     "apply_admin_statement": (admin.run_apply_admin_statement, admin_sql.APPLY_ADMIN_STATEMENT_SQL),
 }
 
