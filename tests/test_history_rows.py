@@ -8,6 +8,8 @@ import hashlib
 import random
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import OPEN_END
@@ -190,3 +192,31 @@ def test_untracked_columns_are_kept_but_never_open_a_version(spark):
         batch = batches.where(F.col("file_day") == F.lit(day)).drop("file_day")
         hist = spark.createDataFrame(scd2.merge_day(hist, batch, spec, day).collect(), hist.schema)
     assert sorted(map(repr, hist.select(*whole.columns).collect())) == sorted(map(repr, whole.collect()))
+
+
+_day_rows = st.dictionaries(
+    keys=st.sampled_from(["K1", "K2", "K3"]),
+    values=st.tuples(st.sampled_from(["Active", "active", "Dormant", None]), st.sampled_from([1, 2, None])),
+    max_size=3,
+)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(days=st.lists(_day_rows, min_size=2, max_size=4))
+def test_merging_day_by_day_always_equals_the_batch_build(spark, days):
+    rows = [
+        (k, "x", status, score, DAY0 + dt.timedelta(days=i))
+        for i, day in enumerate(days)
+        for k, (status, score) in day.items()
+    ]
+    if not rows:
+        return
+    batches = spark.createDataFrame(rows, SCHEMA)
+    whole = scd2.history_from_batches(batches, SPEC)
+    present = sorted({r[-1] for r in rows})
+    hist = scd2.history_from_batches(batches.where(F.col("file_day") == F.lit(present[0])), SPEC)
+    for day in present[1:]:
+        batch = batches.where(F.col("file_day") == F.lit(day)).drop("file_day")
+        hist = spark.createDataFrame(scd2.merge_day(hist, batch, SPEC, day).collect(), hist.schema)
+    assert _history_rows(hist) == _history_rows(whole)
+    assert scd2.integrity_problems(whole, SPEC).count() == 0
