@@ -5,6 +5,8 @@ from __future__ import annotations
 import decimal
 import random
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.numeric import exact_decimal10, exact_mean, round_money
@@ -71,3 +73,16 @@ def test_owner_is_latest_file_then_strongest_role_then_smallest_id(spark):
     df = spark.createDataFrame(rows, "account_id string, customer_id string, relationship_type string, start_date string, file_day date")
     got = {r["account_id"]: r["customer_id"] for r in latest.resolve_owners(df, d2).collect()}
     assert got == {"A1": "C5", "A2": "C2"}
+
+
+_amounts = st.floats(min_value=-1e13, max_value=1e13, allow_nan=False, allow_infinity=False).filter(
+    lambda x: x == 0 or abs(x) >= 1e-6
+)
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(_amounts, min_size=1, max_size=40))
+def test_exact_decimal10_matches_the_decimal_value_for_generated_doubles(spark, values):
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    for row in df.select("v", exact_decimal10("v").alias("d")).collect():
+        assert row["d"] == _exact10(row["v"]), row["v"]
