@@ -1,0 +1 @@
+"""Reading landing folders and bronze, listing folders, and versioned or append-only Parquet tables."""
