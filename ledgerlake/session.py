@@ -8,7 +8,6 @@ folder of its own, as tests do.
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -55,20 +54,10 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job")
     path = tempfile.mkdtemp(prefix="ledgerlake-")
     sc.setCheckpointDir(path)
-    spark.conf.set("spark.checkpoint.dir", path)
-    return path
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def job_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the shared folder for one job's tables."""
     base = shared_dir(spark)
     return "/".join([base, *parts])
-
-
-def local_path(path: str) -> str | None:
-    """The local path of a ``file:`` URI or plain path, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path if os.path.isabs(path) else None
