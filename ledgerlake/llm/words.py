@@ -52,6 +52,19 @@ class Words:
 
     hashes: np.ndarray
     first: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    sums: np.ndarray
+
+    def text(self) -> np.ndarray:
+        """For each word, the number of its text."""
+        return np.repeat(np.arange(len(self.first) - 1), self.counts())
+
+    def part(self, n: int, last: bool = False) -> tuple[np.ndarray, np.ndarray]:
+        """The words of ``n`` bytes or more, by number, and a hash of the first or last ``n`` bytes of each."""
+        own = np.flatnonzero(self.ends - self.starts >= n)
+        at = self.ends[own] - n if last else self.starts[own]
+        return own, mixed(span_hashes(self.sums, at, at + n) + np.uint64(2 * n + last))
 
     def counts(self) -> np.ndarray:
         return np.diff(self.first)
@@ -68,12 +81,15 @@ class Words:
         return mixed(out)
 
 
+def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of byte spans that don't depend on where the spans stand."""
+    return (sums[ends] - sums[starts]) * powers(pow(BASE, -1, 1 << 64), len(sums))[starts]
+
+
 def words_of(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE) -> Words:
     """The words of each text, A to Z lower-cased. A null text has none."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    if not len(texts):
-        return Words(np.empty(0, np.uint64), np.zeros(1, np.int64))
-    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
     bounds = offsets - offsets[0]
     inside = np.zeros(len(data) + 2, bool)
@@ -86,5 +102,4 @@ def words_of(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE) -> Words:
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(VALUES[data] * powers(BASE, len(data))[: len(data)], out=sums[1:])
-    hashes = (sums[ends] - sums[starts]) * powers(pow(BASE, -1, 1 << 64), len(data))[starts]
-    return Words(mixed(hashes), np.searchsorted(starts, bounds))
+    return Words(mixed(span_hashes(sums, starts, ends)), np.searchsorted(starts, bounds), starts, ends, sums)
