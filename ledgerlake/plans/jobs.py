@@ -83,12 +83,13 @@ def ingest_day(land: Landing, wh: Warehouse, day=None, run_id: str | None = None
     """Loads every pending data file of one day's folder into bronze once.
 
     Pending means listed in the day's folder with no ``success`` in the
-    ledger. Each table's pending files are written in one job as their own
-    ``(_load_date, file_name)`` partitions with dynamic overwrite, so a
-    rerun after a crash replaces a half-recorded load instead of doubling
-    it. The ledger gets ``In-Progress`` then ``success`` or ``failed`` per
+    ledger. Each pending file is written as its own ``(_load_date,
+    file_name)`` partition with dynamic overwrite, so a rerun after a crash
+    replaces a half-recorded load instead of doubling it, and a bad file
+    fails alone. The ledger gets ``In-Progress`` then ``success`` or ``failed`` per
     file, the audit log an opening and a closing row per file, and the
-    bronze cursor moves one day only when every file loaded.
+    bronze cursor moves on when every file of the day it stands at is
+    loaded; loading any other day leaves it.
     """
     spark = wh.spark
     day = as_date(day) if day is not None else wh.next_day("bronze")
@@ -96,6 +97,9 @@ def ingest_day(land: Landing, wh: Warehouse, day=None, run_id: str | None = None
     candidates = control.data_files_in_folder(land.files, day).select("filename", "table_name", "file_date").distinct()
     pending = control.pending_files(candidates, wh.ledger()).collect()  # at most one file per table and day
     if not pending:
+        # a run that stopped between the last file and the cursor is caught up here
+        if candidates.limit(1).count():
+            wh.advance_cursor("bronze", day)
         return spark.createDataFrame([], _INGEST_SCHEMA)
     started = _now()
     names = [r["filename"] for r in pending]
@@ -111,27 +115,22 @@ def ingest_day(land: Landing, wh: Warehouse, day=None, run_id: str | None = None
     for r in pending:
         by_table.setdefault(r["table_name"], []).append(r)
 
-    def load_table(item) -> list[tuple]:
-        table, files = item
-        names_t = [r["filename"] for r in files]
+    def load_file(table: str, file) -> tuple:
+        name = file["filename"]
         try:
-            source = land.drop_files(table, names_t, day)
+            source = land.drop_files(table, [name], day)
             unknown = [c for c in source.columns if c != "file_name" and c not in DROP_SCHEMAS[table].names]
             if unknown:
                 raise ValueError(f"unknown columns {unknown}")
-            rows = bronze_rows(source, table, day)
-            tables.overwrite_partitions(rows, wh.bronze_path(table), ("_load_date", "file_name"))
-            loaded = (
-                wh.bronze(table)
-                .where((F.col("_load_date") == F.lit(day)) & F.col("file_name").isin(names_t))
-                .groupBy("file_name")
-                .count()
-                .collect()
-            )
-            counts = {row["file_name"]: row["count"] for row in loaded}
-            return [(r["filename"], table, r["file_date"], int(counts.get(r["filename"], 0)), "success", None) for r in files]
-        except Exception as exc:  # recorded per file; the other tables still load
-            return [(r["filename"], table, r["file_date"], -1, "failed", str(exc)[:500]) for r in files]
+            tables.overwrite_partitions(bronze_rows(source, table, day), wh.bronze_path(table), ("_load_date", "file_name"))
+            loaded = wh.bronze(table).where((F.col("_load_date") == F.lit(day)) & (F.col("file_name") == name)).count()
+            return name, table, file["file_date"], loaded, "success", None
+        except Exception as exc:  # recorded for the file; the others still load
+            return name, table, file["file_date"], -1, "failed", str(exc)
+
+    def load_table(item) -> list[tuple]:
+        table, files = item
+        return [load_file(table, file) for file in files]
 
     # tables write to separate folders, so their loads run as concurrent jobs
     with ThreadPoolExecutor(max_workers=len(by_table)) as pool:
@@ -148,7 +147,7 @@ def ingest_day(land: Landing, wh: Warehouse, day=None, run_id: str | None = None
         ]
     )
     if all(r[4] == "success" for r in report):
-        wh.advance_cursor("bronze")
+        wh.advance_cursor("bronze", day)
     return spark.createDataFrame([r[:5] for r in report], _INGEST_SCHEMA)
 
 
@@ -177,8 +176,8 @@ def historize_day(land: Landing, wh: Warehouse, day=None, run_id: str | None = N
     files dated before the day, written as the first version. The merged
     history is written as a new version; the old one stays readable until
     then. Each table gets an opening and a closing audit row under the same
-    key with the real counts. The silver cursor moves once, after all
-    tables succeeded; a failed table is recorded, the others still run, and
+    key with the real counts. The silver cursor moves on after all
+    tables succeeded, if it stands at this day; a failed table is recorded, the others still run, and
     the failure is raised at the end.
     """
     spark = wh.spark
@@ -225,13 +224,13 @@ def historize_day(land: Landing, wh: Warehouse, day=None, run_id: str | None = N
                                 comments="Merged"))
         else:
             closing.append(dict(keys[table], run_end_time=finished, inserted_records=-1, updated_records=-1,
-                                comments=err[:500]))
+                                comments=err))
     wh.log_audit(closing)
     results = [row for row, _ in outcomes.values() if row is not None]
     failures = [err for _, err in outcomes.values() if err is not None]
     if failures:
         raise RuntimeError("historize failed for " + "; ".join(failures))
-    wh.advance_cursor("silver")
+    wh.advance_cursor("silver", day)
     return spark.createDataFrame(results, _HISTORIZE_SCHEMA)
 
 

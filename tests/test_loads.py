@@ -151,6 +151,56 @@ def test_a_version_with_repeated_keys_is_never_published(spark, scratch):
     assert sorted(r["k"] for r in tables.read_current(spark, path).collect()) == ["a", "b"]
 
 
+def test_loading_another_day_leaves_the_cursors(spark, warehouse):
+    land, wh = warehouse
+    before = _cursor(wh)
+    later = dt.date.fromisoformat(before["bronze"]) + dt.timedelta(days=2)
+    assert jobs.ingest_day(land, wh, day=later).count() > 0
+    assert _cursor(wh) == before
+    # the days in between are still loaded, and the day loaded ahead is caught up without loading it twice
+    for _ in range(3):
+        jobs.ingest_day(land, wh)
+    assert _cursor(wh)["bronze"] == (later + dt.timedelta(days=1)).isoformat()
+    day = dt.date.fromisoformat(before["silver"])
+    jobs.historize_day(land, wh, day=day)
+    jobs.historize_day(land, wh, day=day)
+    assert _cursor(wh)["silver"] == (day + dt.timedelta(days=1)).isoformat()
+
+
+def test_a_crash_before_the_cursor_write_is_caught_up(spark, warehouse, monkeypatch):
+    land, wh = warehouse
+    day = dt.date.fromisoformat(_cursor(wh)["bronze"])
+    with monkeypatch.context() as stopped:
+        stopped.setattr(wh, "advance_cursor", lambda *a: None)
+        assert jobs.ingest_day(land, wh).count() > 0
+    assert _cursor(wh)["bronze"] == day.isoformat()
+    assert jobs.ingest_day(land, wh).count() == 0
+    assert _cursor(wh)["bronze"] == (day + dt.timedelta(days=1)).isoformat()
+
+
+def test_a_bad_file_fails_without_its_neighbour(spark, scratch, small_dir):
+    land = Landing(spark, small_dir)
+    wh = Warehouse(spark, str(scratch / f"wh-{uuid.uuid4().hex}"))
+    wh.initialize(cursor=land.cursor)
+    day = dt.date.fromisoformat(_cursor(wh)["bronze"])
+    # made-up second account file in the day's folder, with a column that no schema declares
+    other = f"accounts_{day - dt.timedelta(days=1):%Y%m%d}.parquet"
+    listed = land.files.where(F.col("file_path").endswith(f"/accounts_{day:%Y%m%d}.parquet")).limit(1)
+    files = land.files.unionByName(listed.withColumn("file_path", F.lit(f"/landing/bank_drops/{day:%Y%m%d}/{other}")))
+    read = land.drop_files
+
+    class Landed:
+        pass
+
+    source = Landed()
+    source.files = files
+    source.drop_files = lambda t, names, d: read(t, names, d).withColumn("odd", F.lit(1)) if names == [other] else read(t, names, d)
+    report = {r["filename"]: r["status"] for r in jobs.ingest_day(source, wh, day=day).collect()}
+    assert report[other] == "failed"
+    assert report[f"accounts_{day:%Y%m%d}.parquet"] == "success"
+    assert _cursor(wh)["bronze"] == day.isoformat()
+
+
 def test_a_crash_after_the_bronze_write_does_not_double_the_file(spark, warehouse):
     land, wh = warehouse
     day = dt.date.fromisoformat(_cursor(wh)["bronze"])
