@@ -30,10 +30,10 @@ def exact_decimal10(c: str | Column) -> Column:
     for large amounts. Here the magnitude is split into its integer part and
     a fraction ``lo``. ``lo * 2**k`` is an integer ``m`` below ``2**55`` for
     ``k = 53 - floor(log2(lo))``, and ``lo * 10**10 = m * 5**10 / 2**(k - 10)``
-    is rounded with 64-bit integer arithmetic only. Fractions below about
-    ``1e-6`` (far below a cent) use double arithmetic, which may differ from
-    the exact value only next to a tie; values of ``2**52`` and above are
-    integers already and are cast.
+    is rounded with 64-bit integer arithmetic only: the low 21 bits of ``m``
+    are multiplied apart, and what they leave below ``2**21`` can't change
+    the result. Beyond a shift of 83 the fraction is less than half a unit.
+    Values of ``2**52`` and above are integers already and are cast.
     """
     d = _col(c)
     a = F.abs(d)
@@ -44,14 +44,9 @@ def exact_decimal10(c: str | Column) -> Column:
     m = (lo * F.pow(F.lit(2.0), k)).cast("bigint")
     part_a = F.shiftright(m, 21) * F.lit(_FIVE_10)
     part_b = m.bitwiseAND(F.lit(_LOW21)) * F.lit(_FIVE_10)
-    a_hi = _shr(part_a, s - F.lit(21))
-    a_lo = part_a.bitwiseAND(_shl(F.lit(1).cast("bigint"), s - F.lit(21)) - F.lit(1))
-    half = _shl(F.lit(1).cast("bigint"), s - F.lit(1))
-    x_int = a_hi + _shr(F.shiftleft(a_lo, 21) + part_b + half, s)
-    x = (
-        F.when(lo == 0, F.lit(0).cast("bigint"))
-        .when(s <= 62, x_int)
-        .otherwise(F.round(lo * F.lit(1e10)).cast("bigint"))
+    half = _shl(F.lit(1).cast("bigint"), s - F.lit(22))
+    x = F.when((lo == 0) | (s > 83), F.lit(0).cast("bigint")).otherwise(
+        _shr(part_a + F.shiftright(part_b, 21) + half, s - F.lit(21))
     )
     magnitude = hi.cast("decimal(17,0)") + x.cast("decimal(11,0)") * F.lit(0.0000000001).cast("decimal(10,10)")
     signed = F.when(d < 0, -magnitude).otherwise(magnitude).cast(MONEY)

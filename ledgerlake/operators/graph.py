@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,8 +27,6 @@ from ..functions.dates import lit_day
 from ..session import job_dir
 from . import latest
 
-MAX_ROUNDS = 100
-
 
 def _remove(spark, path: str) -> None:
     """Deletes a round folder this job wrote itself."""
@@ -87,7 +86,7 @@ def _write_round(edges: DataFrame, path: str) -> DataFrame:
     return edges.sparkSession.read.parquet(path)
 
 
-def components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``node, group_id``: the smallest node id reachable from each node.
 
     ``nodes`` has column ``node``; ``edges`` has ``src`` and ``dst``. Each
@@ -99,7 +98,7 @@ def components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS)
     work = job_dir(spark, "ledgerlake", f"components-{uuid.uuid4().hex}")
     e = _write_round(edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct(), f"{work}/round=0")
     seen = _fingerprint(e)
-    for i in range(1, max_rounds + 1):
+    for i in count(1):
         nxt = _write_round(_small_star(_large_star(e)), f"{work}/round={i}")
         # a cheap aggregate settles most rounds; the exact comparison runs only when it cannot
         now = _fingerprint(nxt)
@@ -109,8 +108,6 @@ def components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS)
         e = nxt
         if done:
             break
-    else:
-        raise RuntimeError("connected components did not converge")
     label = _undirected(e).groupBy("src").agg(F.least(F.col("src"), F.min("dst")).alias("group_id"))
     all_nodes = nodes.select("node").unionByName(_undirected(e).select(F.col("src").alias("node"))).distinct()
     return all_nodes.join(label.withColumnRenamed("src", "node"), "node", "left").select(

@@ -21,7 +21,7 @@ def _exact10(x: float) -> decimal.Decimal:
 
 def test_exact_decimal10_is_the_binary_value_rounded(spark):
     rnd = random.Random(7)
-    values = [0.0, -0.0, 0.1, 0.5, 1e-12, 2.5e-7, 12345678.9, -98765.4321, 123456789012.34, 2.0**52 + 2]
+    values = [0.0, -0.0, 0.1, 0.5, 1e-12, 2.5e-7, 5e-11, 1.5e-10, 5e-324, 12345678.9, -98765.4321, 123456789012.34, 2.0**52 + 2]
     values += [round(rnd.lognormvariate(8, 3), rnd.choice([2, 6, 9])) * rnd.choice([1, -1]) for _ in range(300)]
     values += [rnd.uniform(0, 1e9) for _ in range(300)]
     df = spark.createDataFrame([(v,) for v in values] + [(None,), (float("nan"),)], "v double")
@@ -30,7 +30,7 @@ def test_exact_decimal10_is_the_binary_value_rounded(spark):
         v = row["v"]
         if v is None or v != v:
             assert row["d"] is None
-        elif abs(v) >= 1e-6 or v == 0:
+        else:
             assert row["d"] == _exact10(v), v
 
 
@@ -75,8 +75,8 @@ def test_owner_is_latest_file_then_strongest_role_then_smallest_id(spark):
     assert got == {"A1": "C5", "A2": "C2"}
 
 
-_amounts = st.floats(min_value=-1e13, max_value=1e13, allow_nan=False, allow_infinity=False).filter(
-    lambda x: x == 0 or abs(x) >= 1e-6
+_amounts = st.floats(min_value=-1e13, max_value=1e13, allow_nan=False, allow_infinity=False) | st.floats(
+    min_value=-1e-5, max_value=1e-5
 )
 
 
