@@ -121,9 +121,11 @@ def _customer_pairs(inputs: MartInputs, rows: DataFrame, extra: tuple[str, ...]
     pairs = _sender_pairs(rows, extra)
     owner = inputs.owners.select(F.col("account_id").alias("account_from"), "customer_id")
     cust = inputs.customers.select("customer_id", "full_name", "risk_score")
+    # one row per account; the pairs are joined once, by sender, so that the next
+    # shuffle is by customer and receiver and spreads a busy customer
+    owned = owner.join(cust, "customer_id", "inner")
     return (
-        pairs.join(owner, "account_from", "inner")
-        .join(cust, "customer_id", "inner")
+        pairs.join(owned, "account_from", "inner")
         .withColumn("s_pair", _suspicious(F.col("risk_score")))
     )
 
@@ -167,9 +169,11 @@ def summarize_days(inputs: MartInputs, rows: DataFrame, loaded_at: Column) -> Da
     pairs = _sender_pairs(rows, ("transaction_date",))
     score = inputs.profile.select(F.col("account_id").alias("account_from"), "risk_score")
     acct = inputs.accounts.select(F.col("account_id").alias("account_from"), "account_type")
-    per_account = pairs.join(score, "account_from", "left").groupBy("account_from", "transaction_date").agg(
-        *_rollup(_suspicious(F.col("risk_score"))), F.count("account_to").alias("counterparties")
+    # one row per account and day before any join, so a busy sender is one row there
+    totals = pairs.groupBy("account_from", "transaction_date").agg(
+        *_rollup(F.lit(0)), F.count("account_to").alias("counterparties")
     )
+    per_account = totals.join(score, "account_from", "left").withColumn("s", _suspicious(F.col("risk_score")))
     return per_account.join(acct, "account_from", "inner").select(
         F.col("account_from").alias("account_id"),
         "transaction_date",
