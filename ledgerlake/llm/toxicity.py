@@ -20,6 +20,8 @@ from .store import slices
 from .words import LETTERS_AND_DIGITS, words_of
 
 FOLDS = 3
+#: Labelled documents that a feature has to be in.
+LEAST_DOCUMENTS = 5
 
 
 @dataclass
@@ -42,13 +44,14 @@ def features_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def informative(text: np.ndarray, hashes: np.ndarray, positive: np.ndarray, most: int) -> np.ndarray:
     """The ``most`` features whose presence tells most about the label, ascending. Pairs are distinct."""
-    names, at = np.unique(hashes, return_inverse=True)
+    names = np.unique(hashes)
+    at = np.searchsorted(names, hashes)
     n, n_yes = len(positive), positive.sum()
     have = np.bincount(at, minlength=len(names))
-    yes = np.bincount(at, weights=positive[text], minlength=len(names))
+    yes = np.bincount(at[positive[text] > 0], minlength=len(names))
     expected = have * n_yes / n
     score = (yes - expected) ** 2 / np.maximum(expected * (1 - n_yes / n) * (1 - have / n), 1e-9)
-    score[have < 5] = 0
+    score[have < LEAST_DOCUMENTS] = 0
     return np.sort(names[np.argsort(-score, kind="stable")[:most]])
 
 
@@ -124,12 +127,37 @@ def learn(docs: DataFrame, labels: DataFrame, chain: Sequence[str], max_rows: in
     wanted = labels.select("doc_id", *(F.col(c).cast("int").alias(c) for c in chain)).dropna().dropDuplicates(["doc_id"])
     wanted = F.broadcast(wanted.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
     found = docs.select("doc_id", "text").join(wanted, "doc_id").select("doc_id", *chain, "text").mapInArrow(collect, ", ".join(["doc_id long", *(f"{c} int" for c in chain), "features binary"]))
-    rows = sorted(found.toLocalIterator(), key=lambda r: (r["doc_id"], r["features"]))
+    rows = sorted(((r["doc_id"], [r[c] for c in chain], np.frombuffer(r["features"], np.uint64)) for r in found.toLocalIterator()), key=lambda r: (r[0], len(r[2])))
     if not rows:
         return []
-    sets = [np.frombuffer(r["features"], np.uint64) for r in rows]
-    text = np.repeat(np.arange(len(rows)), [len(s) for s in sets])
-    return train_chain(text, np.concatenate(sets), np.array([[r[c] for c in chain] for r in rows]), np.array([r["doc_id"] % FOLDS for r in rows]))
+    labels, fold, sets = np.array([r[1] for r in rows]), np.array([r[0] % FOLDS for r in rows]), [r[2] for r in rows]
+    del rows
+    common = _common(sets, LEAST_DOCUMENTS)
+    for i, own in enumerate(sets):
+        sets[i] = own[_among(own, common)]
+    text = np.repeat(np.arange(len(sets), dtype=np.int32), [len(x) for x in sets])
+    return train_chain(text, np.concatenate(sets), labels, fold)
+
+
+def _common(sets: Sequence[np.ndarray], least: int, parts: int = 16) -> np.ndarray:
+    """The values in ``least`` or more of the ascending sets, ascending.
+
+    Most features are in very few documents and tell nothing. They are left out part by part of the hash
+    range, so all features are never copied at once.
+    """
+    found = []
+    for k in range(parts):
+        low, high = (np.uint64(min((k + i) * 2**64 // parts, 2**64 - 1)) for i in (0, 1))
+        values = np.sort(np.concatenate([s[np.searchsorted(s, low) : np.searchsorted(s, high)] for s in sets]))
+        found.append(np.unique(values[least - 1 :][values[least - 1 :] == values[: max(0, len(values) - least + 1)]]))
+    return np.concatenate(found)
+
+
+def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which values are in ``known``, which is ascending."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
 
 
 def classify(docs: DataFrame, links: Sequence[Link], chain: Sequence[str]) -> DataFrame:
