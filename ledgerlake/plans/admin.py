@@ -17,9 +17,8 @@ kept:
 * append-only tables (bronze, and the ledger and audit log under ``log``)
   accept ``INSERT`` only, as appended rows.
 
-Expressions (SET values, WHERE conditions, inserted queries) are Spark SQL
-and are evaluated by Spark; this module only routes the statement's parts.
-An inserted query can read any present layer table as a temporary view
+Spark's own parser reads the statement, and Spark evaluates its expressions
+and queries; this module only routes the parsed parts. An inserted query can read any present layer table as a temporary view
 named ``<layer>_<table>`` (``silver_customers``, ``control_layer_cursor``).
 
 Supported forms::
@@ -35,9 +34,10 @@ Supported forms::
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
+from py4j.java_gateway import JavaObject
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,20 +46,8 @@ from ..schemas import AUDIT_SCHEMA, LEDGER_SCHEMA, TABLE_NAMES, bronze_schema
 from ..sources import tables
 from .warehouse import Warehouse
 
-#: Statement kinds an operator may submit.
-ALLOWED = ("ALTER", "CREATE", "DROP", "INSERT", "UPDATE")
-
 LAYERS = ("bronze", "silver", "gold", "log", "control")
 
-_NAME = r"([A-Za-z_]\w*)\.([A-Za-z_]\w*)"
-_CREATE = re.compile(rf"^CREATE\s+TABLE\s+(IF\s+NOT\s+EXISTS\s+)?{_NAME}\s*\((.*)\)$", re.I | re.S)
-_DROP = re.compile(rf"^DROP\s+TABLE\s+(IF\s+EXISTS\s+)?{_NAME}$", re.I | re.S)
-_ADD = re.compile(rf"^ALTER\s+TABLE\s+{_NAME}\s+ADD\s+COLUMNS?\s+(.*)$", re.I | re.S)
-_RENAME = re.compile(rf"^ALTER\s+TABLE\s+{_NAME}\s+RENAME\s+COLUMN\s+(\w+)\s+TO\s+(\w+)$", re.I | re.S)
-_DROP_COL = re.compile(rf"^ALTER\s+TABLE\s+{_NAME}\s+DROP\s+COLUMNS?\s+(.*)$", re.I | re.S)
-_INSERT = re.compile(rf"^INSERT\s+INTO\s+(?:TABLE\s+)?{_NAME}\s*(\(([\w\s,]*)\))?\s*(.*)$", re.I | re.S)
-_UPDATE = re.compile(rf"^UPDATE\s+{_NAME}\s+SET\s+(.*?)(?:\s+WHERE\s+(.*))?$", re.I | re.S)
-
 
 class StatementRefused(ValueError):
     """The statement is not one an operator may run, or does not fit the table."""
@@ -74,48 +62,30 @@ class Target:
     schema: T.StructType | None  # declared schema of an append-only table
 
 
-def clean(sql: str) -> str:
-    """The statement without comments, surrounding blanks and a final ';'."""
-    text = re.sub(r"--[^\n]*", " ", sql)
-    text = re.sub(r"/\*.*?\*/", " ", text, flags=re.S)
-    return text.strip().rstrip(";").strip()
-
-
-def statement_kind(sql: str) -> str:
-    """The statement's first keyword, refused unless it is allowed. Text
-    holding more than one statement is refused whole, so the check of the
-    first keyword covers everything that runs."""
-    if len(split_top_level(clean(sql), ";")) > 1:
-        raise StatementRefused("submit one statement at a time")
-    words = clean(sql).split(None, 1)
-    kind = words[0].upper() if words else ""
-    if kind not in ALLOWED:
-        raise StatementRefused(f"only {', '.join(ALLOWED)} statements may be run, not {kind or 'an empty one'}")
-    return kind
-
-
-def split_top_level(text: str, sep: str = ",") -> list[str]:
-    """Split on ``sep`` outside quotes and parentheses."""
-    parts, depth, quote, start = [], 0, None, 0
-    for i, ch in enumerate(text):
-        if quote:
-            if ch == quote:
-                quote = None
-        elif ch in "'\"`":
-            quote = ch
-        elif ch == "(":
-            depth += 1
-        elif ch == ")":
-            depth -= 1
-        elif ch == sep and depth == 0:
-            parts.append(text[start:i])
-            start = i + 1
-    parts.append(text[start:])
-    return [p.strip() for p in parts if p.strip()]
-
-
-def _target(wh: Warehouse, layer: str, table: str) -> Target:
-    layer, table = layer.lower(), table.lower()
+def parse(spark: SparkSession, sql: str) -> tuple[str, JavaObject]:
+    """The kind of a statement and its parts, as Spark's parser reads them.
+
+    Text that holds more than one statement does not parse, so the check of
+    the kind covers everything that runs.
+    """
+    try:
+        parsed = spark._jsparkSession.sessionState().sqlParser().parsePlan(sql)
+    except ParseException as exc:
+        raise StatementRefused(str(exc)) from exc
+    kind = parsed.getClass().getSimpleName()
+    if kind not in ACTIONS:
+        raise StatementRefused(f"not a table change that may be run: {kind}")
+    return kind, parsed
+
+
+def _items(seq: JavaObject) -> list:
+    return [seq.apply(i) for i in range(seq.size())]
+
+
+def _target(wh: Warehouse, name: list[str]) -> Target:
+    if len(name) != 2:
+        raise StatementRefused(f"name the table as layer.table, not {'.'.join(name)}")
+    layer, table = (part.lower() for part in name)
     if layer not in LAYERS:
         raise StatementRefused(f"unknown layer {layer}; layers are {', '.join(LAYERS)}")
     if layer == "bronze" and table in TABLE_NAMES:
@@ -134,15 +104,9 @@ def _current(spark: SparkSession, t: Target) -> DataFrame | None:
     return tables.read_current(spark, t.path)
 
 
-def _ddl_schema(spark: SparkSession, ddl: str) -> T.StructType:
-    return spark.createDataFrame([], ddl).schema
-
-
-def _columns_list(text: str) -> str:
-    text = text.strip()
-    if text.startswith("(") and text.endswith(")"):
-        text = text[1:-1]
-    return text
+def _schema(spark: SparkSession, columns: list[tuple[str, JavaObject]]) -> T.StructType:
+    """The schema of parsed column names and types."""
+    return spark.createDataFrame([], ", ".join(f"`{name}` {kind.sql()}" for name, kind in columns)).schema
 
 
 def _conform(rows: DataFrame, schema: T.StructType, names: list[str] | None) -> DataFrame:
@@ -173,113 +137,117 @@ def register_layer_views(wh: Warehouse) -> list[str]:
     for layer in ("silver", "gold"):
         candidates += [(layer, t) for t in tables.subfolders(spark, f"{wh.root}/{layer}")]
     for layer, table in candidates:
-        df = _current(spark, _target(wh, layer, table))
+        df = _current(spark, _target(wh, [layer, table]))
         if df is not None:
             df.createOrReplaceTempView(f"{layer}_{table}")
             names.append(f"{layer}_{table}")
     return names
 
 
-def apply_statement(wh: Warehouse, sql: str) -> DataFrame | None:
-    """Runs one operator statement and returns the table after it (None
-    after a drop)."""
-    spark = wh.spark
-    kind = statement_kind(sql)
-    text = clean(sql)
-
-    if kind == "CREATE":
-        m = _CREATE.match(text)
-        if not m:
-            raise StatementRefused("expected CREATE TABLE [IF NOT EXISTS] layer.table (col type, ...)")
-        t = _target(wh, m.group(2), m.group(3))
-        if t.append_only or (tables.is_present(spark, t.path)):
-            if m.group(1):
-                return _current(spark, t)
-            raise StatementRefused(f"{t.layer}.{t.table} exists")
-        tables.write_version(spark.createDataFrame([], _ddl_schema(spark, m.group(4))), t.path)
-        return _current(spark, t)
-
-    if kind == "DROP":
-        m = _DROP.match(text)
-        if not m:
-            raise StatementRefused("expected DROP TABLE [IF EXISTS] layer.table")
-        t = _target(wh, m.group(2), m.group(3))
-        if t.append_only:
-            raise StatementRefused(f"{t.layer}.{t.table} is append-only and cannot be dropped")
-        if not tables.is_present(spark, t.path):
-            if m.group(1):
-                return None
-            raise StatementRefused(f"{t.layer}.{t.table} does not exist")
-        tables.write_drop(spark, t.path)
-        return None
-
-    if kind == "INSERT":
-        m = _INSERT.match(text)
-        if not m:
-            raise StatementRefused("expected INSERT INTO layer.table [(cols)] query")
-        t = _target(wh, m.group(1), m.group(2))
-        current = _current(spark, t)
-        if current is None:
-            raise StatementRefused(f"{t.layer}.{t.table} does not exist")
-        names = split_top_level(m.group(4)) if m.group(3) else None
-        register_layer_views(wh)
-        rows = _conform(spark.sql(m.group(5)), current.schema, names)
-        if t.append_only:
-            partition = ("_load_date", "file_name") if t.layer == "bronze" else ()
-            tables.append(rows, t.path, partition)
-        else:
-            tables.write_version(current.unionByName(rows), t.path)
-        return _current(spark, t)
-
-    # ALTER and UPDATE rewrite the whole table
-    m = _UPDATE.match(text) if kind == "UPDATE" else None
-    alter = None
-    if kind == "ALTER":
-        for form in (_ADD, _RENAME, _DROP_COL):
-            alter = form.match(text)
-            if alter:
-                break
-        if not alter:
-            raise StatementRefused("expected ALTER TABLE layer.table ADD COLUMNS, RENAME COLUMN or DROP COLUMNS")
-        layer, table = alter.group(1), alter.group(2)
-    elif m:
-        layer, table = m.group(1), m.group(2)
-    else:
-        raise StatementRefused("expected UPDATE layer.table SET col = expr[, ...] [WHERE condition]")
-    t = _target(wh, layer, table)
-    if t.append_only:
+def _existing(wh: Warehouse, table: JavaObject, change: bool = True) -> tuple[Target, DataFrame]:
+    """The parsed table and its rows; refused when absent, or append-only and to be changed."""
+    t = _target(wh, _items(table.multipartIdentifier()))
+    if change and t.append_only:
         raise StatementRefused(f"{t.layer}.{t.table} is append-only; insert a correcting row instead")
-    current = _current(spark, t)
+    current = _current(wh.spark, t)
     if current is None:
         raise StatementRefused(f"{t.layer}.{t.table} does not exist")
+    return t, current
 
-    if kind == "UPDATE":
-        where = F.expr(m.group(4)) if m.group(4) else F.lit(True)
-        changes = {}
-        for assignment in split_top_level(m.group(3)):
-            name, _, value = assignment.partition("=")
-            name = name.strip().strip("`")
-            if name not in current.columns or not value.strip():
-                raise StatementRefused(f"cannot set {assignment!r}")
-            dtype = current.schema[name].dataType
-            # a NULL condition leaves the row as it is, as in SQL
-            changes[name] = F.when(where, F.expr(value).cast(dtype)).otherwise(F.col(name))
-        new = current.withColumns(changes)
-    elif alter.re is _ADD:
-        added = _ddl_schema(spark, _columns_list(alter.group(3)))
-        # columns that already exist are kept as they are
-        new = current.withColumns(
-            {f.name: F.lit(None).cast(f.dataType) for f in added.fields if f.name not in current.columns}
-        )
-    elif alter.re is _RENAME:
-        if alter.group(3) not in current.columns:
-            raise StatementRefused(f"no column {alter.group(3)}")
-        new = current.withColumnRenamed(alter.group(3), alter.group(4))
+
+def _create(wh: Warehouse, parsed: JavaObject) -> Target:
+    t = _target(wh, _items(parsed.name().nameParts()))
+    if not t.append_only and not tables.is_present(wh.spark, t.path):
+        schema = _schema(wh.spark, [(c.name(), c.dataType()) for c in _items(parsed.columns())])
+        tables.write_version(wh.spark.createDataFrame([], schema), t.path)
+    elif not parsed.ignoreIfExists():
+        raise StatementRefused(f"{t.layer}.{t.table} exists")
+    return t
+
+
+def _drop(wh: Warehouse, parsed: JavaObject) -> Target:
+    t = _target(wh, _items(parsed.child().nameParts()))
+    if t.append_only:
+        raise StatementRefused(f"{t.layer}.{t.table} is append-only and cannot be dropped")
+    if tables.is_present(wh.spark, t.path):
+        tables.write_drop(wh.spark, t.path)
+    elif not parsed.ifExists():
+        raise StatementRefused(f"{t.layer}.{t.table} does not exist")
+    return t
+
+
+def _insert(wh: Warehouse, parsed: JavaObject) -> Target:
+    if parsed.overwrite() or parsed.partitionSpec().size():
+        raise StatementRefused("only INSERT INTO layer.table [(col, ...)] <query or VALUES> may be run")
+    t, current = _existing(wh, parsed.table(), change=False)
+    register_layer_views(wh)
+    spark = wh.spark
+    query = spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(spark._jsparkSession, parsed.query())
+    rows = _conform(DataFrame(query, spark), current.schema, _items(parsed.userSpecifiedCols()))
+    if t.append_only:
+        tables.append(rows, t.path, ("_load_date", "file_name") if t.layer == "bronze" else ())
     else:
-        gone = [c.strip().strip("`") for c in split_top_level(_columns_list(alter.group(3)))]
-        new = current.drop(*gone)
-    tables.write_version(new, t.path)
-    return _current(spark, t)
+        tables.write_version(current.unionByName(rows), t.path)
+    return t
+
+
+def _update(wh: Warehouse, parsed: JavaObject) -> Target:
+    t, current = _existing(wh, parsed.table())
+    where = F.expr(parsed.condition().get().sql()) if parsed.condition().isDefined() else F.lit(True)
+    known = {c.lower(): c for c in current.columns}
+    changes = {}
+    for assignment in _items(parsed.assignments()):
+        name = known.get(assignment.key().name().lower())
+        if name is None:
+            raise StatementRefused(f"no column {assignment.key().name()}")
+        value = F.expr(assignment.value().sql()).cast(current.schema[name].dataType)
+        # a NULL condition leaves the row as it is, as in SQL
+        changes[name] = F.when(where, value).otherwise(F.col(name))
+    tables.write_version(current.withColumns(changes), t.path)
+    return t
+
+
+def _add_columns(wh: Warehouse, parsed: JavaObject) -> Target:
+    t, current = _existing(wh, parsed.table())
+    added = _schema(wh.spark, [(c.colName(), c.dataType()) for c in _items(parsed.columnsToAdd())])
+    # columns that already exist are kept as they are
+    new = {f.name: F.lit(None).cast(f.dataType) for f in added if f.name not in current.columns}
+    tables.write_version(current.withColumns(new), t.path)
+    return t
+
+
+def _rename_column(wh: Warehouse, parsed: JavaObject) -> Target:
+    t, current = _existing(wh, parsed.table())
+    name = parsed.column().name().mkString(".")
+    if name not in current.columns:
+        raise StatementRefused(f"no column {name}")
+    tables.write_version(current.withColumnRenamed(name, parsed.newName()), t.path)
+    return t
+
+
+def _drop_columns(wh: Warehouse, parsed: JavaObject) -> Target:
+    t, current = _existing(wh, parsed.table())
+    tables.write_version(current.drop(*[c.name().mkString(".") for c in _items(parsed.columnsToDrop())]), t.path)
+    return t
+
+
+#: What an operator may run, by the name that Spark's parser gives the statement.
+ACTIONS = {
+    "CreateTable": _create,
+    "DropTable": _drop,
+    "InsertIntoStatement": _insert,
+    "UpdateTable": _update,
+    "AddColumns": _add_columns,
+    "RenameColumn": _rename_column,
+    "DropColumns": _drop_columns,
+}
+
+
+def apply_statement(wh: Warehouse, sql: str) -> DataFrame | None:
+    """Runs one operator statement and returns the table after it (None
+    after a drop)."""
+    kind, parsed = parse(wh.spark, sql)
+    return _current(wh.spark, ACTIONS[kind](wh, parsed))
 
 
 #: The statement the registered run applies: pause the raw-data layer.
