@@ -117,6 +117,15 @@ def typed_transactions(drop_transactions: DataFrame) -> DataFrame:
     )
 
 
+def unreadable_values(drop_transactions: DataFrame) -> DataFrame:
+    """Per file, the non-null dates and timestamps that can't be read."""
+    typed = type_transactions(drop_transactions.withColumn("_raw_date", F.col("transaction_date")))
+    return typed.groupBy("file_name").agg(
+        F.count_if(F.col("_raw_date").isNotNull() & F.col("transaction_date").isNull()).alias("bad_dates"),
+        F.count_if(F.col("transaction_timestamp").isNotNull() & F.col("transaction_ts").isNull()).alias("bad_times"),
+    )
+
+
 def current_transactions(drops: DataFrame) -> DataFrame:
     """One current, typed row per transaction id.
 

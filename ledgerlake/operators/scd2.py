@@ -137,7 +137,7 @@ def merge_day(history: DataFrame, batch: DataFrame, spec: TableSpec, day: str |
     yields one or two rows through ``inline``: kept as is, closed at
     ``day - 1`` plus a new open version, or a new version for a new key.
     A batch dated before a key's active ``rec_start`` raises an error; such
-    input is rebuilt with :func:`history_from_batches` instead.
+    input goes through :func:`rebuild_keys` instead.
     """
     keys, attrs = list(spec.keys), list(spec.attrs)
     cols = list(spec.columns)  # untracked columns are carried, not compared
@@ -173,6 +173,19 @@ def merge_day(history: DataFrame, batch: DataFrame, spec: TableSpec, day: str |
     return closed.unionByName(merged)
 
 
+def rebuild_keys(history: DataFrame, late: DataFrame, batches: DataFrame, spec: TableSpec) -> DataFrame:
+    """The whole history after a batch that arrived late.
+
+    The keys in ``late`` get their versions anew from ``batches``, all daily
+    batches with the late one among them; other keys keep theirs.
+    """
+    keys = list(spec.keys)
+    touched = late.select(*keys).distinct().alias("b")
+    on = _same_key("t", "b", keys)
+    kept = history.alias("t").join(touched, on, "left_anti").select(*spec.columns, *HISTORY)
+    return kept.unionByName(history_from_batches(batches.alias("t").join(touched, on, "left_semi"), spec))
+
+
 def integrity_problems(history: DataFrame, spec: TableSpec) -> DataFrame:
     """Keys whose versioning is broken: ``no_active``, ``several_active``,
     ``overlap`` (two versions share a day) or ``open_not_last`` (an active
@@ -213,23 +226,17 @@ def status_changes(history: DataFrame, key: str = "account_id", status: str = "s
     )
 
 
-def merge_counts(history_before: DataFrame, batch: DataFrame, merged: DataFrame, spec: TableSpec, day) -> DataFrame:
-    """Counts of one merge as one row: batch keys, versions opened (batch
-    keys with no equal active version), versions closed, and active
-    versions after it. One aggregate over tagged rows, no joins."""
-    tagged = (
-        _tag(batch, "batch")
-        .unionByName(_tag(new_versions(history_before, batch, spec, day), "new"))
-        .unionByName(_tag(expire_changed(history_before, batch, spec, day), "expired"))
-        .unionByName(_tag(active(merged), "active"))
-    )
-    return tagged.agg(
-        F.count_if(F.col("_t") == "batch").alias("batch_keys"),
-        F.count_if(F.col("_t") == "new").alias("inserted_versions"),
-        F.count_if(F.col("_t") == "expired").alias("expired_versions"),
-        F.count_if(F.col("_t") == "active").alias("active_rows"),
+def merge_counts(before: DataFrame, merged: DataFrame, day: str | _dt.date) -> DataFrame:
+    """What one day's merge did, as one row: versions it opened, versions it
+    closed, and active versions after it. Read off the dates of the two
+    histories, so nothing is joined again."""
+    d, side = lit_day(day), F.col("_side")
+    opened = F.col("rec_start") == d
+    closed = ~F.col("is_active") & (F.col("rec_end") == F.date_sub(d, 1))
+    dates = [h.select(F.lit(n).alias("_side"), *HISTORY[-3:]) for n, h in ((-1, before), (1, merged))]
+    gained = lambda hit: F.coalesce(F.sum(F.when(hit, side)), F.lit(0))
+    return dates[0].unionByName(dates[1]).agg(
+        gained(opened).alias("inserted_versions"),
+        gained(closed).alias("expired_versions"),
+        F.count_if(F.col("is_active") & (side == 1)).alias("active_rows"),
     )
-
-
-def _tag(df: DataFrame, tag: str) -> DataFrame:
-    return df.select(F.lit(tag).alias("_t"))

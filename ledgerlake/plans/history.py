@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from ..functions.dates import as_date, lit_day
 from ..functions.numeric import exact_decimal10, round_money
 from ..operators import latest, risk, scd2
-from ..schemas import DROP_SCHEMAS, SPECS, TableSpec
+from ..schemas import SPECS, TableSpec
+from ..sources import tables
 from ..sources.drops import Landing
+from .warehouse import Warehouse
 
 STAGE_DAY = "2026-06-18"
 MERGE_DAY = "2026-06-20"
@@ -59,9 +61,12 @@ run_transaction_versions = _runner("transactions")
 
 
 def run_scd2_daily_upsert(spark: SparkSession, base_dir: str, day=MERGE_DAY) -> DataFrame:
-    """The account history before ``day`` merged with that day's batch."""
+    """The account history before ``day`` merged with that day's batch, written as the table's new version."""
     land, spec = Landing(spark, base_dir), SPECS["accounts"]
-    return scd2.merge_day(history(land, spec, before=day), batch_of(land, spec, day), spec, day)
+    path = Warehouse.new(spark).silver_path(spec.name)
+    tables.write_version(history(land, spec, before=day), path)
+    tables.write_version(scd2.merge_day(tables.read_current(spark, path), batch_of(land, spec, day), spec, day), path)
+    return tables.read_current(spark, path)
 
 
 def run_expire_changed(spark: SparkSession, base_dir: str, day=MERGE_DAY) -> DataFrame:
@@ -139,9 +144,6 @@ def run_snapshot_delta(spark: SparkSession, base_dir: str, day=MERGE_DAY) -> Dat
     return snapshot_delta(drops, day, prev)
 
 
-SOURCE_COLUMNS = {t: [f.name for f in s] for t, s in DROP_SCHEMAS.items()}
-
-
 #: Account statuses under which any movement of money deserves a look,
 #: compared trimmed and in lower case.
 INACTIVE_STATUSES = ("dormant", "closed")

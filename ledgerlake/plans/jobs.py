@@ -28,7 +28,6 @@ from . import marts
 from .warehouse import Warehouse, conform_gold, key_check
 
 
-
 def _now() -> _dt.datetime:
     return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
 
@@ -40,7 +39,7 @@ def _stamp(ts: _dt.datetime) -> str:
 def new_warehouse(spark: SparkSession, land: Landing) -> Warehouse:
     """A fresh warehouse under the shared folder, adopting the landing
     folder's cursor, ledger and audit log."""
-    wh = Warehouse(spark, job_dir(spark, "ledgerlake", f"run-{uuid.uuid4().hex}"))
+    wh = Warehouse.new(spark)
     wh.initialize(cursor=land.cursor, ledger=land.ledger, audit=land.audit)
     return wh
 
@@ -52,7 +51,7 @@ def run_initialize_layers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Creates the layer tables and seeds missing cursors; returns the
     cursor table after initialization."""
     land = Landing(spark, base_dir)
-    wh = Warehouse(spark, job_dir(spark, "ledgerlake", f"run-{uuid.uuid4().hex}"))
+    wh = Warehouse.new(spark)
     return wh.initialize(cursor=land.cursor)
 
 
@@ -175,13 +174,15 @@ def historize_day(land: Landing, wh: Warehouse, day=None, run_id: str | None = N
     A table without silver history starts from the history of its drop
     files dated before the day, written as the first version. The merged
     history is written as a new version; the old one stays readable until
-    then. Each table gets an opening and a closing audit row under the same
+    then. A day older than the history (a file that arrived late) rebuilds
+    the keys it delivers from all their batches. Each table gets an opening and a closing audit row under the same
     key with the real counts. The silver cursor moves on after all
     tables succeeded, if it stands at this day; a failed table is recorded, the others still run, and
     the failure is raised at the end.
     """
     spark = wh.spark
-    day = as_date(day) if day is not None else wh.next_day("silver")
+    due = wh.next_day("silver")
+    day = as_date(day) if day is not None else due
     run_id = run_id or f"silver_{uuid.uuid4().hex[:12]}"
 
     started = _stamp(_now())
@@ -204,10 +205,15 @@ def historize_day(land: Landing, wh: Warehouse, day=None, run_id: str | None = N
                 tables.write_version(seed, wh.silver_path(table))
                 before = wh.silver(table)
             batch = latest.day_batch(drops, spec, day)
-            merged = scd2.merge_day(before, batch, spec, day)
+            last = scd2.active(before).agg(F.max("rec_start")).first()[0]
+            if last is not None and last > day:
+                through = max(last, due - _dt.timedelta(days=1)) if due else last
+                merged = scd2.rebuild_keys(before, batch, latest.daily_batches(drops.where(F.col("file_day") <= lit_day(through)), spec), spec)
+            else:
+                merged = scd2.merge_day(before, batch, spec, day)
             tables.write_version(merged, wh.silver_path(table))
-            counts = scd2.merge_counts(before, batch, wh.silver(table), spec, day).first()
-            row = (table, counts["batch_keys"], counts["inserted_versions"], counts["expired_versions"], counts["active_rows"])
+            counts = scd2.merge_counts(before, wh.silver(table), day).first()
+            row = (table, batch.count(), counts["inserted_versions"], counts["expired_versions"], counts["active_rows"])
             return row, None
         except Exception as exc:  # recorded, raised after the other tables
             return None, f"{table}: {exc}"

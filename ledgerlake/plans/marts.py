@@ -29,6 +29,7 @@ from ..functions.dates import as_date, lit_day
 from ..functions.numeric import exact_mean, exact_ratio, round_money
 from ..operators import latest, risk
 from ..sources.drops import Landing
+from .warehouse import Warehouse
 
 DEFAULT_AS_OF = "2026-06-20"
 WINDOW_DAYS = 30  # trailing window D-30 .. D, 31 calendar days
@@ -431,7 +432,10 @@ def run_current_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_typed_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return latest.typed_transactions(Landing(spark, base_dir).drop("transactions"))
+    """Every delivered transaction row, typed; the audit log gets the number of unreadable values."""
+    rows = Landing(spark, base_dir).drop("transactions")
+    Warehouse.new(spark).log_unreadable(rows)
+    return latest.typed_transactions(rows)
 
 
 def run_transaction_legs(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from ..functions.dates import as_date
 from ..operators import control, quality
 from ..schemas import TABLE_NAMES
+from ..sources import tables
 from ..sources.drops import Landing
+from .warehouse import Warehouse
 
 DISCOVER_DAY = "2026-06-20"
 PENDING_DAY = "2026-06-19"
@@ -65,9 +67,14 @@ def run_cursor_next_day(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_advance_cursor(spark: SparkSession, base_dir: str, layer: str = "bronze") -> DataFrame:
-    """The cursor table with one layer moved a day on (pure; the load jobs
-    write it only after their loads succeed)."""
-    return control.advance(Landing(spark, base_dir).cursor, layer)
+    """The cursor table with one layer moved a day on, written as its new version.
+
+    The load jobs take this step last, so a failed load leaves the cursor.
+    """
+    path = Warehouse.new(spark).cursor_path
+    tables.write_version(Landing(spark, base_dir).cursor, path)
+    tables.write_version(control.advance(tables.read_current(spark, path), layer), path)
+    return tables.read_current(spark, path)
 
 
 def run_load_counts_per_file(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -79,7 +86,10 @@ def run_duplicate_key_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_validate_drop_schema(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.schema_check(_drops(Landing(spark, base_dir)))
+    """Every drop file's columns against the declared ones; the ledger gets rejected files as failed."""
+    checked = quality.schema_check(_drops(Landing(spark, base_dir)))
+    Warehouse.new(spark).log_rejected(checked)
+    return checked
 
 
 def run_orphan_references(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -91,7 +101,6 @@ def run_late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 
-
 #: How far back each gold table's run for day D reads transactions, as the
 #: span of run days a transaction day t feeds: (first run day, last run day).
 #: The daily summary of D covers D - 1; the 31-day marts cover D - 30 .. D;

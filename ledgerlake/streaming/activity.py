@@ -142,7 +142,10 @@ class AlertRecorder:
         """One alert per transaction and rule that fired for any version:
         the latest file's version wins, then the greatest amount, then the
         greatest row, as for current transactions."""
-        events = spark.read.parquet(self.events_path)
+        # declared, as no file exists until a rule has fired
+        raw = [f"_raw_{c} {DROP_SCHEMAS['transactions'][c].dataType.simpleString()}" for c in _ORDER]
+        schema = ", ".join(["transaction_id string, alert_type string, file_day date", *raw, "customer_from string, account_from string, transaction_date date, batch_id int"])
+        events = spark.read.schema(schema).parquet(self.events_path)
         order = ["file_day"] + [f"_raw_{c}" for c in _ORDER]
         top = events.groupBy("transaction_id", "alert_type").agg(
             F.max(F.struct(*order, "customer_from", "account_from", "transaction_date")).alias("_v")

@@ -333,3 +333,41 @@ def test_gold_reload_plan_lists_the_runs_that_missed_late_rows(spark):
     for table in ("customer_risk_profile", "high_risk_entities", "monthly_customer_metrics",
                   "transaction_monitoring", "monitoring_alerts"):
         assert {k[1]: v for k, v in plan.items() if k[0] == table} == {d(10): 1, d(11): 1, d(12): 2}, table
+
+
+def test_a_late_file_rebuilds_its_keys_and_leaves_the_cursor(spark, warehouse):
+    land, wh = warehouse
+    spec, late = SPECS["accounts"], dt.date.fromisoformat(_cursor(wh)["silver"])
+
+    class WithoutOneFile:
+        """The landing tables before the account file of ``late`` arrived."""
+
+        def drop_with_day(self, table):
+            rows = land.drop_with_day(table)
+            return rows.where(F.col("file_day") != F.lit(late)) if table == "accounts" else rows
+
+    for _ in range(2):
+        jobs.historize_day(WithoutOneFile(), wh)
+    cursor, versions = _cursor(wh), tables.versions(spark, wh.silver_path("accounts"))
+    jobs.historize_day(land, wh, day=late)
+    assert _cursor(wh) == cursor and len(tables.versions(spark, wh.silver_path("accounts"))) == len(versions) + 1
+    expected = history.history(land, spec, before=dt.date.fromisoformat(cursor["silver"]))
+    got = wh.silver("accounts").select(*expected.columns)
+    assert got.exceptAll(expected).count() == expected.exceptAll(got).count() == 0
+
+
+def test_unreadable_values_reach_the_audit_log(spark, warehouse):
+    _, wh = warehouse
+    # made-up deliveries: one bad date, two bad timestamps, and NULLs, which are not unreadable
+    rows = [("20260618", "2026-06-18 10:00:00"), ("20261399", "x"), (None, "2026-06-18"), ("20260618", None)]
+    sent = spark.createDataFrame([(*r, 1.0, "t.parquet") for r in rows], "transaction_date string, transaction_timestamp string, amount double, file_name string")
+    wh.log_unreadable(sent)
+    found = wh.audit().where("filename = 't.parquet'").collect()
+    assert [(r["object_name"], r["comments"]) for r in found] == [("transactions", "Unreadable values: transaction_date 1, transaction_timestamp 2")]
+
+
+def test_rejected_files_are_recorded_as_failed(spark, warehouse):
+    _, wh = warehouse
+    wh.log_rejected(spark.createDataFrame([("good.parquet", True), ("bad.parquet", False)], "filename string, accepted boolean"))
+    found = wh.ledger().where("filename in ('good.parquet', 'bad.parquet')").collect()
+    assert [(r["filename"], r["run_status"]) for r in found] == [("bad.parquet", "failed")]
