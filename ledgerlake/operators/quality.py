@@ -44,13 +44,20 @@ def load_counts(drops: Mapping[str, DataFrame]) -> DataFrame:
 
 def duplicate_keys(drops: Mapping[str, DataFrame]) -> DataFrame:
     """Keys delivered more than once within one file, and whether all the
-    copies are equal in every column (NULL equal to NULL)."""
+    copies are equal in every column (NULL equal to NULL).
+
+    Copies are compared by two 64-bit fingerprints of the whole row, so a
+    key's copies combine before the shuffle and rows stay out of it.
+    """
     parts = []
     for table, df in drops.items():
         keys = list(SPECS[table].keys)
-        row = F.struct(*[c for c in df.columns])
+        # a hash passes over NULLs, so their places are hashed too
+        row = [*df.columns, *[F.col(c).isNull() for c in df.columns]]
+        first, second = (F.xxhash64(F.lit(seed), *row) for seed in (1, 2))
         agg = df.groupBy("file_name", *keys).agg(
-            F.count(F.lit(1)).alias("copies"), F.min(row).alias("_lo"), F.max(row).alias("_hi")
+            F.count(F.lit(1)).alias("copies"),
+            ((F.min(first) == F.max(first)) & (F.min(second) == F.max(second))).alias("identical"),
         )
         parts.append(
             agg.where(F.col("copies") >= 2).select(
@@ -58,7 +65,7 @@ def duplicate_keys(drops: Mapping[str, DataFrame]) -> DataFrame:
                 F.col("file_name").alias("filename"),
                 F.concat_ws(",", *keys).alias("key_text"),
                 "copies",
-                F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical"),
+                "identical",
             )
         )
     return _union(parts)

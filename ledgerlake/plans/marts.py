@@ -304,23 +304,23 @@ def account_exposure_30d(inputs: MartInputs) -> DataFrame:
     return _account_exposure_raw(inputs).select(*_exposure_columns("account_type"))
 
 
-#: Relative standard deviation of the counterparty estimate. At 1% an
-#: estimate lies within 5% of the true count with near certainty, and small
-#: counts, which HyperLogLog++ keeps in its sparse form, are exact.
-COUNTERPARTY_RSD = 0.01
+#: Buckets of a counterparty sketch, as a power of two. The standard error is
+#: about 1.2%, so an estimate lies within 5% of the true count with near certainty.
+COUNTERPARTY_SKETCH = 13
 
 
 def approx_counterparties_30d(inputs: MartInputs) -> DataFrame:
     """A cheap estimate of each account's distinct counterparties over the
     trailing window, for the accounts ``account_exposure_30d`` reports.
 
-    One aggregate of HyperLogLog++ sketches per account over the legs: each
+    One aggregate of HyperLogLog sketches per account over the legs: each
     task merges its rows into one sketch per account before the shuffle, so
-    the shuffle carries sketches, not (account, counterparty) pairs, and a
-    busy account costs one sketch per task."""
+    the shuffle carries sketches, not (account, counterparty) pairs. A sketch
+    starts small and grows to 8 KB only for accounts with many
+    counterparties."""
     legs = risk.transaction_legs(_trailing(inputs.tx, inputs.as_of))
     per_account = legs.groupBy("account_id").agg(
-        F.approx_count_distinct("counterparty_id", COUNTERPARTY_RSD).alias("estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("counterparty_id", COUNTERPARTY_SKETCH)).alias("estimate")
     )
     known = inputs.accounts.select("account_id")
     return per_account.join(known, "account_id", "inner").select(

@@ -187,10 +187,6 @@ def silver_schema(table: str) -> T.StructType:
     return T.StructType(list(DROP_SCHEMAS[table].fields) + list(HISTORY_COLUMNS.fields))
 
 
-def _gold(cols: str) -> str:
-    return cols
-
-
 def gold_schema(name: str) -> T.StructType:
     """Declared schema of a gold table (parsed by the active session)."""
     return T.StructType.fromDDL(GOLD_DDL[name])
@@ -198,37 +194,37 @@ def gold_schema(name: str) -> T.StructType:
 
 #: Declared gold tables, in column order. Keys are listed in GOLD_KEYS.
 GOLD_DDL: dict[str, str] = {
-    "daily_account_summary": _gold(
+    "daily_account_summary": (
         "account_id string, transaction_date date, account_type string, total_transactions bigint, "
         "total_amount decimal(18,2), avg_amount decimal(18,2), max_amount decimal(18,2), "
         "suspicious_count bigint, high_value_count bigint, distinct_counterparties bigint, "
         "loaded_at timestamp_ntz"
     ),
-    "customer_risk_profile": _gold(
+    "customer_risk_profile": (
         "customer_id string, full_name string, risk_score int, total_txn_count bigint, "
         "total_volume decimal(20,2), avg_txn_amount decimal(18,2), suspicious_txn_count bigint, "
         "high_risk_txn_ratio decimal(5,2), distinct_counterparties bigint, max_single_txn decimal(18,2), "
         "last_transaction_date date, risk_category string, loaded_at timestamp_ntz"
     ),
-    "monthly_customer_metrics": _gold(
+    "monthly_customer_metrics": (
         "customer_id string, year_month string, total_transactions bigint, total_volume decimal(20,2), "
         "avg_transaction_amount decimal(18,2), max_transaction_amount decimal(18,2), "
         "distinct_counterparties bigint, suspicious_transactions bigint, high_value_transactions bigint, "
         "txn_frequency decimal(10,2), risk_score_avg decimal(5,2), loaded_at timestamp_ntz"
     ),
-    "high_risk_entities": _gold(
+    "high_risk_entities": (
         "entity_id string, entity_type string, entity_name string, risk_category string, "
         "total_volume_30d decimal(20,2), suspicious_txn_count bigint, high_value_txn_count bigint, "
         "distinct_counterparties bigint, first_flagged_date date, last_flagged_date date, "
         "is_active boolean, notes string, loaded_at timestamp_ntz"
     ),
-    "transaction_monitoring": _gold(
+    "transaction_monitoring": (
         "transaction_id string, transaction_date date, account_from string, account_to string, "
         "customer_from string, customer_to string, amount decimal(18,2), transaction_type string, "
         "is_suspicious boolean, risk_score int, rule_triggered array<string>, alert_generated boolean, "
         "loaded_at timestamp_ntz"
     ),
-    "monitoring_alerts": _gold(
+    "monitoring_alerts": (
         "alert_id bigint, transaction_id string, customer_id string, account_id string, alert_type string, "
         "severity string, alert_date date, description string, status string"
     ),
