@@ -1,13 +1,13 @@
 """Suspicion rules, transaction enrichment and alerts.
 
-Rules are named Column predicates over a transaction row that carries
-``amount`` (exact decimal) and ``sender_risk_score`` (the risk score of the
-customer owning ``account_from``). A NULL operand never fires a rule.
+A rule fires on a transaction whose ``amount`` (exact decimal) and
+``sender_risk_score`` (the risk score of the customer owning
+``account_from``) reach its thresholds. A NULL never fires a rule.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -23,24 +23,31 @@ HIGH_RISK_SENDER_AMOUNT = 50000  # amount that makes a high-risk sender's transf
 @dataclass(frozen=True)
 class Rule:
     name: str
-    predicate: Callable[[], Column]
     severity: str
     description: str
+    min_amount: int
+    min_score: int | None = None  # None: any sender
+
+    def applies_to(self, score: Column) -> Column:
+        return F.lit(True) if self.min_score is None else score >= F.lit(self.min_score)
+
+    def fires(self) -> Column:
+        return self.applies_to(F.col("sender_risk_score")) & (F.col("amount") >= F.lit(self.min_amount))
 
 
 DEFAULT_RULES: tuple[Rule, ...] = (
     Rule(
         "HIGH_VALUE",
-        lambda: F.col("amount") >= F.lit(HIGH_VALUE_AMOUNT),
         "High",
         "Transaction amount of 100,000 or more",
+        min_amount=HIGH_VALUE_AMOUNT,
     ),
     Rule(
         "HIGH_RISK_SENDER",
-        lambda: (F.col("sender_risk_score") >= F.lit(HIGH_RISK_SCORE))
-        & (F.col("amount") >= F.lit(HIGH_RISK_SENDER_AMOUNT)),
         "High",
         "Sender with risk score of 80 or more moved 50,000 or more",
+        min_amount=HIGH_RISK_SENDER_AMOUNT,
+        min_score=HIGH_RISK_SCORE,
     ),
 )
 
@@ -59,7 +66,7 @@ def owner_profile(owners: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def rule_columns(rules: Sequence[Rule] = DEFAULT_RULES) -> dict[str, Column]:
-    fired = F.array_compact(F.array(*[F.when(r.predicate(), F.lit(r.name)) for r in rules]))
+    fired = F.array_compact(F.array(*[F.when(r.fires(), F.lit(r.name)) for r in rules]))
     return {"rule_triggered": fired, "is_suspicious": F.size(fired) > 0}
 
 

@@ -265,7 +265,8 @@ GOLD_BUILDERS = {
 }
 
 
-def refresh_gold(land: Landing, wh: Warehouse, as_of=marts.DEFAULT_AS_OF, parallelism: int = 3) -> DataFrame:
+def refresh_gold(land: Landing, wh: Warehouse, as_of=marts.DEFAULT_AS_OF, parallelism: int = 3,
+                 rules: tuple[risk.Rule, ...] = risk.DEFAULT_RULES) -> DataFrame:
     """Rebuilds every gold mart for one day and replaces each table whole.
 
     The shared inputs (current transactions, owners, customers and accounts
@@ -276,7 +277,8 @@ def refresh_gold(land: Landing, wh: Warehouse, as_of=marts.DEFAULT_AS_OF, parall
     columns only) and the version is published only without violations,
     so readers see the old rows or the new rows, never a mix or a bad
     load. ``loaded_at`` is one value for the whole run. The marts are
-    independent, so a few are built concurrently; the alerts are then read
+    independent, so a few are built concurrently. All count suspicious
+    transactions by the same ``rules``; the alerts are then read
     from the monitoring rows just written, as they are its fired rules.
     """
     spark = wh.spark
@@ -299,6 +301,7 @@ def refresh_gold(land: Landing, wh: Warehouse, as_of=marts.DEFAULT_AS_OF, parall
         customers=read_back["customers"],
         accounts=read_back["accounts"],
         loaded_at=loaded_at,
+        rules=rules,
     )
 
     written: dict[str, str] = {}
@@ -318,7 +321,7 @@ def refresh_gold(land: Landing, wh: Warehouse, as_of=marts.DEFAULT_AS_OF, parall
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         done = dict(zip(first, pool.map(lambda n: build_one(n, first[n](inputs)), first)))
     monitored = spark.read.parquet(written["transaction_monitoring"]).where(F.col("is_suspicious"))
-    done["monitoring_alerts"] = build_one("monitoring_alerts", risk.monitoring_alerts(monitored))
+    done["monitoring_alerts"] = build_one("monitoring_alerts", risk.monitoring_alerts(monitored, rules))
     return spark.createDataFrame([done[n] for n in GOLD_BUILDERS], _GOLD_SCHEMA)
 
 

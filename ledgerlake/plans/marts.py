@@ -49,6 +49,7 @@ class MartInputs:
     customers: DataFrame  # current_customers(D)
     accounts: DataFrame  # current_accounts(D)
     loaded_at: Column
+    rules: tuple[risk.Rule, ...] = risk.DEFAULT_RULES
 
     @property
     def profile(self) -> DataFrame:
@@ -75,8 +76,8 @@ def _trailing(tx: DataFrame, as_of: _dt.date, days: int = WINDOW_DAYS) -> DataFr
     return tx.where(F.col("transaction_date").between(F.date_sub(lit_day(as_of), days), lit_day(as_of)))
 
 
-def _pair_measures(amount: str = "amount") -> list[Column]:
-    a = F.col(amount)
+def _pair_measures(rules: tuple[risk.Rule, ...]) -> list[Column]:
+    a = F.col("amount")
     return [
         F.count(F.lit(1)).alias("n"),
         F.count(a).alias("n_amount"),
@@ -87,12 +88,16 @@ def _pair_measures(amount: str = "amount") -> list[Column]:
         F.count_if(a > F.lit(50000)).alias("gt50k"),
         F.min("transaction_date").alias("first_date"),
         F.max("transaction_date").alias("last_date"),
+        *[F.count_if(a >= F.lit(r.min_amount)).alias(f"rule_{i}") for i, r in enumerate(rules)],
     ]
 
 
-def _suspicious(score: Column) -> Column:
-    """Suspicious count of a pair row from both threshold counts."""
-    return F.when(score >= F.lit(risk.HIGH_RISK_SCORE), F.col("ge50k")).otherwise(F.col("ge100k"))
+def _suspicious(score: Column, rules: tuple[risk.Rule, ...]) -> Column:
+    """How many transactions of a row fire any rule, from the counts at each
+    rule's amount. The rule with the lowest amount that applies to the
+    sender counts those of the others too, so its count is the greatest."""
+    none = F.lit(0).cast("bigint")
+    return F.greatest(none, none, *[F.when(r.applies_to(score), F.col(f"rule_{i}")).otherwise(none) for i, r in enumerate(rules)])
 
 
 def _rollup(suspicious: Column) -> list[Column]:
@@ -111,15 +116,15 @@ def _rollup(suspicious: Column) -> list[Column]:
     ]
 
 
-def _sender_pairs(rows: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+def _sender_pairs(inputs: MartInputs, rows: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Transactions aggregated per (sender, receiver, *extra)."""
-    return rows.groupBy("account_from", "account_to", *extra).agg(*_pair_measures())
+    return rows.groupBy("account_from", "account_to", *extra).agg(*_pair_measures(inputs.rules))
 
 
 def _customer_pairs(inputs: MartInputs, rows: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Sender pairs attributed to the owning customer (only customers known
     as of D), with the suspicious count resolved by the owner's score."""
-    pairs = _sender_pairs(rows, extra)
+    pairs = _sender_pairs(inputs, rows, extra)
     owner = inputs.owners.select(F.col("account_id").alias("account_from"), "customer_id")
     cust = inputs.customers.select("customer_id", "full_name", "risk_score")
     # one row per account; the pairs are joined once, by sender, so that the next
@@ -127,7 +132,7 @@ def _customer_pairs(inputs: MartInputs, rows: DataFrame, extra: tuple[str, ...]
     owned = owner.join(cust, "customer_id", "inner")
     return (
         pairs.join(owned, "account_from", "inner")
-        .withColumn("s_pair", _suspicious(F.col("risk_score")))
+        .withColumn("s_pair", _suspicious(F.col("risk_score"), inputs.rules))
     )
 
 
@@ -167,14 +172,16 @@ def daily_account_summary_all_days(inputs: MartInputs) -> DataFrame:
 
 def summarize_days(inputs: MartInputs, rows: DataFrame, loaded_at: Column) -> DataFrame:
     """Per sending account and transaction day of ``rows``."""
-    pairs = _sender_pairs(rows, ("transaction_date",))
+    pairs = _sender_pairs(inputs, rows, ("transaction_date",))
     score = inputs.profile.select(F.col("account_id").alias("account_from"), "risk_score")
     acct = inputs.accounts.select(F.col("account_id").alias("account_from"), "account_type")
     # one row per account and day before any join, so a busy sender is one row there
     totals = pairs.groupBy("account_from", "transaction_date").agg(
-        *_rollup(F.lit(0)), F.count("account_to").alias("counterparties")
+        *_rollup(F.lit(0)),
+        F.count("account_to").alias("counterparties"),
+        *[F.sum(f"rule_{i}").alias(f"rule_{i}") for i in range(len(inputs.rules))],
     )
-    per_account = totals.join(score, "account_from", "left").withColumn("s", _suspicious(F.col("risk_score")))
+    per_account = totals.join(score, "account_from", "left").withColumn("s", _suspicious(F.col("risk_score"), inputs.rules))
     return per_account.join(acct, "account_from", "inner").select(
         F.col("account_from").alias("account_id"),
         "transaction_date",
@@ -233,7 +240,7 @@ def idle_customer_risk_profile(inputs: MartInputs) -> DataFrame:
 
 def monthly_customer_metrics(inputs: MartInputs) -> DataFrame:
     """Per customer and calendar month, from the first day of the month six
-    months before D's month up to D; ordered by customer, newest month first."""
+    months before D's month up to D."""
     d = lit_day(inputs.as_of)
     start = F.trunc(F.add_months(d, -MONTHS_BACK), "month")
     rows = inputs.tx.where(F.col("transaction_date").between(start, d))
@@ -245,7 +252,7 @@ def monthly_customer_metrics(inputs: MartInputs) -> DataFrame:
         F.count_distinct("account_to").alias("counterparties"),
         F.count_distinct("transaction_date").alias("active_days"),
     )
-    out = agg.select(
+    return agg.select(
         "customer_id",
         "year_month",
         F.col("n").alias("total_transactions"),
@@ -259,7 +266,6 @@ def monthly_customer_metrics(inputs: MartInputs) -> DataFrame:
         F.col("risk_score").cast("decimal(5,2)").alias("risk_score_avg"),
         inputs.loaded_at.alias("loaded_at"),
     )
-    return out.orderBy(F.asc("customer_id"), F.desc("year_month"))
 
 
 def _exposure_columns(name: str) -> list[Column]:
@@ -288,10 +294,10 @@ def customer_exposure_30d(inputs: MartInputs) -> DataFrame:
 def _account_exposure_raw(inputs: MartInputs) -> DataFrame:
     legs = risk.transaction_legs(_trailing(inputs.tx, inputs.as_of))
     # pre-aggregate legs per (account, counterparty, sender)
-    per_pair = legs.groupBy("account_id", "counterparty_id", "account_from").agg(*_pair_measures())
+    per_pair = legs.groupBy("account_id", "counterparty_id", "account_from").agg(*_pair_measures(inputs.rules))
     score = inputs.profile.select(F.col("account_id").alias("account_from"), "risk_score")
     acct = inputs.accounts.select("account_id", "account_type")
-    scored = per_pair.join(score, "account_from", "left").withColumn("s_pair", _suspicious(F.col("risk_score")))
+    scored = per_pair.join(score, "account_from", "left").withColumn("s_pair", _suspicious(F.col("risk_score"), inputs.rules))
     per_account = scored.groupBy("account_id").agg(
         *_rollup(F.col("s_pair")), F.count_distinct("counterparty_id").alias("counterparties")
     )
@@ -357,15 +363,15 @@ def high_risk_entities(inputs: MartInputs) -> DataFrame:
 
 
 def transaction_monitoring(inputs: MartInputs) -> DataFrame:
-    return risk.transaction_monitoring(inputs.tx, inputs.profile, inputs.owners, inputs.as_of, inputs.loaded_at)
+    return risk.transaction_monitoring(inputs.tx, inputs.profile, inputs.owners, inputs.as_of, inputs.loaded_at, inputs.rules)
 
 
 def monitoring_alerts(inputs: MartInputs) -> DataFrame:
-    return risk.monitoring_alerts(transaction_monitoring(inputs))
+    return risk.monitoring_alerts(transaction_monitoring(inputs), inputs.rules)
 
 
 def flag_suspicious(inputs: MartInputs) -> DataFrame:
-    return risk.flag_suspicious(inputs.tx, inputs.profile)
+    return risk.flag_suspicious(inputs.tx, inputs.profile, inputs.rules)
 
 
 # ------------------------------------------------- entry points (spark, dir)
@@ -384,7 +390,8 @@ def run_idle_customer_risk_profile(spark: SparkSession, base_dir: str, as_of=DEF
 
 
 def run_monthly_customer_metrics(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return monthly_customer_metrics(load_inputs(spark, base_dir, as_of))
+    """The monthly metrics, ordered by customer with the newest month first."""
+    return monthly_customer_metrics(load_inputs(spark, base_dir, as_of)).orderBy(F.asc("customer_id"), F.desc("year_month"))
 
 
 def run_customer_exposure_30d(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

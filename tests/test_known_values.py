@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlake.operators import control
+from ledgerlake.operators import control, risk
 from ledgerlake.plans import marts
 from ledgerlake.streaming.activity import AlertRecorder
 
@@ -85,6 +85,16 @@ def test_null_amounts_self_transfers_and_null_scores(spark):
     assert got == {("C1", 2, 0, "Low")}
 
 
+def test_an_added_rule_changes_marts_and_alerts_alike(inputs):
+    inputs.rules = (*risk.DEFAULT_RULES, risk.Rule("SMALL_BY_RISKY", "Low", "Score of 60 or more moved 200 or more", min_amount=200, min_score=60))
+    alerts = _rows(marts.monitoring_alerts(inputs), "transaction_id", "alert_type", "severity")
+    assert alerts == {("T2", "HIGH_VALUE", "High"), *((t, "SMALL_BY_RISKY", "Low") for t in ("T4", "T5", "T6", "T7"))}
+    got = _rows(marts.customer_risk_profile(inputs), "customer_id", "suspicious_txn_count")
+    assert got == {("C1", 1), ("C2", 1)}
+    got = _rows(marts.monthly_customer_metrics(inputs), "customer_id", "year_month", "suspicious_transactions")
+    assert got == {("C1", "2026-06", 1), ("C2", "2026-05", 2), ("C2", "2025-12", 1)}
+
+
 def test_files_without_a_success_are_pending(spark):
     files = spark.createDataFrame([(f,) for f in "abcde"], "filename string")
     runs = [("a", "success"), ("b", "failed"), ("c", "In-Progress"), ("d", "failed"), ("d", "success")]
