@@ -1,8 +1,10 @@
 import random
 import re
 
+import numpy as np
+
 from ledgerlake.llm.contamination import contamination
-from ledgerlake.llm.near_duplicates import near_duplicates
+from ledgerlake.llm.near_duplicates import near_duplicates, overlaps
 
 from .samples import ODD_TEXTS, documents, passage, vocabulary
 
@@ -48,6 +50,26 @@ def test_near_duplicates_equal_all_pairs(spark):
         assert (got[i]["n_shingles"], got[i]["component_id"], got[i]["kept"]) == (n, group, i == group), texts[i]
 
 
+def test_near_duplicates_of_one_original_with_many_copies(spark):
+    """Copies near the threshold: some are linked with the original alone, some with one other copy, some with none."""
+    pick, words = random.Random(5), vocabulary(3000)
+    base = passage(pick, 150, words)
+    texts = [mutated(pick, base, pick.choice([0.02, 0.03, 0.04, 0.06]), words) for _ in range(150)]
+    texts.insert(70, base)
+    want = expected_components(texts, 4, 80)
+    assert len({group for _, group in want}) > 10
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates(documents(spark, texts), size=4).collect()}
+    assert [got[i] for i in range(len(texts))] == [group for _, group in want]
+
+
+def test_overlaps_equal_intersections():
+    draw = np.random.default_rng(3)
+    sets = [np.unique(draw.integers(0, 60, n).astype(np.uint64)) for n in (1, 5, 30, 80, 200)] + [np.array([99], np.uint64)]
+    found = overlaps(sets, columns=7)
+    for i, a in enumerate(sets):
+        assert all(found[i, j] == len(np.intersect1d(a, b)) for j, b in enumerate(sets) if i != j)
+
+
 def test_near_duplicates_of_nothing_and_of_repeated_rows(spark):
     docs = documents(spark, ["one two three four five six", None])
     assert near_duplicates(docs.where("false")).count() == 0
