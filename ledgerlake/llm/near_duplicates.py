@@ -163,7 +163,12 @@ def full_sets(ids: DataFrame, docs: DataFrame, sets: DataFrame, size: int) -> Da
     return written(texts.select("text").mapInArrow(shingle, "set_id long, shingles binary"), "shingles").dropDuplicates(["set_id"])
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
+def members(pairs: DataFrame) -> DataFrame:
+    """``set_id`` of both sides of each pair."""
+    return pairs.select(F.explode(F.array("a", "b")).alias("set_id"))
+
+
+def confirmed(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full shingle sets reach the threshold."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,7 +180,6 @@ def confirmed(pairs: DataFrame, docs: DataFrame, sets: DataFrame, size: int, per
                 close.append(100 * both >= percent * (len(a) + len(b) - both))
             yield batch.select(["a", "b"]).filter(pa.array(close, pa.bool_()))
 
-    full = full_sets(pairs.select(F.explode(F.array("a", "b")).alias("set_id")), docs, sets, size)
     side = lambda s: full.select(F.col("set_id").alias(s), F.col("shingles").alias(f"shingles_{s}"))
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(compare, "a long, b long")
 
@@ -197,7 +201,7 @@ def overlaps(sets: list[np.ndarray], columns: int = 4096) -> np.ndarray:
     return out.astype(np.int64)
 
 
-def in_blocks(rows: DataFrame, docs: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
+def in_blocks(rows: DataFrame, full: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between the groups of each list, by comparing full sets block by block.
 
     ``rows`` holds ``value, set_id, group_id`` and the list's largest group, ``main``. Sets of that group are
@@ -214,7 +218,6 @@ def in_blocks(rows: DataFrame, docs: DataFrame, sets: DataFrame, size: int, perc
         _, first = np.unique(np.stack([groups[a], groups[b]]), axis=1, return_index=True)
         return pa.table({"a": ids[a[first]], "b": ids[b[first]]}, pa.schema([("a", pa.int64()), ("b", pa.int64())]))
 
-    full = full_sets(rows.select("set_id"), docs, sets, size)
     rows = rows.join(sets.select("set_id", "n_shingles"), "set_id").withColumn("inside", F.col("group_id") == F.col("main"))
     weight = F.greatest("n_shingles", F.lit(LEAST_WEIGHT))
     blocks = lambda inside: F.ceil(F.sum(F.when(F.col("inside") == inside, weight).otherwise(0)) / BLOCK)
@@ -238,15 +241,15 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     sets = written(rows.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_doc"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")), "sets")
     lists = written(rarest(postings(sets.where(F.col("n_shingles") >= SMALLEST)), percent / 100), "lists")
     first = written(likely(neighbours(lists), sets, percent / 100), "pairs")
-    links = written(confirmed(first, docs, sets, size, percent), "links")
+    links = written(confirmed(first, full_sets(members(first), docs, sets, size), percent), "links")
     group = lambda edges: components(edges.select(F.col("a").alias("node")), edges.select(F.col("a").alias("src"), F.col("b").alias("dst"))).withColumnRenamed("node", "set_id")
     grouped = lambda named: lists.select("value", "set_id").join(named, "set_id", "left").withColumn("group_id", F.coalesce("group_id", "set_id"))
     # what is left in each list against its best-linked member
-    known = grouped(links.select(F.explode(F.array("a", "b")).alias("set_id")).groupBy("set_id").count().join(group(links), "set_id", "left"))
+    known = grouped(members(links).groupBy("set_id").count().join(group(links), "set_id", "left"))
     hubs = known.where("count is not null").groupBy("value").agg(F.max(F.struct("count", "set_id", "group_id")).alias("hub"))
     rest = known.join(hubs, "value").where("group_id != hub.group_id").select(F.least("set_id", "hub.set_id").alias("a"), F.greatest("set_id", "hub.set_id").alias("b")).distinct()
     second = written(likely(rest.join(first, ["a", "b"], "left_anti"), sets, percent / 100), "pairs")
-    links = links.unionByName(written(confirmed(second, docs, sets, size, percent), "links"))
+    links = links.unionByName(written(confirmed(second, full_sets(members(second), docs, sets, size), percent), "links"))
     # lists of more than one group, all members of different groups against each other
     known = grouped(group(links))
     mixed = known.groupBy("value", "group_id").count().groupBy("value").agg(F.sum("count").alias("n"), F.count("*").alias("groups"), F.max_by("group_id", F.struct("count", "group_id")).alias("main")).where((F.col("groups") > 1) & (F.col("n") > NEIGHBOURS + 1))
@@ -255,8 +258,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     other = short.select("value", F.col("set_id").alias("b"), F.col("group_id").alias("other"))
     third = short.withColumnRenamed("set_id", "a").join(other, "value").where("a < b and group_id != other").select("a", "b").distinct()
     third = written(likely(third.join(first.unionByName(second), ["a", "b"], "left_anti"), sets, percent / 100), "pairs")
-    links = links.unionByName(written(confirmed(third, docs, sets, size, percent), "links"))
-    links = links.unionByName(written(in_blocks(left.where(F.col("n") > SHORT), docs, sets, size, percent), "links"))
+    long = left.where(F.col("n") > SHORT)
+    full = full_sets(members(third).unionByName(long.select("set_id")), docs, sets, size)
+    links = links.unionByName(written(confirmed(third, full, percent), "links")).unionByName(written(in_blocks(long, full, sets, percent), "links"))
     found = sets.select("set_id", "first_doc").join(group(links), "set_id", "left").withColumn("group_id", F.coalesce("group_id", "set_id"))
     smallest = found.groupBy("group_id").agg(F.min("first_doc").alias("component_id"))
     named = found.join(smallest, "group_id").select("set_id", "component_id")
