@@ -4,6 +4,9 @@ Blocks of text with the same path of tags from the root share one layout role, s
 together: a path's score is its text length and punctuation per block, less what stands in links. Scores
 are smoothed over the paths that share a parent. Paths above a share of the best score are content, and so
 are short blocks, such as headings, within the element that holds the content.
+
+Elements named like something beside the article, such as a sidebar or comments, are left out where they hold
+little of the page's text. Larger ones count for less, unless they hold most of it or the page's first article: those are wrappers.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 #: Elements that run within a block of text.
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var"}
 #: Elements whose text is never part of an article.
-HIDDEN = {"script", "style", "noscript", "template", "head", "title", "nav", "footer", "aside", "form", "button", "select", "option", "textarea", "input", "iframe", "svg", "canvas", "object", "audio", "video", "menu", "dialog"}
+HIDDEN = {"script", "style", "noscript", "template", "head", "title", "nav", "footer", "aside", "button", "select", "option", "textarea", "input", "iframe", "svg", "canvas", "object", "audio", "video", "menu", "dialog"}
 #: Elements that start a new item and so end an open one of the same kind.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 #: Elements that start outside any paragraph.
@@ -32,6 +35,10 @@ ENDS_PARAGRAPH = {"address", "article", "aside", "blockquote", "details", "div",
 #: Words in class, id or role that name something beside the article.
 BESIDE = set("ad ads adv advert adverts advertisement advertising sponsor sponsored promo promotion banner sidebar aside widget widgets related recommended recommendations share sharing social comment comments commentlist disqus reply replies respond discussion cookie cookies consent gdpr notice notices alert popup modal overlay newsletter subscribe subscription signup login breadcrumb breadcrumbs menu nav navbar navigation topbar toolbar footer pagination pager search form copyright disclaimer".split())
 CONTENT = {"article", "main"}
+#: Shares of a page's unlinked text: an element named so that holds less is left out, one that holds more wraps the article.
+LITTLE, MOST = 0.25, 0.75
+#: What the score of a path counts for within each element named so that is neither.
+PENALTY = 0.02
 PUNCTUATION = re.compile(r"[.,;:!?…。、，！？]")
 WHITE_SPACE = re.compile(r"\s+")
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -43,20 +50,35 @@ class Block:
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
+    beside: int = -1
+    weight: float = 1
+
+
+@dataclass
+class Beside:
+    """An element that is named like something beside the article, and the number of the one around it."""
+
+    around: int
+    holds_article: bool = False
+    holds_first: bool = False
+    length: int = 0
+    weight: float = 1
 
 
 class Blocks(HTMLParser):
-    """Cuts a page into blocks of text, each with its path; leaves out what stands beside the article."""
+    """Cuts a page into blocks of text, each with its path and the innermost element named like something beside the article."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.stack: list[tuple[str, str, bool]] = []  # tag, name in paths, hidden
+        self.stack: list[tuple[str, str, bool, int]] = []  # tag, name in paths, hidden, number in beside
+        self.beside: list[Beside] = []
+        self.found_article = False
         self.blocks: list[Block] = []
         self.open: Block | None = None
         self.links = 0
 
     def _pop(self, at: int) -> None:
-        self.links -= sum(tag == "a" for tag, _, _ in self.stack[at:])
+        self.links -= sum(tag == "a" for tag, *_ in self.stack[at:])
         del self.stack[at:]
 
     def _close(self, tags: set[str], within: set[str]) -> None:
@@ -82,10 +104,23 @@ class Blocks(HTMLParser):
         if tag == "body":
             self._pop(0)
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-        beside = tag not in {"html", "body"} and any(w.lower() in BESIDE for w in NAME_PARTS.findall(names))
-        header = (tag == "header" or "banner" in names) and not any(t in CONTENT for t, _, _ in self.stack)
-        hidden = bool(self.stack and self.stack[-1][2]) or tag in HIDDEN or beside or header or any(k == "hidden" for k, _ in attrs)
-        self.stack.append((tag, f"{tag}.{names}" if names else tag, hidden))
+        article = tag in CONTENT and BESIDE.isdisjoint(names.lower().split())
+        outside = not any(t in CONTENT for t, *_ in self.stack)
+        hidden = bool(self.stack and self.stack[-1][2]) or tag in HIDDEN or (tag == "header" and outside) or any(k == "hidden" for k, _ in attrs)
+        within = self.stack[-1][3] if self.stack else -1
+        if article and not hidden:
+            at = within
+            while at >= 0 and not self.found_article:
+                self.beside[at].holds_first = True
+                at = self.beside[at].around
+            self.found_article, at = True, within
+            while at >= 0 and not self.beside[at].holds_article:
+                self.beside[at].holds_article = True
+                at = self.beside[at].around
+        elif tag == "form" or (tag not in {"html", "body"} and any(w.lower() in BESIDE for w in NAME_PARTS.findall(names))):
+            self.beside.append(Beside(within))
+            within = len(self.beside) - 1
+        self.stack.append((tag, f"{tag}.{names}" if names else tag, hidden, within))
         self.links += tag == "a"
         return None
 
@@ -105,32 +140,54 @@ class Blocks(HTMLParser):
         if self.open is None:
             if data.isspace():
                 return
-            self.open = Block(tuple(name for tag, name, _ in self.stack if tag not in INLINE))
+            self.open = Block(tuple(name for tag, name, *_ in self.stack if tag not in INLINE), beside=self.stack[-1][3] if self.stack else -1)
             self.blocks.append(self.open)
         self.open.parts.append(data)
         self.open.linked += len(data) if self.links > 0 else 0
 
 
+def weigh(blocks: list[Block], beside: list[Beside]) -> None:
+    """Sets each block's weight: 0 if it stands beside the article, less than 1 if it may."""
+    lengths = [max(0, len(b.text) - b.linked) for b in blocks]
+    for block, length in zip(blocks, lengths, strict=True):
+        if block.beside >= 0:
+            beside[block.beside].length += length
+    for element in reversed(beside):
+        if element.around >= 0:
+            beside[element.around].length += element.length
+    total = sum(lengths)
+    for element in beside:
+        element.weight = beside[element.around].weight if element.around >= 0 else 1
+        if element.length < LITTLE * total and not element.holds_article:
+            element.weight = 0
+        elif element.length < MOST * total and not element.holds_first:
+            element.weight *= PENALTY
+    for block in blocks:
+        block.weight = beside[block.beside].weight if block.beside >= 0 else 1
+
+
 def main_blocks(blocks: list[Block], share: float = 0.2) -> list[Block]:
     """The blocks on content paths. ``share`` is the part of the best path's score that content reaches."""
-    paths: dict[tuple[str, ...], list[float]] = defaultdict(lambda: [0, 0, 0])
+    paths: dict[tuple[str, ...], list[float]] = defaultdict(lambda: [0, 0, 0, 0])
     for block in blocks:
         sums = paths[block.path]
         sums[0] += 1
         sums[1] += max(0, len(block.text) - 2 * block.linked)
         sums[2] += len(PUNCTUATION.findall(block.text))
-    own = {p: length / n * (1 + marks / n) * (3 if any(t.split(".")[0] in CONTENT for t in p) else 1) for p, (n, length, marks) in paths.items()}
+        sums[3] = max(sums[3], block.weight)
+    own = {p: weight * length / n * (1 + marks / n) * (3 if any(t.split(".")[0] in CONTENT for t in p) else 1) for p, (n, length, marks, weight) in paths.items()}
     around = defaultdict(list)
     for p, score in own.items():
         around[p[:-1]].append(score)
     score = {p: (s + sum(around[p[:-1]]) / len(around[p[:-1]])) / 2 for p, s in own.items()}
-    least = share * max(score.values(), default=0)
-    content = {p for p, s in score.items() if s >= least and own[p] > 0}
-    if not content:
+    if not any(own.values()):
         return []
+    top = max((p for p in own if own[p] > 0), key=lambda p: score[p])
+    # what may stand beside the article is no part of it
+    content = {p for p, s in score.items() if s >= share * score[top] and own[p] > 0 and paths[p][3] >= paths[top][3]}
     best = max(content, key=lambda p: paths[p][1])
     holder = next((best[: i + 1] for i, t in enumerate(best) if t.split(".")[0] in CONTENT), best[:-1])
-    return [b for b in blocks if b.path[: len(holder)] == holder and (b.path in content or 2 * b.linked <= len(b.text))]
+    return [b for b in blocks if b.path[: len(holder)] == holder and (b.path in content or (2 * b.linked <= len(b.text) and b.weight >= paths[top][3]))]
 
 
 def main_text(html: str | None) -> str:
@@ -140,7 +197,9 @@ def main_text(html: str | None) -> str:
     parser.close()
     for block in parser.blocks:
         block.text = WHITE_SPACE.sub(" ", "".join(block.parts)).strip()
-    return "\n".join(b.text for b in main_blocks([b for b in parser.blocks if b.text]))
+    blocks = [b for b in parser.blocks if b.text]
+    weigh(blocks, parser.beside)
+    return "\n".join(b.text for b in main_blocks([b for b in blocks if b.weight]))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

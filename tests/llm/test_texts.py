@@ -17,6 +17,16 @@ def test_main_text_leaves_out_what_stands_beside_the_article():
     assert [main_text(x) for x in (None, "", "plain", "<p>a<p>b", "<nav>x</nav>")] == ["", "", "plain", "a\nb", ""]
 
 
+def test_main_text_stays_within_wrappers_named_like_something_beside_it():
+    parts = [f"Part {i} of the story, which goes on for a while, and then ends." for i in range(6)]
+    story, beside = "".join(f"<p>{p}</p>" for p in parts), '<div class="sidebar"><p>More to see, here.</p></div><div id="comments"><p>I disagree, very much.</p></div>'
+    for start, end in [('<div class="content-sidebar-wrap">', "</div>"), ('<main class="has-sidebar">', "</main>"), ('<article class="post comments-open">', "</article>"), ("<form>", "</form>")]:
+        assert main_text(f"<body>{start}<div>{story}</div>{beside}{end}</body>") == "\n".join(parts)
+        assert main_text(f"<body>{start}<div>{story}</div>{end}{beside}</body>") == "\n".join(parts)
+    long = '<div id="comments">' + "<p>I read all of this, and I disagree, very much.</p>" * 6 + "</div>"
+    assert main_text(f"<body><div>{story}</div>{long}</body>") == "\n".join(parts)
+
+
 def test_quality_counts_equal_a_plain_count(spark):
     import random
 
