@@ -3,7 +3,7 @@
 Blocks of text with the same path of tags from the root share one layout role, so they are judged
 together: a path's score is its text length and punctuation per block, less what stands in links. Scores
 are smoothed over the paths that share a parent. Paths above a share of the best score are content, and so
-are short blocks, such as headings, within the element that holds the content.
+are short blocks, such as headings, within the element that holds all content, and headings beside it.
 
 Elements named like something beside the article, such as a sidebar or comments, are left out where they hold
 little of the page's text. Larger ones count for less, unless they hold most of it or the page's first article: those are wrappers.
@@ -16,6 +16,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from os.path import commonprefix
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,7 @@ ENDS_PARAGRAPH = {"address", "article", "aside", "blockquote", "details", "div",
 #: Words in class, id or role that name something beside the article.
 BESIDE = set("ad ads adv advert adverts advertisement advertising sponsor sponsored promo promotion banner sidebar aside widget widgets related recommended recommendations share sharing social comment comments commentlist disqus reply replies respond discussion cookie cookies consent gdpr notice notices alert popup modal overlay newsletter subscribe subscription signup login breadcrumb breadcrumbs menu nav navbar navigation topbar toolbar footer pagination pager search form copyright disclaimer".split())
 CONTENT = {"article", "main"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Shares of a page's unlinked text: an element named so that holds less is left out, one that holds more wraps the article.
 LITTLE, MOST = 0.25, 0.75
 #: What the score of a path counts for within each element named so that is neither.
@@ -186,8 +188,18 @@ def main_blocks(blocks: list[Block], share: float = 0.2) -> list[Block]:
     # what may stand beside the article is no part of it
     content = {p for p, s in score.items() if s >= share * score[top] and own[p] > 0 and paths[p][3] >= paths[top][3]}
     best = max(content, key=lambda p: paths[p][1])
-    holder = next((best[: i + 1] for i, t in enumerate(best) if t.split(".")[0] in CONTENT), best[:-1])
-    return [b for b in blocks if b.path[: len(holder)] == holder and (b.path in content or (2 * b.linked <= len(b.text) and b.weight >= paths[top][3]))]
+    around_all = commonprefix([p[:-1] for p in content])
+    holder = next((best[: i + 1] for i, t in enumerate(best) if t.split(".")[0] in CONTENT), around_all)
+    last = max(i for i, b in enumerate(blocks) if b.path in content)
+
+    def belongs(i: int, block: Block) -> bool:
+        if block.path in content:
+            return True
+        # a heading may stand beside the element that holds its text
+        heads = i < last and "".join(block.path[-1:]).split(".")[0] in HEADINGS and block.path[:-1] == holder[: len(block.path) - 1]
+        return (heads or block.path[: len(holder)] == holder) and 2 * block.linked <= len(block.text) and block.weight >= paths[top][3]
+
+    return [b for i, b in enumerate(blocks) if belongs(i, b)]
 
 
 def main_text(html: str | None) -> str:

@@ -27,6 +27,15 @@ def test_main_text_stays_within_wrappers_named_like_something_beside_it():
     assert main_text(f"<body><div>{story}</div>{long}</body>") == "\n".join(parts)
 
 
+def test_main_text_keeps_all_sections_and_what_stands_around_lists():
+    parts = [f"Part {i} of the story, which goes on for a while, and then ends." for i in range(8)]
+    p = [f"<p>{x}</p>" for x in parts]
+    assert main_text(f"<body><div id=s1>{p[0]}{p[1]}</div><div id=s2>{p[2]}</div></body>") == "\n".join(parts[:3])
+    items = "".join(f"<li>{x}</li>" for x in parts[1:7])
+    assert main_text(f"<body><div>{p[0]}<ul>{items}</ul>{p[7]}</div></body>") == "\n".join(parts)
+    assert main_text(f"<body><h1>Title</h1><div class=text>{''.join(p)}</div></body>") == "\n".join(["Title", *parts])
+
+
 def test_quality_counts_equal_a_plain_count(spark):
     import random
 
