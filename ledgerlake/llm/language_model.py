@@ -1,9 +1,9 @@
 """Masked pseudo-likelihood of documents under a small bidirectional network.
 
-The network predicts each token from the tokens on both sides of it. It sees the whole corpus: with one
-token on either side, counts of all (left, token, right) triples hold everything that its training needs.
-Spark counts them; their number is bounded by the vocabulary, not by the corpus. A document's score is the
-sum of its tokens' conditional log-probabilities.
+The network predicts each token from the ``SIDE`` tokens on both sides of it: first its class, then the token
+within its class, so that the work per token grows with the square root of the vocabulary. Tasks train on the
+windows of their own documents; after each pass over all documents the parameters are averaged. A document's
+score is the sum of its tokens' conditional log-probabilities.
 """
 
 from __future__ import annotations
@@ -19,35 +19,40 @@ from pyspark.sql import functions as F
 from .store import slices
 from .words import words_of
 
-#: Token ids: 0 stands beyond either end of a text, then come the commonest words, then endings of other words.
-SIZE, ENDINGS = 128, 32
+#: Token ids: 0 stands beyond either end of a text, then come endings of rare words, then words this frequent.
+ENDINGS, LEAST_COUNT = 64, 10
+#: Tokens on either side, and numbers that stand for a token.
+SIDE, WIDTH = 3, 24
+PASSES, RATE = 2, 0.05
+#: Tokens in a training step, and the fewest steps of a task in a pass. A task with less text goes over it again, but so few times that it does not learn single texts by heart.
+STEP, LEAST_STEPS = 1 << 14, 4
 
 
 @dataclass
 class Vocabulary:
-    """Hashes of the commonest words, ascending, and their token ids."""
+    """Hashes of the frequent words, ascending, their token ids, and how often each token id occurs."""
 
     hashes: np.ndarray
     ids: np.ndarray
+    counts: np.ndarray
 
-    def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The token of each word with those beside it as one number, and where each text's tokens start and end."""
+    def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Token ids of all texts with ``SIDE`` zeros around each text, the places of the tokens, and where each text's tokens start."""
         words = words_of(texts)
         own, endings = words.part(2, last=True)
-        ids = np.full(len(words.hashes), SIZE - ENDINGS, np.int64)
+        ids = np.ones(len(words.hashes), np.int64)
         ids[own] += (endings % np.uint64(ENDINGS)).astype(np.int64)
         if len(self.hashes):
             at = np.minimum(np.searchsorted(self.hashes, words.hashes), len(self.hashes) - 1)
             ids = np.where(self.hashes[at] == words.hashes, self.ids[at], ids)
-        left, right = np.zeros_like(ids), np.zeros_like(ids)
-        left[1:], right[:-1] = ids[:-1], ids[1:]
-        some = words.counts() > 0
-        left[words.first[:-1][some]] = right[words.first[1:][some] - 1] = 0
-        return (left * SIZE + right) * SIZE + ids, words.first
+        places = np.arange(len(ids)) + SIDE * (words.text() + 1)
+        spread = np.zeros(len(ids) + SIDE * len(words.first), np.int64)
+        spread[places] = ids
+        return spread, places, words.first
 
 
-def common_words(docs: DataFrame) -> Vocabulary:
-    """The commonest words of all documents."""
+def frequent_words(docs: DataFrame) -> Vocabulary:
+    """The words that occur ``LEAST_COUNT`` times or more in all documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -55,69 +60,167 @@ def common_words(docs: DataFrame) -> Vocabulary:
             yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n)], ["word", "n"])
 
     counts = docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "word").limit(SIZE - ENDINGS - 1).collect()
-    hashes = np.array([r["word"] for r in top], np.int64).view(np.uint64)
-    order = np.argsort(hashes)
-    return Vocabulary(hashes[order], order + 1)
-
-
-def triple_counts(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """How often each token stands between each two others: a row for each pair of sides."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(SIZE**3, np.int64)
-        for batch in slices(batches):
-            totals += np.bincount(vocabulary.tokens(batch.column("text"))[0], minlength=SIZE**3)
-        found = np.flatnonzero(totals)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(totals[found])], ["triple", "n"])
-
-    rows = docs.select("text").mapInArrow(count, "triple long, n long").groupBy("triple").agg(F.sum("n").alias("n"))
-    out = np.zeros(SIZE**3, np.float32)
-    for batch in rows.toArrow().to_batches():  # at most SIZE ** 3 rows
-        out[batch.column("triple").to_numpy()] = batch.column("n").to_numpy()
-    return out.reshape(SIZE * SIZE, SIZE)
-
-
-def train(counts: np.ndarray, hidden: int = 48, steps: int = 300, rate: float = 0.03, seed: int = 0) -> np.ndarray:
-    """Log-probabilities of each token between each two others, from a network trained on all counts.
-
-    An embedding for either side feeds one hidden layer. Adam steps go over the whole distribution.
-    """
-    draw = np.random.default_rng(seed)
-    counts = (counts + np.float32(1e-4)) / (counts.sum() + np.float32(1e-4 * counts.size))
-    weight = counts.sum(axis=1, keepdims=True)
-    size = counts.shape[1]
-    params = [draw.normal(0, 0.1, s).astype(np.float32) for s in ((size, hidden), (size, hidden), (hidden, size))] + [np.log(counts.sum(axis=0))]
-    moments = [[np.zeros_like(p), np.zeros_like(p)] for p in params]
-
-    def predict() -> tuple[np.ndarray, np.ndarray]:
-        left, right, out, bias = params
-        inner = np.tanh(left[:, None] + right[None]).reshape(-1, hidden)
-        logits = inner @ out + bias
-        logits -= logits.max(axis=1, keepdims=True)
-        return inner, logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
-
-    for step in range(1, steps + 1):
-        inner, logs = predict()
-        error = np.exp(logs) * weight - counts
-        back = ((error @ params[2].T) * (1 - inner * inner)).reshape(size, size, hidden)
-        slopes = [back.sum(axis=1), back.sum(axis=0), inner.T @ error, error.sum(axis=0)]
-        for p, g, m in zip(params, slopes, moments, strict=True):
-            m[0] += 0.1 * (g - m[0])
-            m[1] += 0.01 * (g * g - m[1])
-            p -= rate * (1 - step / (steps + 1)) * (m[0] / (1 - 0.9**step)) / (np.sqrt(m[1] / (1 - 0.99**step)) + 1e-8)
-    return predict()[1]
-
-
-def score(docs: DataFrame, vocabulary: Vocabulary, logs: np.ndarray) -> DataFrame:
+    # rare words come back as one row
+    rows = counts.groupBy(F.when(F.col("n") >= LEAST_COUNT, F.col("word")).alias("word"), (F.col("n") >= LEAST_COUNT).alias("frequent")).agg(F.sum("n").alias("n")).toArrow()
+    frequent = rows.column("frequent").to_numpy().astype(bool)
+    n = rows.column("n").to_numpy()
+    hashes = rows.filter(pa.array(frequent)).column("word").to_numpy().astype(np.int64).view(np.uint64)
+    order = np.lexsort([hashes, -n[frequent]])
+    ids = np.empty(len(order), np.int64)
+    ids[order] = np.arange(len(order)) + ENDINGS + 1
+    by_hash = np.argsort(hashes)
+    rare = np.full(ENDINGS, n[~frequent].sum() / ENDINGS)
+    return Vocabulary(hashes[by_hash], ids[by_hash], np.concatenate([[0], rare, n[frequent][order]]))
+
+
+class Network:
+    """Parameters as rows of one matrix: tokens as context, tokens as outcome, classes, places. The last column is a bias."""
+
+    def __init__(self, counts: np.ndarray, seed: int = 0) -> None:
+        size = len(counts)
+        classes = int(np.ceil(np.sqrt(size)))
+        roots = np.cumsum(np.sqrt(counts))
+        # frequent tokens stand in small classes
+        self.class_of = np.minimum((roots - np.sqrt(counts)) / max(roots[-1], 1) * classes, classes - 1).astype(np.int64)
+        self.bounds = np.searchsorted(self.class_of, np.arange(classes + 1))
+        self.cuts = np.cumsum([0, size, size, classes, 2 * SIDE])
+        self.rows = np.random.default_rng(seed).normal(0, 0.1, (self.cuts[-1], WIDTH + 1)).astype(np.float32)
+        _, outcome, of_class, places = self.parts(self.rows)
+        outcome[:, -1] = np.log(counts + 0.1)
+        of_class[:, -1] = np.log(np.bincount(self.class_of, counts, classes) + 0.1)
+        # each place sees a token in its own way, so that the order of words counts
+        places[:] = np.random.default_rng(seed + 1).choice([-1, 1], places.shape)
+
+    def parts(self, rows: np.ndarray) -> list[np.ndarray]:
+        return [rows[a:b] for a, b in zip(self.cuts[:-1], self.cuts[1:], strict=True)]
+
+    def step(self, ids: np.ndarray, squares: np.ndarray | None = None) -> np.ndarray:
+        """Log-probabilities of the tokens in ``ids`` but for ``SIDE`` at either end; 0 for places between texts.
+
+        With ``squares``, the sums of squared slopes so far, the parameters take a step towards these tokens.
+        """
+        context, outcome, of_class, places = self.parts(self.rows)
+        n = len(ids) - 2 * SIDE
+        shifts = [*range(SIDE), *range(SIDE + 1, 2 * SIDE + 1)]
+        seen = context[ids, :-1]
+        real = np.flatnonzero(ids[SIDE : SIDE + n])
+        target = ids[SIDE + real]
+        real, target = (x[np.argsort(self.class_of[target], kind="stable")] for x in (real, target))
+        own = self.class_of[target]
+        inner = np.ones((len(real), WIDTH + 1), np.float32)
+        inner[:, :-1] = np.tanh(sum(seen[k : k + n] * p[:-1] for k, p in zip(shifts, places, strict=True))[real])
+
+        def predict(x: np.ndarray, weights: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """Log-probabilities of the right columns, and each column's probability less the outcome."""
+            p = x @ weights.T
+            p -= p.max(axis=1, keepdims=True)
+            at = np.arange(len(x)), right
+            chosen = p[at]
+            np.exp(p, out=p)
+            total = p.sum(axis=1)
+            if squares is not None:
+                p /= total[:, None]
+                p[at] -= 1
+            return chosen - np.log(total), p
+
+        found, error = predict(inner, of_class, own)
+        slopes = [None, np.zeros_like(outcome), error.T @ inner, np.zeros_like(places)] if squares is not None else []
+        back = error @ of_class if slopes else None
+        ends = np.flatnonzero(np.r_[own[1:] != own[:-1], True][: len(own)]) + 1
+        for a, b in zip(np.r_[0, ends[:-1]], ends, strict=False):
+            low, high = self.bounds[own[a]], self.bounds[own[a] + 1]
+            logs, error = predict(inner[a:b], outcome[low:high], target[a:b] - low)
+            found[a:b] += logs
+            if slopes:
+                slopes[1][low:high] = error.T @ inner[a:b]
+                back[a:b] += error @ outcome[low:high]
+        out = np.zeros(n, np.float32)
+        out[real] = found
+        if slopes:
+            spread = np.zeros((n, WIDTH), np.float32)
+            spread[real] = back[:, :-1] * (1 - inner[:, :-1] ** 2)
+            to = np.zeros_like(seen)
+            for i, k in enumerate(shifts):
+                to[k : k + n] += spread * places[i, :-1]
+                slopes[3][i, :-1] = (spread * seen[k : k + n]).sum(axis=0)
+            order = np.argsort(ids, kind="stable")
+            first = np.flatnonzero(np.r_[True, np.diff(ids[order]) > 0])
+            slopes[0] = np.zeros_like(context)
+            slopes[0][ids[order[first]], :-1] = np.add.reduceat(to[order], first)
+            for values, slope, sums in zip(self.parts(self.rows), slopes, self.parts(squares), strict=True):
+                changed = np.flatnonzero(slope.any(axis=1))
+                own_slope = slope[changed]
+                sums[changed] += own_slope**2
+                values[changed] -= RATE * own_slope / np.sqrt(sums[changed])
+        return out
+
+    def over(self, ids: np.ndarray) -> Iterator[np.ndarray]:
+        """``ids`` in parts of ``STEP`` tokens, each with the tokens beside it."""
+        for start in range(0, len(ids) - 2 * SIDE, STEP):
+            yield ids[start : start + STEP + 2 * SIDE]
+
+
+def train(docs: DataFrame, vocabulary: Vocabulary) -> Network:
+    """A network trained on the windows of all documents."""
+    network = Network(vocabulary.counts)
+    size = len(vocabulary.counts)
+    for _ in range(PASSES):
+        shared = docs.sparkSession.sparkContext.broadcast((vocabulary, network))
+
+        def learn(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            words, given = shared.value
+            # the worker may run other tasks with the same broadcast
+            own = Network(words.counts)
+            own.rows = given.rows.copy()
+            squares, kept, steps = np.ones_like(own.rows), [], 0
+            counts = np.zeros(size, np.int64)
+            for batch in slices(batches):
+                ids, places, _ = words.tokens(batch.column("text"))
+                counts += np.bincount(ids[places], minlength=size)
+                for part in own.over(ids) if len(places) else ():
+                    own.step(part, squares)
+                    steps += 1
+                    if steps < LEAST_STEPS:
+                        kept.append(part)
+            while kept and steps < LEAST_STEPS:
+                own.step(kept[steps % len(kept)], squares)
+                steps += 1
+            # a row counts by how often the task has seen its token
+            weights = np.concatenate([counts, counts, np.bincount(own.class_of, counts, own.cuts[3] - own.cuts[2]), np.full(2 * SIDE, counts.sum())]).astype(np.float32)
+            weights[0] = counts.sum()
+            seen = np.flatnonzero(weights)
+            values = np.column_stack([own.rows[seen] * weights[seen, None], weights[seen]]).astype(np.float32)
+            for a in range(0, len(seen), 10000):
+                yield pa.RecordBatch.from_arrays([pa.array(seen[a : a + 10000]), pa.array([v.tobytes() for v in values[a : a + 10000]], pa.binary())], ["row", "sums"])
+
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                if batch.num_rows:
+                    row = batch.column("row").to_numpy()
+                    first = np.flatnonzero(np.r_[True, np.diff(row) > 0])
+                    sums = np.add.reduceat(np.frombuffer(b"".join(batch.column("sums").to_pylist()), np.float32).reshape(len(row), -1), first)
+                    yield pa.RecordBatch.from_arrays([pa.array(row[first]), pa.array([s.tobytes() for s in sums], pa.binary())], ["row", "sums"])
+
+        kind = "row long, sums binary"
+        totals = np.zeros((len(network.rows), WIDTH + 2), np.float64)
+        for batch in docs.select("text").mapInArrow(learn, kind).repartition("row").sortWithinPartitions("row").mapInArrow(add, kind).toArrow().to_batches():
+            if batch.num_rows:
+                np.add.at(totals, batch.column("row").to_numpy(), np.frombuffer(b"".join(batch.column("sums").to_pylist()), np.float32).reshape(batch.num_rows, -1))
+        seen = totals[:, -1] > 0
+        network.rows[seen] = totals[seen, :-1] / totals[seen, -1:]
+    return network
+
+
+def score(docs: DataFrame, vocabulary: Vocabulary, network: Network) -> DataFrame:
     """``doc_id, n_tokens, log_likelihood`` and its mean ``score`` for each row of ``docs``; a text without words has no mean."""
-    spark = docs.sparkSession
-    table = spark.sparkContext.broadcast(logs.ravel())  # SIZE ** 3 numbers
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, network))
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, network = shared.value
         for batch in slices(batches):
-            triples, first = vocabulary.tokens(batch.column("text"))
-            sums = np.concatenate([[0], np.cumsum(table.value[triples], dtype=np.float64)])
+            ids, places, first = words.tokens(batch.column("text"))
+            logs = np.concatenate([np.zeros(SIDE), *map(network.step, network.over(ids))])[places] if len(places) else np.zeros(0)
+            sums = np.concatenate([[0], np.cumsum(logs, dtype=np.float64)])
             n, total = np.diff(first), sums[first[1:]] - sums[first[:-1]]
             mean = np.divide(total, n, out=np.zeros(len(n)), where=n > 0)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n), pa.array(total), pa.array(mean, mask=n == 0)], ["doc_id", "n_tokens", "log_likelihood", "score"])
@@ -128,11 +231,11 @@ def score(docs: DataFrame, vocabulary: Vocabulary, logs: np.ndarray) -> DataFram
 def pseudo_likelihood(docs: DataFrame) -> DataFrame:
     """Trains on all of ``docs`` and scores each of its rows.
 
-    Tokens are words; words beyond the commonest share ids by their endings. A null text has no tokens.
-    Repeated rows count and are scored each; other columns are ignored; an empty table gives no rows.
+    Tokens are words; rare words share ids by their endings. A null text has no tokens. Repeated rows count
+    and are scored each; other columns are ignored; an empty table gives no rows.
     """
-    vocabulary = common_words(docs)
-    return score(docs, vocabulary, train(triple_counts(docs, vocabulary)))
+    vocabulary = frequent_words(docs)
+    return score(docs, vocabulary, train(docs, vocabulary))
 
 
 def run_pseudo_likelihood(spark: SparkSession, sf_dir: str) -> DataFrame:

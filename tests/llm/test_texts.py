@@ -1,3 +1,4 @@
+import random
 import re
 from collections import Counter
 
@@ -37,8 +38,6 @@ def test_main_text_keeps_all_sections_and_what_stands_around_lists():
 
 
 def test_quality_counts_equal_a_plain_count(spark):
-    import random
-
     texts = [*ODD_TEXTS, "a b c a b c a b c", "x\nx\n \nx", passage(random.Random(1), 3000, vocabulary(12))]
     got = {r["doc_id"]: r for r in quality.quality(documents(spark, texts)).collect()}
     for i, text in enumerate(texts):
@@ -69,3 +68,15 @@ def test_ordered_text_scores_above_shuffled(spark):
     got = {r["doc_id"]: r for r in language_model.pseudo_likelihood(docs).collect()}
     assert len(got) == len(ODD_TEXTS) + 31 and got[0]["n_tokens"] == 0 and got[0]["score"] is None
     assert got[len(ODD_TEXTS)]["score"] > got[len(ODD_TEXTS) + 30]["score"] + 1
+
+
+def test_scores_tell_words_apart_and_look_beyond_the_next_word(spark):
+    pick = random.Random(3)
+    names = [f"{a}{b}ing" for a in "bcdfghklmnprst" for b in "aeiou"]
+    # the last word of each text depends on its first alone, and all words have the same ending
+    lines = [f"{names[k]} zing ping {names[k + 35]}" for k in range(35)]
+    swapped = [f"{names[k]} zing ping {names[35 + (k + 9) % 35]}" for k in range(35)]
+    texts = [pick.choice(lines) for _ in range(4000)]
+    got = {r["doc_id"]: r["score"] for r in language_model.pseudo_likelihood(documents(spark, [*texts, *lines, *swapped])).collect()}
+    mean = lambda first: sum(got[first + k] for k in range(35)) / 35
+    assert mean(4000) > mean(4035) + 0.5
