@@ -83,7 +83,7 @@ def candidates(text: str, taken: list[tuple[int, int, int]]) -> Iterator[tuple[i
         if not digits or digits == len(own) or any(a < end and start < b for a, b, _ in taken):
             continue
         before = text[max(0, start - 24) : start]
-        turns = len(re.findall(r"[0-9](?=[A-Za-z])|[A-Za-z](?=[0-9])", own[:200])) / min(len(own), 200)
+        turns = len(re.findall(r"[0-9](?=[A-Za-z])|[A-Za-z](?=[0-9])", own)) / len(own)
         words = re.fullmatch(r"[A-Za-z]*(?:[_/+-]+(?:[A-Za-z]+|[0-9]+))*[0-9]*", own) is not None
         named, assigned = CREDENTIAL_NAMES.search(before) is not None, ASSIGNED.search(before) is not None
         votes = (

@@ -63,6 +63,13 @@ def test_personal_data_is_found_and_redacted(spark):
     assert [clean[i] for i in range(len(ODD_TEXTS))] == ODD_TEXTS
 
 
+def test_long_candidates_are_judged_as_a_whole():
+    # made-up strings that differ only after their first 200 characters
+    plain, key = ("a" * 200 + rest * 300 for rest in ("bc", "b7"))
+    (_, _, votes, traits), (_, _, other_votes, other_traits) = (next(personal_data.candidates(x, [])) for x in (plain + "1", key))
+    assert (votes[3], traits[2]) == (0, 0) and (other_votes[3], other_traits[2]) == (1, 1)
+
+
 def test_ordered_text_scores_above_shuffled(spark):
     docs = documents(spark, [*ODD_TEXTS, *["one two three four five six " * 20] * 30, "six two five one four three " * 20])
     got = {r["doc_id"]: r for r in language_model.pseudo_likelihood(docs).collect()}
