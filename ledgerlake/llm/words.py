@@ -45,6 +45,9 @@ def powers(base: int, n: int) -> np.ndarray:
 #: Values of bytes in word hashes: letters of either case count alike.
 VALUES = mixed(LOWER + np.uint64(1))
 
+#: The same, but letters of different case differ.
+EXACT = mixed(np.arange(1, 257, dtype=np.uint64))
+
 
 @dataclass
 class Words:
@@ -86,8 +89,8 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return (sums[ends] - sums[starts]) * powers(pow(BASE, -1, 1 << 64), len(sums))[starts]
 
 
-def words_of(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE) -> Words:
-    """The words of each text, A to Z lower-cased. A null text has none."""
+def words_of(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE, values: np.ndarray = VALUES) -> Words:
+    """The words of each text, A to Z lower-cased unless ``values`` tells them apart. A null text has none."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
@@ -101,5 +104,5 @@ def words_of(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE) -> Words:
     closes[cuts - 1] = inside[1:-1][cuts - 1]
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(VALUES[data] * powers(BASE, len(data))[: len(data)], out=sums[1:])
+    np.cumsum(values[data] * powers(BASE, len(data))[: len(data)], out=sums[1:])
     return Words(mixed(span_hashes(sums, starts, ends)), np.searchsorted(starts, bounds), starts, ends, sums)
