@@ -232,3 +232,49 @@ def account_balance_changes(drop_accounts: DataFrame) -> DataFrame:
 
 def run_account_balance_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return account_balance_changes(Landing(spark, base_dir).drop_with_day("accounts"))
+
+
+def daily_balance_totals(account_history: DataFrame, first: _dt.date, last: _dt.date) -> DataFrame:
+    """Accounts and their total balance per day, account type and currency,
+    for every calendar day from ``first`` to ``last``.
+
+    An account counts on a day with its version valid that day. Each version
+    adds its balance on its first day and takes it off after its last, so
+    the totals are running sums over a group's days with changes, and no
+    version is expanded into days. Type and currency are compared trimmed
+    and in lower case; NULL is a group of its own and a NULL balance adds 0.
+    """
+    norm = lambda name: F.lower(F.trim(F.col(name))).alias(name)
+    balance = F.coalesce(exact_decimal10("balance"), F.lit(0))
+    start = F.greatest("rec_start", lit_day(first))
+    steps = F.array(
+        F.struct(start.alias("day"), F.lit(1).alias("accounts"), balance.alias("balance")),
+        F.struct(F.date_add("rec_end", 1).alias("day"), F.lit(-1).alias("accounts"), (-balance).alias("balance")),
+    )
+    valid = account_history.where((F.col("rec_start") <= lit_day(last)) & (F.col("rec_end") >= lit_day(first)))
+    # a version that is still current ends on the last day there is
+    valid = valid.withColumn("rec_end", F.least("rec_end", lit_day(last)))
+    changes = valid.select(norm("account_type"), norm("currency"), F.inline(steps)).groupBy("account_type", "currency", "day").agg(
+        F.sum("accounts").alias("accounts"), F.sum("balance").alias("balance")
+    )
+    by_day = Window.partitionBy("account_type", "currency").orderBy("day")
+    totals = changes.select(
+        "account_type", "currency", "day",
+        F.sum("accounts").over(by_day).alias("accounts"),
+        round_money(F.sum("balance").over(by_day), 20, 2).alias("total_balance"),
+        F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), F.col("day")).alias("_until"),
+    )
+    # a day without changes repeats the totals of the day before
+    each = totals.where(F.col("day") <= lit_day(last)).withColumn("day", F.explode(F.sequence("day", "_until")))
+    change = F.col("total_balance") - F.coalesce(F.lag("total_balance").over(by_day), F.lit(0))
+    return each.withColumn("balance_change", F.when(F.col("day") > lit_day(first), change)).where(F.col("accounts") > 0).select(
+        "day", "account_type", "currency", "accounts", "total_balance", F.col("balance_change").cast("decimal(20,2)").alias("balance_change")
+    )
+
+
+def run_daily_balance_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Balance totals for every day that account snapshots cover."""
+    land, spec = Landing(spark, base_dir), SPECS["accounts"]
+    days = land.drop_with_day(spec.name).agg(F.min("file_day").alias("first"), F.max("file_day").alias("last")).first()
+    first, last = days["first"] or _dt.date.min, days["last"] or _dt.date.min
+    return daily_balance_totals(history(land, spec), first, last)

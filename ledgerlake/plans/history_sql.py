@@ -236,3 +236,16 @@ SELECT account_id, file_day AS snapshot_day, previous_day,
   round({exact10_sql("balance")} - {exact10_sql("previous_balance")}, 2)::DECIMAL(20,2) AS change
 FROM seq
 WHERE previous_day IS NOT NULL AND balance IS DISTINCT FROM previous_balance"""
+
+#: Every version expanded into its days, then grouped.
+DAILY_BALANCE_TOTALS_SQL = f"""WITH {history_cte('accounts')},
+span AS (SELECT min({file_day_sql()}) AS lo, max({file_day_sql()}) AS hi FROM drop_accounts),
+days AS (SELECT unnest(generate_series(lo, hi, INTERVAL 1 DAY))::DATE AS day FROM span),
+per_day AS (
+  SELECT day, lower(trim(account_type)) AS account_type, lower(trim(currency)) AS currency, count(*) AS accounts,
+    round(sum(coalesce({exact10_sql('balance')}, 0)), 2)::DECIMAL(20,2) AS total_balance
+  FROM days JOIN hist ON day BETWEEN rec_start AND rec_end GROUP BY ALL
+)
+SELECT a.*, (CASE WHEN a.day > lo THEN a.total_balance - coalesce(b.total_balance, 0) END)::DECIMAL(20,2) AS balance_change
+FROM per_day a CROSS JOIN span LEFT JOIN per_day b ON b.day = a.day - 1
+  AND b.account_type IS NOT DISTINCT FROM a.account_type AND b.currency IS NOT DISTINCT FROM a.currency"""

@@ -14,9 +14,13 @@ code works on local disk, HDFS or object stores.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ..session import job_dir
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -139,6 +143,15 @@ def publish(spark: SparkSession, path: str, version: int) -> None:
     fs.create(p, True).close()
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder of the session's shared folder and read
+    back, for a plan that reads it several times: it is computed once, and a
+    lost executor's part is read again instead of computed again."""
+    path = job_dir(df.sparkSession, "ledgerlake", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def append(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
     writer = df.write.mode("append")
     if partition_by:

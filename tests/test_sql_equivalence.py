@@ -8,7 +8,7 @@ from __future__ import annotations
 import pytest
 
 from compare import diff, duck_connect
-from ledgerlake.plans import admin, admin_sql, history, history_sql, marts, marts_sql, reports, reports_sql
+from ledgerlake.plans import admin, admin_sql, history, history_sql, investigations, investigations_sql, marts, marts_sql, reports, reports_sql
 
 CASES = {
     "daily_account_summary": (marts.run_daily_account_summary, marts_sql.DAILY_ACCOUNT_SUMMARY_SQL),
@@ -44,6 +44,9 @@ CASES = {
     "snapshot_delta": (history.run_snapshot_delta, history_sql.SNAPSHOT_DELTA_SQL),
     "inactive_account_activity": (history.run_inactive_account_activity, history_sql.INACTIVE_ACCOUNT_ACTIVITY_SQL),
     "account_balance_changes": (history.run_account_balance_changes, history_sql.ACCOUNT_BALANCE_CHANGES_SQL),
+    "daily_balance_totals": (history.run_daily_balance_totals, history_sql.DAILY_BALANCE_TOTALS_SQL),
+    "round_trip_transfers": (investigations.run_round_trip_transfers, investigations_sql.ROUND_TRIP_TRANSFERS_SQL),
+    "structured_transfers": (investigations.run_structured_transfers, investigations_sql.STRUCTURED_TRANSFERS_SQL),
     "route_by_filename": (reports.run_route_by_filename, reports_sql.ROUTE_BY_FILENAME_SQL),
     "discover_drop_files": (reports.run_discover_drop_files, reports_sql.DISCOVER_DROP_FILES_SQL),
     "pending_files": (reports.run_pending_files, reports_sql.PENDING_FILES_SQL),
