@@ -137,7 +137,7 @@ def merge_day(history: DataFrame, batch: DataFrame, spec: TableSpec, day: str |
     yields one or two rows through ``inline``: kept as is, closed at
     ``day - 1`` plus a new open version, or a new version for a new key.
     A batch dated before a key's active ``rec_start`` raises an error; such
-    input goes through :func:`rebuild_keys` instead.
+    input goes through :func:`late_changes` instead.
     """
     keys, attrs = list(spec.keys), list(spec.attrs)
     cols = list(spec.columns)  # untracked columns are carried, not compared
@@ -173,17 +173,51 @@ def merge_day(history: DataFrame, batch: DataFrame, spec: TableSpec, day: str |
     return closed.unionByName(merged)
 
 
-def rebuild_keys(history: DataFrame, late: DataFrame, batches: DataFrame, spec: TableSpec) -> DataFrame:
-    """The whole history after a batch that arrived late.
+def _versions(df: DataFrame, spec: TableSpec, gone: bool) -> DataFrame:
+    return df.select(*spec.columns, *HISTORY, F.lit(gone).alias("_gone"))
 
-    The keys in ``late`` get their versions anew from ``batches``, all daily
-    batches with the late one among them; other keys keep theirs.
+
+def day_changes(history: DataFrame, batch: DataFrame, spec: TableSpec, day: str | _dt.date) -> DataFrame:
+    """What :func:`merge_day` changes: the rows it drops (``_gone``) and adds.
+
+    Keys that are new or whose attributes changed give rows, all others
+    none. A changed key drops its active version and adds it again, closed,
+    with a new one.
+    """
+    keys, cols = list(spec.keys), [*spec.columns, *HISTORY]
+    t = active(history).select(*cols).alias("t")
+    b = stamp(batch.select(*spec.columns), spec, day).alias("b")
+    old, new = ([F.col(f"{side}.{c}").alias(c) for c in cols] for side in "tb")
+    closed = [*old[:-2], F.date_sub(lit_day(day), 1).alias("rec_end"), F.lit(False).alias("is_active")]
+    row = lambda values, gone: F.struct(*values, F.lit(gone).alias("_gone"))
+    fresh = F.col("t.rec_start").isNull()
+    late = F.col("t.rec_start") >= lit_day(day)
+    rows = (
+        F.when(fresh, F.array(row(new, False)))
+        .when(late, F.raise_error(F.lit(f"batch of {day} isn't later than an active version")))
+        .otherwise(F.array(row(old, True), row(closed, False), row(new, False)))
+    )
+    joined = b.join(t, _same_key("t", "b", keys), "left")
+    return joined.where(fresh | ~_same("t", "b", spec.attrs)).select(F.inline(rows))
+
+
+def late_changes(history: DataFrame, late: DataFrame, batches: DataFrame, spec: TableSpec) -> DataFrame:
+    """What changes when batches arrive after later ones: the rows that drop out (``_gone``) and those that come in.
+
+    ``late`` holds the late batches and ``batches`` all of them, the late
+    ones included, both with ``file_day``. A late row that equals the version valid on its day
+    changes nothing. The keys of all others get their versions anew, since
+    a later batch that opened nothing may open a version now.
     """
     keys = list(spec.keys)
-    touched = late.select(*keys).distinct().alias("b")
-    on = _same_key("t", "b", keys)
-    kept = history.alias("t").join(touched, on, "left_anti").select(*spec.columns, *HISTORY)
-    return kept.unionByName(history_from_batches(batches.alias("t").join(touched, on, "left_semi"), spec))
+    t, b = history.alias("t"), late.alias("b")
+    valid = F.col("b.file_day").between(F.col("t.rec_start"), F.col("t.rec_end"))
+    differs = b.join(t, _same_key("t", "b", keys) & valid & _same("t", "b", spec.attrs), "left_anti")
+    touched = differs.select(*keys).distinct().alias("b")
+    of_touched = lambda df: df.alias("t").join(touched, _same_key("t", "b", keys), "left_semi")
+    before = of_touched(history).select(*spec.columns, *HISTORY)
+    after = history_from_batches(of_touched(batches), spec)
+    return _versions(before.exceptAll(after), spec, True).unionByName(_versions(after.exceptAll(before), spec, False))
 
 
 def integrity_problems(history: DataFrame, spec: TableSpec) -> DataFrame:
@@ -226,17 +260,11 @@ def status_changes(history: DataFrame, key: str = "account_id", status: str = "s
     )
 
 
-def merge_counts(before: DataFrame, merged: DataFrame, day: str | _dt.date) -> DataFrame:
-    """What one day's merge did, as one row: versions it opened, versions it
-    closed, and active versions after it. Read off the dates of the two
-    histories, so nothing is joined again."""
-    d, side = lit_day(day), F.col("_side")
-    opened = F.col("rec_start") == d
-    closed = ~F.col("is_active") & (F.col("rec_end") == F.date_sub(d, 1))
-    dates = [h.select(F.lit(n).alias("_side"), *HISTORY[-3:]) for n, h in ((-1, before), (1, merged))]
+def change_counts(changes: DataFrame, day: str | _dt.date) -> DataFrame:
+    """Of the changes that a day's batch made, as one row: versions it opened and versions it closed."""
+    d, side = lit_day(day), F.when(F.col("_gone"), -1).otherwise(1)
     gained = lambda hit: F.coalesce(F.sum(F.when(hit, side)), F.lit(0))
-    return dates[0].unionByName(dates[1]).agg(
-        gained(opened).alias("inserted_versions"),
-        gained(closed).alias("expired_versions"),
-        F.count_if(F.col("is_active") & (side == 1)).alias("active_rows"),
+    return changes.agg(
+        gained(F.col("rec_start") == d).alias("inserted_versions"),
+        gained(~F.col("is_active") & (F.col("rec_end") == F.date_sub(d, 1))).alias("expired_versions"),
     )

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.dates import as_date, file_day, lit_day
-from ..operators import control, graph, latest, risk, scd2
+from ..operators import control, graph, latest, risk, scd2, silver
 from ..schemas import DROP_SCHEMAS, GOLD_KEYS, SPECS, TABLE_NAMES
 from ..session import job_dir, shared_dir
 from ..sources import tables
@@ -78,74 +78,85 @@ def bronze_rows(rows: DataFrame, table: str, day: _dt.date) -> DataFrame:
     return rows.select(*cols, F.col("file_name"), F.lit(day).alias("_load_date"))
 
 
+class FileLoad:
+    """One run that loads drop files into bronze and records each in the ledger and the audit log.
+
+    A file is written as its own ``(_load_date, file_name)`` partition with
+    dynamic overwrite, so a rerun after a crash replaces a half-recorded load
+    instead of doubling it, and a bad file fails alone. ``files`` are rows
+    with ``filename``, ``table_name``, ``file_date`` and ``folder_date``, at
+    most one per table and day. ``report`` has a row per file once loaded.
+    """
+
+    def __init__(self, land: Landing, wh: Warehouse, files: list, run_id: str):
+        self.land, self.wh, self.files, self.run_id = land, wh, files, run_id
+        self.started = _now()
+        self.report: list[tuple] = []
+        wh.log_files(run_id, self.started, "In-Progress", [f["filename"] for f in files])
+        wh.log_audit([self._audit(f["filename"], f["table_name"], f["file_date"]) for f in files])
+
+    def _audit(self, name: str, table: str, day: _dt.date, **rest) -> dict:
+        return dict(run_id=self.run_id, run_start_time=_stamp(self.started), schema_name="bronze", object_name=table,
+                    start_date=day.isoformat(), end_date=day.isoformat(), filename=name, **rest)
+
+    def _load(self, file) -> tuple:
+        name, table, day = file["filename"], file["table_name"], file["folder_date"]
+        try:
+            source = self.land.drop_files(table, [name], day)
+            unknown = [c for c in source.columns if c != "file_name" and c not in DROP_SCHEMAS[table].names]
+            if unknown:
+                raise ValueError(f"unknown columns {unknown}")
+            tables.overwrite_partitions(bronze_rows(source, table, day), self.wh.bronze_path(table), ("_load_date", "file_name"))
+            loaded = self.wh.bronze(table).where((F.col("_load_date") == F.lit(day)) & (F.col("file_name") == name)).count()
+            return name, table, file["file_date"], loaded, "success", None
+        except Exception as exc:  # recorded for the file; the others still load
+            return name, table, file["file_date"], -1, "failed", str(exc)
+
+    def load(self) -> list[tuple]:
+        """Writes every file to bronze. Tables have folders of their own, so they load as concurrent jobs."""
+        by_table: dict[str, list] = {}
+        for f in self.files:
+            by_table.setdefault(f["table_name"], []).append(f)
+        with ThreadPoolExecutor(max_workers=max(len(by_table), 1)) as pool:
+            self.report = [row for rows in pool.map(lambda files: [self._load(f) for f in files], by_table.values()) for row in rows]
+        return self.report
+
+    def fail(self, table: str, reason: str) -> None:
+        """Counts a table's files as failed because a later step of the same run failed for it."""
+        self.report = [(*r[:3], -1, "failed", reason) if r[1] == table and r[4] == "success" else r for r in self.report]
+
+    def close(self) -> bool:
+        """Records how each file ended. True if all of them were loaded."""
+        finished = _now()
+        for status in ("success", "failed"):
+            self.wh.log_files(self.run_id, finished, status, [r[0] for r in self.report if r[4] == status])
+        self.wh.log_audit(
+            [self._audit(*r[:3], run_end_time=_stamp(finished), inserted_records=r[3], updated_records=0, comments=r[5] or "Loaded") for r in self.report]
+        )
+        return all(r[4] == "success" for r in self.report)
+
+
 def ingest_day(land: Landing, wh: Warehouse, day=None, run_id: str | None = None) -> DataFrame:
     """Loads every pending data file of one day's folder into bronze once.
 
     Pending means listed in the day's folder with no ``success`` in the
-    ledger. Each pending file is written as its own ``(_load_date,
-    file_name)`` partition with dynamic overwrite, so a rerun after a crash
-    replaces a half-recorded load instead of doubling it, and a bad file
-    fails alone. The ledger gets ``In-Progress`` then ``success`` or ``failed`` per
-    file, the audit log an opening and a closing row per file, and the
+    ledger. The ledger gets ``In-Progress`` then ``success`` or ``failed``
+    per file, the audit log an opening and a closing row per file, and the
     bronze cursor moves on when every file of the day it stands at is
     loaded; loading any other day leaves it.
     """
     spark = wh.spark
     day = as_date(day) if day is not None else wh.next_day("bronze")
-    run_id = run_id or f"bronze_{uuid.uuid4().hex[:12]}"
-    candidates = control.data_files_in_folder(land.files, day).select("filename", "table_name", "file_date").distinct()
+    candidates = control.data_files_in_folder(land.files, day).select("filename", "table_name", "file_date", "folder_date").distinct()
     pending = control.pending_files(candidates, wh.ledger()).collect()  # at most one file per table and day
     if not pending:
         # a run that stopped between the last file and the cursor is caught up here
         if candidates.limit(1).count():
             wh.advance_cursor("bronze", day)
         return spark.createDataFrame([], _INGEST_SCHEMA)
-    started = _now()
-    names = [r["filename"] for r in pending]
-    wh.log_files(run_id, started, "In-Progress", names)
-    wh.log_audit(
-        [
-            dict(run_id=run_id, run_start_time=_stamp(started), schema_name="bronze", object_name=r["table_name"],
-                 start_date=r["file_date"].isoformat(), end_date=r["file_date"].isoformat(), filename=r["filename"])
-            for r in pending
-        ]
-    )
-    by_table: dict[str, list] = {}
-    for r in pending:
-        by_table.setdefault(r["table_name"], []).append(r)
-
-    def load_file(table: str, file) -> tuple:
-        name = file["filename"]
-        try:
-            source = land.drop_files(table, [name], day)
-            unknown = [c for c in source.columns if c != "file_name" and c not in DROP_SCHEMAS[table].names]
-            if unknown:
-                raise ValueError(f"unknown columns {unknown}")
-            tables.overwrite_partitions(bronze_rows(source, table, day), wh.bronze_path(table), ("_load_date", "file_name"))
-            loaded = wh.bronze(table).where((F.col("_load_date") == F.lit(day)) & (F.col("file_name") == name)).count()
-            return name, table, file["file_date"], loaded, "success", None
-        except Exception as exc:  # recorded for the file; the others still load
-            return name, table, file["file_date"], -1, "failed", str(exc)
-
-    def load_table(item) -> list[tuple]:
-        table, files = item
-        return [load_file(table, file) for file in files]
-
-    # tables write to separate folders, so their loads run as concurrent jobs
-    with ThreadPoolExecutor(max_workers=len(by_table)) as pool:
-        report = [row for rows in pool.map(load_table, by_table.items()) for row in rows]
-    finished = _now()
-    for status in ("success", "failed"):
-        wh.log_files(run_id, finished, status, [r[0] for r in report if r[4] == status])
-    wh.log_audit(
-        [
-            dict(run_id=run_id, run_start_time=_stamp(started), run_end_time=_stamp(finished), schema_name="bronze",
-                 object_name=r[1], start_date=r[2].isoformat(), end_date=r[2].isoformat(), filename=r[0],
-                 inserted_records=r[3], updated_records=0, comments="Loaded" if r[4] == "success" else r[5])
-            for r in report
-        ]
-    )
-    if all(r[4] == "success" for r in report):
+    run = FileLoad(land, wh, pending, run_id or f"bronze_{uuid.uuid4().hex[:12]}")
+    report = run.load()
+    if run.close():
         wh.advance_cursor("bronze", day)
     return spark.createDataFrame([r[:5] for r in report], _INGEST_SCHEMA)
 
@@ -172,17 +183,16 @@ def historize_day(land: Landing, wh: Warehouse, day=None, run_id: str | None = N
     """Merges one day's batch of every table into its silver history.
 
     A table without silver history starts from the history of its drop
-    files dated before the day, written as the first version. The merged
-    history is written as a new version; the old one stays readable until
-    then. A day older than the history (a file that arrived late) rebuilds
-    the keys it delivers from all their batches. Each table gets an opening and a closing audit row under the same
-    key with the real counts. The silver cursor moves on after all
-    tables succeeded, if it stands at this day; a failed table is recorded, the others still run, and
-    the failure is raised at the end.
+    files dated before the day. Only buckets of keys whose history changes
+    are written; the old version stays readable until the new one is
+    complete. A day older than the latest one merged takes its own place in
+    the history. Each table gets an opening and a closing audit row under
+    the same key with the real counts. The silver cursor moves on after all
+    tables succeeded, if it stands at this day; a failed table is recorded,
+    the others still run, and the failure is raised at the end.
     """
     spark = wh.spark
-    due = wh.next_day("silver")
-    day = as_date(day) if day is not None else due
+    day = as_date(day) if day is not None else wh.next_day("silver")
     run_id = run_id or f"silver_{uuid.uuid4().hex[:12]}"
 
     started = _stamp(_now())
@@ -196,25 +206,11 @@ def historize_day(land: Landing, wh: Warehouse, day=None, run_id: str | None = N
     def merge_table(table: str) -> tuple[tuple | None, str | None]:
         spec = SPECS[table]
         try:
-            drops = land.drop_with_day(table)
-            before = wh.silver(table)
-            if before is None or before.limit(1).count() == 0:
-                seed = scd2.history_from_batches(
-                    latest.daily_batches(drops.where(F.col("file_day") < lit_day(day)), spec), spec
-                )
-                tables.write_version(seed, wh.silver_path(table))
-                before = wh.silver(table)
-            batch = latest.day_batch(drops, spec, day)
-            last = scd2.active(before).agg(F.max("rec_start")).first()[0]
-            if last is not None and last > day:
-                through = max(last, due - _dt.timedelta(days=1)) if due else last
-                merged = scd2.rebuild_keys(before, batch, latest.daily_batches(drops.where(F.col("file_day") <= lit_day(through)), spec), spec)
-            else:
-                merged = scd2.merge_day(before, batch, spec, day)
-            tables.write_version(merged, wh.silver_path(table))
-            counts = scd2.merge_counts(before, wh.silver(table), day).first()
-            row = (table, batch.count(), counts["inserted_versions"], counts["expired_versions"], counts["active_rows"])
-            return row, None
+            batches = latest.daily_batches(land.drop_with_day(table), spec)
+            wh.start_history(spec, batches, day)
+            counts = scd2.change_counts(silver.merge_days(batches, wh.silver_path(table), spec, [day]), day).first()
+            keys = batches.where(F.col("file_day") == lit_day(day)).count()
+            return (table, keys, *counts, scd2.active(wh.silver(table)).count()), None
         except Exception as exc:  # recorded, raised after the other tables
             return None, f"{table}: {exc}"
 

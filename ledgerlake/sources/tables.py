@@ -5,8 +5,10 @@ path that the same plan reads deletes the input first. So a table that is
 replaced whole (silver history, gold marts, the cursor) is written as a new
 ``v=<n>`` folder beside the old ones; readers take the highest version that
 has Spark's ``_SUCCESS`` marker, so they see the old rows or the new rows,
-never a mix, and a failed write leaves the old version current. Event tables
-(ledger, audit log) and bronze only ever append.
+never a mix, and a failed write leaves the old version current. A version
+may also be a list of files written earlier (see ``buckets``), so that a
+small change rewrites a small part of a large table. Event tables (ledger,
+audit log) and bronze only ever append.
 
 Folder listings go through the Hadoop FileSystem of the session, so the same
 code works on local disk, HDFS or object stores.
@@ -14,6 +16,7 @@ code works on local disk, HDFS or object stores.
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,7 +94,55 @@ def read_current(spark: SparkSession, path: str, schema: T.StructType | None = N
     done = versions(spark, path)
     if not done or is_dropped(spark, path):
         return spark.createDataFrame([], schema) if schema is not None else None
-    return spark.read.parquet(f"{path}/v={done[-1]}")
+    return read_version(spark, path, done[-1])
+
+
+#: File of a version that lists folders with its rows, instead of holding them.
+LIST_FILE = "_FILES"
+
+
+def read_list(spark: SparkSession, path: str, version: int) -> dict | None:
+    """What :func:`publish_list` recorded for a version, or None for a version that holds its rows itself."""
+    fs, p, jvm = _fs(spark, f"{path}/v={version}/{LIST_FILE}")
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    try:
+        return json.loads(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
+def publish_list(spark: SparkSession, path: str, content: dict, version: int | None = None) -> int:
+    """Publishes a version that consists of folders under ``path`` written
+    before: ``content`` has their names in ``folders``, the rows' ``schema``
+    as JSON, and whatever else belongs to the version. It becomes current at
+    once, with all of its content."""
+    if version is None:
+        used = all_versions(spark, path)
+        version = (used[-1] + 1) if used else 1
+    fs, p, _ = _fs(spark, f"{path}/v={version}/{LIST_FILE}")
+    stream = fs.create(p, True)
+    try:
+        stream.write(bytearray(json.dumps(content).encode()))
+    finally:
+        stream.close()
+    publish(spark, path, version)
+    return version
+
+
+def read_version(spark: SparkSession, path: str, version: int) -> DataFrame:
+    """The rows of one version."""
+    listed = read_list(spark, path, version)
+    if listed is None:
+        return spark.read.parquet(f"{path}/v={version}")
+    return read_folders(spark, path, listed, listed["folders"])
+
+
+def read_folders(spark: SparkSession, path: str, listed: dict, folders: list[str]) -> DataFrame:
+    """The rows of some of a listed version's folders."""
+    schema = T.StructType.fromJson(listed["schema"])
+    return spark.read.schema(schema).parquet(*[f"{path}/{f}" for f in folders]) if folders else spark.createDataFrame([], schema)
 
 
 def write_drop(spark: SparkSession, path: str) -> int:
