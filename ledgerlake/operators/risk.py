@@ -1,8 +1,9 @@
 """Suspicion rules, transaction enrichment and alerts.
 
-A rule fires on a transaction whose ``amount`` (exact decimal) and
+A :class:`Rule` fires on a transaction whose ``amount`` (exact decimal) and
 ``sender_risk_score`` (the risk score of the customer owning
-``account_from``) reach its thresholds. A NULL never fires a rule.
+``account_from``) reach its thresholds. A :class:`ConditionRule` fires on any
+condition over the transaction and its sender. A NULL never fires a rule.
 """
 
 from __future__ import annotations
@@ -35,6 +36,20 @@ class Rule:
         return self.applies_to(F.col("sender_risk_score")) & (F.col("amount") >= F.lit(self.min_amount))
 
 
+@dataclass(frozen=True)
+class ConditionRule:
+    """A rule whose condition is SQL text over the columns of current
+    transactions, ``customer_from`` and ``sender_risk_score``."""
+
+    name: str
+    condition: str
+    severity: str = "Medium"
+    description: str = ""
+
+    def fires(self) -> Column:
+        return F.coalesce(F.expr(self.condition).cast("boolean"), F.lit(False))
+
+
 DEFAULT_RULES: tuple[Rule, ...] = (
     Rule(
         "HIGH_VALUE",
@@ -184,4 +199,5 @@ def transaction_legs(tx: DataFrame) -> DataFrame:
         "transaction_date",
         "amount",
         "account_from",
+        *[c for c in tx.columns if c == "suspicious"],
     )

@@ -7,6 +7,7 @@ Each ``run_*`` function reads a landing folder and returns a DataFrame.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from ..functions.dates import as_date, lit_day
 from ..functions.numeric import exact_decimal10, round_money
 from ..operators import latest, risk, scd2
 from ..schemas import SPECS, TableSpec
-from ..sources import tables
+from ..sources import buckets, tables
 from ..sources.drops import Landing
 from .warehouse import Warehouse
 
@@ -272,6 +273,44 @@ def daily_balance_totals(account_history: DataFrame, first: _dt.date, last: _dt.
     )
 
 
+def historize_from_spec(rows: DataFrame, spec: TableSpec, time: str, wh: Warehouse) -> DataFrame:
+    """Type 2 history of any table that ``spec`` describes, kept as a silver table under its name.
+
+    A batch is the rows of one calendar day of the ``time`` column, one per
+    key: the latest, then the greatest by the spec's compared and untracked
+    columns in order. Rows without a key part or a time are left out and
+    counted in the audit log. A spec that names columns the table lacks is
+    refused before anything is written.
+    """
+    unknown = [c for c in (*spec.columns, time) if c not in rows.columns]
+    if unknown:
+        raise ValueError(f"{spec.name} has no columns {unknown}")
+    complete = F.lit(True)
+    for c in (*spec.keys, time):
+        complete = complete & F.col(c).isNotNull()
+    dated = rows.where(complete).select(*spec.columns, F.col(time).alias("_time"), F.col(time).cast("date").alias("file_day"))
+    stored = [*spec.attrs, *spec.untracked]
+    batches = latest.greatest_per_key(dated, [*spec.keys, "file_day"], ["_time", *stored]).select(*spec.columns, "file_day")
+    path, started = wh.silver_path(spec.name), _dt.datetime.now(_dt.timezone.utc)
+    counts = rows.agg(F.count_if(~complete).alias("left_out"), F.min(F.col(time).cast("date")).alias("first"), F.max(F.col(time).cast("date")).alias("last")).first()
+    buckets.replace(scd2.history_from_batches(batches, spec), path, spec.keys, counts["last"])
+    history = wh.silver(spec.name)
+    wh.log_audit([dict(
+        run_id=f"spec_{uuid.uuid4().hex[:12]}", run_start_time=f"{started:%Y-%m-%d %H:%M:%S}", run_end_time=f"{_dt.datetime.now(_dt.timezone.utc):%Y-%m-%d %H:%M:%S}",
+        schema_name="silver", object_name=spec.name, start_date=counts["first"], end_date=counts["last"],
+        inserted_records=history.count(), updated_records=0, comments=f"Left out: {counts['left_out']}",
+    )])
+    return history
+
+
+#: User events: a version per user while the type of the last event of a day stays the same.
+EVENTS = TableSpec("events", ("user_id",), ("event_type",), ("value", "props"))
+
+
+def run_historize_from_spec(spark: SparkSession, base_dir: str, spec: TableSpec = EVENTS, time: str = "ts") -> DataFrame:
+    return historize_from_spec(Landing(spark, base_dir).table(spec.name), spec, time, Warehouse.new(spark))
+
+
 def run_daily_balance_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Balance totals for every day that account snapshots cover."""
     land, spec = Landing(spark, base_dir), SPECS["accounts"]

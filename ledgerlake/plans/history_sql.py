@@ -249,3 +249,16 @@ per_day AS (
 SELECT a.*, (CASE WHEN a.day > lo THEN a.total_balance - coalesce(b.total_balance, 0) END)::DECIMAL(20,2) AS balance_change
 FROM per_day a CROSS JOIN span LEFT JOIN per_day b ON b.day = a.day - 1
   AND b.account_type IS NOT DISTINCT FROM a.account_type AND b.currency IS NOT DISTINCT FROM a.currency"""
+
+HISTORIZE_FROM_SPEC_SQL = f"""WITH ranked AS (
+  SELECT *, ts::DATE AS day, row_number() OVER (PARTITION BY user_id, ts::DATE
+    ORDER BY ts DESC, event_type DESC NULLS LAST, value DESC NULLS LAST, props DESC NULLS LAST) AS rn
+  FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL
+),
+compared AS (
+  SELECT *, row_number() OVER w AS pos, event_type IS DISTINCT FROM lag(event_type) OVER w AS changed
+  FROM ranked WHERE rn = 1 WINDOW w AS (PARTITION BY user_id ORDER BY day)
+)
+SELECT user_id, event_type, value, props, md5(user_id::VARCHAR) AS hash_pk, md5(coalesce(event_type, '')) AS hash_diff, day AS rec_start,
+  coalesce((lead(day) OVER w - INTERVAL 1 DAY)::DATE, DATE '9999-12-31') AS rec_end, lead(day) OVER w IS NULL AS is_active
+FROM compared WHERE pos = 1 OR changed WINDOW w AS (PARTITION BY user_id ORDER BY day)"""

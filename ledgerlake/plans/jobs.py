@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from ..functions.dates import as_date, file_day, lit_day
 from ..operators import control, graph, latest, risk, scd2, silver
-from ..schemas import DROP_SCHEMAS, GOLD_KEYS, SPECS, TABLE_NAMES
+from ..schemas import DROP_SCHEMAS, GOLD_KEYS, SPECS, TABLE_NAMES, TableSpec
 from ..session import job_dir, shared_dir
 from ..sources import tables
 from ..sources.drops import Landing
@@ -179,8 +179,8 @@ _HISTORIZE_SCHEMA = T.StructType(
 )
 
 
-def historize_day(land: Landing, wh: Warehouse, day=None, run_id: str | None = None) -> DataFrame:
-    """Merges one day's batch of every table into its silver history.
+def historize_day(land: Landing, wh: Warehouse, day=None, run_id: str | None = None, specs: dict[str, TableSpec] = SPECS) -> DataFrame:
+    """Merges one day's batch of every table in ``specs`` into its silver history.
 
     A table without silver history starts from the history of its drop
     files dated before the day. Only buckets of keys whose history changes
@@ -199,12 +199,12 @@ def historize_day(land: Landing, wh: Warehouse, day=None, run_id: str | None = N
     keys = {
         table: dict(run_id=run_id, run_start_time=started, schema_name="silver", object_name=table,
                     start_date=day.isoformat(), end_date=day.isoformat())
-        for table in TABLE_NAMES
+        for table in specs
     }
     wh.log_audit(list(keys.values()))  # one append opens every table's run
 
     def merge_table(table: str) -> tuple[tuple | None, str | None]:
-        spec = SPECS[table]
+        spec = specs[table]
         try:
             batches = latest.daily_batches(land.drop_with_day(table), spec)
             wh.start_history(spec, batches, day)
@@ -216,8 +216,8 @@ def historize_day(land: Landing, wh: Warehouse, day=None, run_id: str | None = N
 
     # each table has its own history folder, so the merges run as concurrent
     # jobs; the shared audit log is appended once before and once after
-    with ThreadPoolExecutor(max_workers=len(TABLE_NAMES)) as pool:
-        outcomes = dict(zip(TABLE_NAMES, pool.map(merge_table, TABLE_NAMES)))
+    with ThreadPoolExecutor(max_workers=len(specs)) as pool:
+        outcomes = dict(zip(specs, pool.map(merge_table, specs)))
     finished = _stamp(_now())
     closing = []
     for table, (row, err) in outcomes.items():

@@ -10,7 +10,9 @@ and customer dimensions, and re-aggregated per customer or account.
 Suspicion is additive over pairs: the rules fire on ``amount >= 100000``,
 or ``amount >= 50000`` when the sender's owner has a score of 80 or more,
 and the owner is fixed per sending account. So a pair carries the counts of
-both thresholds and picks one after the owner join.
+both thresholds and picks one after the owner join. Rules with free
+conditions don't add up like that; with any of them, every transaction is
+judged before it is aggregated.
 
 Money is summed exactly as ``decimal(28,10)`` and rounded half away from
 zero once, on output; thresholds apply to unrounded amounts; means divide by
@@ -49,7 +51,7 @@ class MartInputs:
     customers: DataFrame  # current_customers(D)
     accounts: DataFrame  # current_accounts(D)
     loaded_at: Column
-    rules: tuple[risk.Rule, ...] = risk.DEFAULT_RULES
+    rules: tuple[risk.Rule | risk.ConditionRule, ...] = risk.DEFAULT_RULES
 
     @property
     def profile(self) -> DataFrame:
@@ -72,11 +74,11 @@ def load_inputs(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, loaded_
 # ---------------------------------------------------------------- helpers
 
 
-def _trailing(tx: DataFrame, as_of: _dt.date, days: int = WINDOW_DAYS) -> DataFrame:
+def trailing(tx: DataFrame, as_of: _dt.date, days: int = WINDOW_DAYS) -> DataFrame:
     return tx.where(F.col("transaction_date").between(F.date_sub(lit_day(as_of), days), lit_day(as_of)))
 
 
-def _pair_measures(rules: tuple[risk.Rule, ...]) -> list[Column]:
+def _pair_measures(rules: tuple[risk.Rule | risk.ConditionRule, ...]) -> list[Column]:
     a = F.col("amount")
     return [
         F.count(F.lit(1)).alias("n"),
@@ -88,14 +90,28 @@ def _pair_measures(rules: tuple[risk.Rule, ...]) -> list[Column]:
         F.count_if(a > F.lit(50000)).alias("gt50k"),
         F.min("transaction_date").alias("first_date"),
         F.max("transaction_date").alias("last_date"),
-        *[F.count_if(a >= F.lit(r.min_amount)).alias(f"rule_{i}") for i, r in enumerate(rules)],
+        *([F.count_if(a >= F.lit(r.min_amount)).alias(f"rule_{i}") for i, r in enumerate(rules)] if _by_amount(rules) else [F.count_if("suspicious").alias("rule_0")]),
     ]
 
 
-def _suspicious(score: Column, rules: tuple[risk.Rule, ...]) -> Column:
+def _by_amount(rules: tuple[risk.Rule | risk.ConditionRule, ...]) -> bool:
+    """Whether counts at each rule's amount tell how many transactions are suspicious."""
+    return all(isinstance(r, risk.Rule) for r in rules)
+
+
+def _judged(inputs: MartInputs, rows: DataFrame) -> DataFrame:
+    """Transactions with ``suspicious``, if the rules need to see each one."""
+    if _by_amount(inputs.rules):
+        return rows
+    return risk.with_sender(rows, inputs.profile).withColumn("suspicious", risk.rule_columns(inputs.rules)["is_suspicious"])
+
+
+def suspicious(score: Column, rules: tuple[risk.Rule | risk.ConditionRule, ...]) -> Column:
     """How many transactions of a row fire any rule, from the counts at each
     rule's amount. The rule with the lowest amount that applies to the
     sender counts those of the others too, so its count is the greatest."""
+    if not _by_amount(rules):
+        return F.col("rule_0")
     none = F.lit(0).cast("bigint")
     return F.greatest(none, none, *[F.when(r.applies_to(score), F.col(f"rule_{i}")).otherwise(none) for i, r in enumerate(rules)])
 
@@ -116,15 +132,15 @@ def _rollup(suspicious: Column) -> list[Column]:
     ]
 
 
-def _sender_pairs(inputs: MartInputs, rows: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+def sender_pairs(inputs: MartInputs, rows: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Transactions aggregated per (sender, receiver, *extra)."""
-    return rows.groupBy("account_from", "account_to", *extra).agg(*_pair_measures(inputs.rules))
+    return _judged(inputs, rows).groupBy("account_from", "account_to", *extra).agg(*_pair_measures(inputs.rules))
 
 
 def _customer_pairs(inputs: MartInputs, rows: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Sender pairs attributed to the owning customer (only customers known
     as of D), with the suspicious count resolved by the owner's score."""
-    pairs = _sender_pairs(inputs, rows, extra)
+    pairs = sender_pairs(inputs, rows, extra)
     owner = inputs.owners.select(F.col("account_id").alias("account_from"), "customer_id")
     cust = inputs.customers.select("customer_id", "full_name", "risk_score")
     # one row per account; the pairs are joined once, by sender, so that the next
@@ -132,11 +148,11 @@ def _customer_pairs(inputs: MartInputs, rows: DataFrame, extra: tuple[str, ...]
     owned = owner.join(cust, "customer_id", "inner")
     return (
         pairs.join(owned, "account_from", "inner")
-        .withColumn("s_pair", _suspicious(F.col("risk_score"), inputs.rules))
+        .withColumn("s_pair", suspicious(F.col("risk_score"), inputs.rules))
     )
 
 
-def _risk_tier(score: Column, s: Column) -> Column:
+def risk_tier(score: Column, s: Column) -> Column:
     return (
         F.when((score >= 80) | (s >= 5), "Very High")
         .when((score >= 60) | (s >= 3), "High")
@@ -145,7 +161,7 @@ def _risk_tier(score: Column, s: Column) -> Column:
     )
 
 
-def _entity_tier(s: Column, v: Column) -> Column:
+def entity_tier(s: Column, v: Column) -> Column:
     return (
         F.when((s >= 5) | (v >= 1000000), "Critical")
         .when((s >= 3) | (v >= 500000), "Very High")
@@ -172,16 +188,16 @@ def daily_account_summary_all_days(inputs: MartInputs) -> DataFrame:
 
 def summarize_days(inputs: MartInputs, rows: DataFrame, loaded_at: Column) -> DataFrame:
     """Per sending account and transaction day of ``rows``."""
-    pairs = _sender_pairs(inputs, rows, ("transaction_date",))
+    pairs = sender_pairs(inputs, rows, ("transaction_date",))
     score = inputs.profile.select(F.col("account_id").alias("account_from"), "risk_score")
     acct = inputs.accounts.select(F.col("account_id").alias("account_from"), "account_type")
     # one row per account and day before any join, so a busy sender is one row there
     totals = pairs.groupBy("account_from", "transaction_date").agg(
         *_rollup(F.lit(0)),
         F.count("account_to").alias("counterparties"),
-        *[F.sum(f"rule_{i}").alias(f"rule_{i}") for i in range(len(inputs.rules))],
+        *[F.sum(c).alias(c) for c in pairs.columns if c.startswith("rule_")],
     )
-    per_account = totals.join(score, "account_from", "left").withColumn("s", _suspicious(F.col("risk_score"), inputs.rules))
+    per_account = totals.join(score, "account_from", "left").withColumn("s", suspicious(F.col("risk_score"), inputs.rules))
     return per_account.join(acct, "account_from", "inner").select(
         F.col("account_from").alias("account_id"),
         "transaction_date",
@@ -199,7 +215,7 @@ def summarize_days(inputs: MartInputs, rows: DataFrame, loaded_at: Column) -> Da
 
 def _customer_activity(inputs: MartInputs) -> DataFrame:
     """Per customer over the trailing window: measures and distinct receivers."""
-    cp = _customer_pairs(inputs, _trailing(inputs.tx, inputs.as_of))
+    cp = _customer_pairs(inputs, trailing(inputs.tx, inputs.as_of))
     return cp.groupBy("customer_id", "full_name", "risk_score").agg(
         *_rollup(F.col("s_pair")),
         F.count_distinct("account_to").alias("counterparties"),
@@ -219,7 +235,7 @@ def _profile_columns(loaded_at: Column) -> list[Column]:
         F.col("counterparties").alias("distinct_counterparties"),
         round_money("max_amount", 18, 2).alias("max_single_txn"),
         F.col("last_date").alias("last_transaction_date"),
-        _risk_tier(F.col("risk_score"), F.col("s")).alias("risk_category"),
+        risk_tier(F.col("risk_score"), F.col("s")).alias("risk_category"),
         loaded_at.alias("loaded_at"),
     ]
 
@@ -292,12 +308,12 @@ def customer_exposure_30d(inputs: MartInputs) -> DataFrame:
 
 
 def _account_exposure_raw(inputs: MartInputs) -> DataFrame:
-    legs = risk.transaction_legs(_trailing(inputs.tx, inputs.as_of))
+    legs = risk.transaction_legs(_judged(inputs, trailing(inputs.tx, inputs.as_of)))
     # pre-aggregate legs per (account, counterparty, sender)
     per_pair = legs.groupBy("account_id", "counterparty_id", "account_from").agg(*_pair_measures(inputs.rules))
     score = inputs.profile.select(F.col("account_id").alias("account_from"), "risk_score")
     acct = inputs.accounts.select("account_id", "account_type")
-    scored = per_pair.join(score, "account_from", "left").withColumn("s_pair", _suspicious(F.col("risk_score"), inputs.rules))
+    scored = per_pair.join(score, "account_from", "left").withColumn("s_pair", suspicious(F.col("risk_score"), inputs.rules))
     per_account = scored.groupBy("account_id").agg(
         *_rollup(F.col("s_pair")), F.count_distinct("counterparty_id").alias("counterparties")
     )
@@ -324,7 +340,7 @@ def approx_counterparties_30d(inputs: MartInputs) -> DataFrame:
     the shuffle carries sketches, not (account, counterparty) pairs. A sketch
     starts small and grows to 8 KB only for accounts with many
     counterparties."""
-    legs = risk.transaction_legs(_trailing(inputs.tx, inputs.as_of))
+    legs = risk.transaction_legs(trailing(inputs.tx, inputs.as_of))
     per_account = legs.groupBy("account_id").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("counterparty_id", COUNTERPARTY_SKETCH)).alias("estimate")
     )
@@ -349,7 +365,7 @@ def high_risk_entities(inputs: MartInputs) -> DataFrame:
         "entity_id",
         "entity_type",
         "entity_name",
-        _entity_tier(F.col("s"), F.col("volume")).alias("risk_category"),
+        entity_tier(F.col("s"), F.col("volume")).alias("risk_category"),
         round_money("volume", 20, 2).alias("total_volume_30d"),
         F.col("s").alias("suspicious_txn_count"),
         F.col("ge100k").alias("high_value_txn_count"),

@@ -232,7 +232,7 @@ agg AS (
 )"""
 
 
-def _tier_sql(score: str, s: str) -> str:
+def tier_sql(score: str, s: str) -> str:
     return f"""CASE WHEN {score} >= 80 OR {s} >= 5 THEN 'Very High'
     WHEN {score} >= 60 OR {s} >= 3 THEN 'High'
     WHEN {score} >= 40 THEN 'Medium' ELSE 'Low' END"""
@@ -247,7 +247,7 @@ SELECT customer_id, full_name, risk_score::INTEGER AS risk_score, n AS total_txn
   cp AS distinct_counterparties,
   round(mx, 2)::DECIMAL(18,2) AS max_single_txn,
   last_date AS last_transaction_date,
-  {_tier_sql("risk_score", "s")} AS risk_category"""
+  {tier_sql("risk_score", "s")} AS risk_category"""
 
 CUSTOMER_RISK_PROFILE_SQL = (
     _customer_window_sql(_WINDOW.replace("transaction_date", "f.transaction_date"))

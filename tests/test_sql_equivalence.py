@@ -8,7 +8,7 @@ from __future__ import annotations
 import pytest
 
 from compare import diff, duck_connect
-from ledgerlake.plans import admin, admin_sql, history, history_sql, investigations, investigations_sql, marts, marts_sql, reports, reports_sql
+from ledgerlake.plans import admin, admin_sql, checks, checks_sql, history, history_sql, investigations, investigations_sql, marts, marts_sql, reports, reports_sql
 
 CASES = {
     "daily_account_summary": (marts.run_daily_account_summary, marts_sql.DAILY_ACCOUNT_SUMMARY_SQL),
@@ -47,6 +47,11 @@ CASES = {
     "daily_balance_totals": (history.run_daily_balance_totals, history_sql.DAILY_BALANCE_TOTALS_SQL),
     "round_trip_transfers": (investigations.run_round_trip_transfers, investigations_sql.ROUND_TRIP_TRANSFERS_SQL),
     "structured_transfers": (investigations.run_structured_transfers, investigations_sql.STRUCTURED_TRANSFERS_SQL),
+    "historize_from_spec": (history.run_historize_from_spec, history_sql.HISTORIZE_FROM_SPEC_SQL),
+    "suspicion_rule_backtest": (investigations.run_suspicion_rule_backtest, investigations_sql.SUSPICION_RULE_BACKTEST_SQL),
+    "investigation_cases": (investigations.run_investigation_cases, investigations_sql.INVESTIGATION_CASES_SQL),
+    "data_quality_report": (checks.run_data_quality_report, checks_sql.DATA_QUALITY_REPORT_SQL),
+    "bronze_silver_reconciliation": (checks.run_bronze_silver_reconciliation, checks_sql.BRONZE_SILVER_RECONCILIATION_SQL),
     "route_by_filename": (reports.run_route_by_filename, reports_sql.ROUTE_BY_FILENAME_SQL),
     "discover_drop_files": (reports.run_discover_drop_files, reports_sql.DISCOVER_DROP_FILES_SQL),
     "pending_files": (reports.run_pending_files, reports_sql.PENDING_FILES_SQL),
