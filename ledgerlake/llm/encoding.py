@@ -3,7 +3,7 @@
 Texts repeat most of their words, so a batch is cut into pieces and each distinct piece is encoded once.
 A text is cut before single spaces and before the ASCII punctuation that ends a word. Tokens never reach
 across these cuts, so the ids equal those of encoding the text as one string. Cuts inside a run of spaces
-would not be safe; texts that hold one are encoded whole.
+would not be safe; texts that hold one, or the name of a special token, are encoded whole.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ def ragged_take(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) ->
 class TextEncoder:
     """Encodes texts with a tokenizer given as the text of its JSON file.
 
-    Strings of special tokens in a text are ordinary text. Pieces are remembered up to ``memory`` of them,
+    The ids are those that the tokenizer gives for the text as one string. Pieces are remembered up to ``memory`` of them,
     then forgotten together; this bounds the memory and changes no ids.
     """
 
@@ -40,7 +40,7 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.by_letters = "ByteLevel" in str(self.tokenizer.pre_tokenizer)
         self.memory = memory
         self._forget()
@@ -66,13 +66,17 @@ class TextEncoder:
             counts.append(len(own))
         return ids, np.array(counts, np.int64)
 
+    def _normal(self, word: str) -> str:
+        return word if word.isascii() or self.tokenizer.normalizer is None else self.tokenizer.normalizer.normalize_str(word)
+
     def _numbers(self, pieces: pa.Array) -> np.ndarray:
         """The number under which each piece's ids are kept, after encoding those not seen before."""
         distinct = pieces.dictionary_encode()
         names = distinct.dictionary.to_pylist()
         new = [p for p in names if p not in self.known]
-        plain = [p for p in new if p.lstrip(" ").isalpha()] if self.by_letters else []
-        other = [p for p in new if not p.lstrip(" ").isalpha()] if self.by_letters else new
+        # some letters turn into a letter and a mark, which the tokenizer splits
+        letters = {p for p in new if self._normal(p.lstrip(" ")).isalpha()} if self.by_letters else set()
+        plain, other = [p for p in new if p in letters], [p for p in new if p not in letters]
         for group, encode in ((plain, self._encode_words), (other, self._encode_pieces)):
             if group:
                 ids, counts = encode(group)
@@ -89,6 +93,8 @@ class TextEncoder:
         if not len(texts):
             return
         whole = pc.match_substring(texts, "  ")
+        for name in self.special:
+            whole = pc.or_(whole, pc.match_substring(texts, name))
         lists = pc.split_pattern(pc.if_else(whole, "", texts), " ")
         words = lists.flatten().dictionary_encode()
         at = np.asarray(words.indices).astype(np.int64)
@@ -99,8 +105,13 @@ class TextEncoder:
         at[ends - sizes] = len(words.dictionary) + at_opening
         pieces = pa.concat_arrays([pc.binary_join_element_wise(pa.scalar("", pa.large_string()), words.dictionary, pa.scalar(" ", pa.large_string())), words.dictionary.take(pa.array(opening))])
         parts = pc.extract_regex(pieces, WORD_AND_PUNCTUATION)
-        word = self._numbers(pc.if_else(parts.is_valid(), pc.struct_field(parts, "word"), pieces))
-        rest = self._numbers(pc.if_else(parts.is_valid(), pc.struct_field(parts, "rest"), ""))
+        apart = parts.is_valid()
+        if self.tokenizer.normalizer is not None:
+            # a word that ends in a mark once normalized shares a token with the punctuation after it
+            names = pc.fill_null(pc.struct_field(parts, "word"), "a")
+            apart = pc.and_(apart, pa.array([n.isascii() or self._normal(n)[-1:].isalnum() for n in names.to_pylist()], pa.bool_()))
+        word = self._numbers(pc.if_else(apart, pc.struct_field(parts, "word"), pieces))
+        rest = self._numbers(pc.if_else(apart, pc.struct_field(parts, "rest"), ""))
         both = np.stack([word, rest], axis=1).ravel()
         lengths = self.ends[both + 1] - self.ends[both]
         ids = ragged_take(self.ids, self.ends[both], lengths)

@@ -139,7 +139,7 @@ def write_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int, shard_
             values = (part, shard, start, matrix.n, doc_ids, [len(p) for p in parts], [p.tobytes() for p in matrix.planes], [c.tobytes() for c in matrix.counts], matrix.zeros)
             return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(values, schema, strict=True)], schema=schema)
 
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=8 << 20):
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text")), strict=True):
                 doc_ids.append(doc_id)
                 parts.append(np.append(ids, end_id).astype(kind))

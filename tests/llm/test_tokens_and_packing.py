@@ -1,11 +1,14 @@
 import os
 import random
+import unicodedata
 import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from ledgerlake.llm import packing, token_shards
+from ledgerlake.llm.encoding import TextEncoder
 from ledgerlake.llm.store import new_path
 from tokenizers import Tokenizer
 
@@ -14,12 +17,11 @@ from .samples import ODD_TEXTS, documents, passage, vocabulary
 
 def texts() -> list:
     pick, words = random.Random(3), vocabulary()
-    return [*ODD_TEXTS, passage(pick, 9000, words), *[passage(pick, pick.randint(1, 300), words) for _ in range(80)], *["copy of a text"] * 5]
+    return [*ODD_TEXTS, passage(pick, 9000, words), *[passage(pick, pick.randint(1, 300), words) for _ in range(80)], *["copy of a text"] * 5, "İstanbul, ends here<|endoftext|> <|endoftext|>."]
 
 
 def encoded(name: str, end_id: int, rows: list) -> list[np.ndarray]:
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
-    tokenizer.encode_special_tokens = True
     return [np.array([*tokenizer.encode(t or "", add_special_tokens=False).ids, end_id], "<u4") for t in rows]
 
 
@@ -28,6 +30,17 @@ def definition(name: str) -> str:
         return file.read()
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_every_letter_and_number_is_encoded_as_in_a_whole_text(name):
+    tokenizer, encoder = Tokenizer.from_str(definition(name)), TextEncoder(definition(name))
+    letters = [c for c in map(chr, range(0x30000)) if unicodedata.category(c)[0] in "LNM"]
+    texts = [f"{c} a{c}b {c}. a{c}, {c}{c}!" for c in letters]
+    for start in range(0, len(texts), 20000):
+        part = texts[start : start + 20000]
+        for text, ids, want in zip(part, encoder.encode(pa.array(part)), tokenizer.encode_batch(part, add_special_tokens=False), strict=True):
+            assert ids.tolist() == want.ids, text
+
+
 def test_shards_give_back_every_id(spark):
     rows = texts()
     path = new_path(spark, "shards")
