@@ -6,7 +6,8 @@ are smoothed over the paths that share a parent. Paths above a share of the best
 are short blocks, such as headings, within the element that holds all content, and headings beside it.
 
 Elements named like something beside the article, such as a sidebar or comments, are left out where they hold
-little of the page's text. Larger ones count for less, unless they hold most of it or the page's first article: those are wrappers.
+little of the page's text. Larger ones count for less, unless they are wrappers: those hold the page's first
+article, or most of its text with its main heading or first text.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "
 ENDS_PARAGRAPH = {"address", "article", "aside", "blockquote", "details", "div", "dl", "fieldset", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "main", "menu", "nav", "ol", "p", "pre", "section", "table", "ul"}
 #: Words in class, id or role that name something beside the article.
 BESIDE = set("ad ads adv advert adverts advertisement advertising sponsor sponsored promo promotion banner sidebar aside widget widgets related recommended recommendations share sharing social comment comments commentlist disqus reply replies respond discussion cookie cookies consent gdpr notice notices alert popup modal overlay newsletter subscribe subscription signup login breadcrumb breadcrumbs menu nav navbar navigation topbar toolbar footer pagination pager search form copyright disclaimer".split())
+#: Words that say how such an element looks or what it is made of. Inside an article a class counts only if it has no others.
+NEUTRAL = set("area bar block body bottom box button buttons center container content group header icons inline inner item items left links list main outer panel post posts right section site text title top wrap wrapper".split())
 CONTENT = {"article", "main"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Shares of a page's unlinked text: an element named so that holds less is left out, one that holds more wraps the article.
@@ -63,6 +66,7 @@ class Beside:
     around: int
     holds_article: bool = False
     holds_first: bool = False
+    leads: bool = False
     length: int = 0
     weight: float = 1
 
@@ -119,7 +123,7 @@ class Blocks(HTMLParser):
             while at >= 0 and not self.beside[at].holds_article:
                 self.beside[at].holds_article = True
                 at = self.beside[at].around
-        elif tag == "form" or (tag not in {"html", "body"} and any(w.lower() in BESIDE for w in NAME_PARTS.findall(names))):
+        elif tag == "form" or (tag not in {"html", "body"} and named_beside(names, any(t == "article" for t, *_ in self.stack))):
             self.beside.append(Beside(within))
             within = len(self.beside) - 1
         self.stack.append((tag, f"{tag}.{names}" if names else tag, hidden, within))
@@ -148,6 +152,12 @@ class Blocks(HTMLParser):
         self.open.linked += len(data) if self.links > 0 else 0
 
 
+def named_beside(names: str, in_article: bool) -> bool:
+    """Whether classes, an id or a role name something beside the article."""
+    words = [[w.lower() for w in NAME_PARTS.findall(n)] for n in names.split()]
+    return any(any(w in BESIDE for w in own) and (not in_article or all(w in BESIDE or w in NEUTRAL for w in own)) for own in words)
+
+
 def weigh(blocks: list[Block], beside: list[Beside]) -> None:
     """Sets each block's weight: 0 if it stands beside the article, less than 1 if it may."""
     lengths = [max(0, len(b.text) - b.linked) for b in blocks]
@@ -158,11 +168,17 @@ def weigh(blocks: list[Block], beside: list[Beside]) -> None:
         if element.around >= 0:
             beside[element.around].length += element.length
     total = sum(lengths)
+    main = next((b for b in blocks if "".join(b.path[-1:]).split(".")[0] == "h1"), None)
+    first = next((b for b in blocks if 2 * b.linked <= len(b.text)), None)
+    for block in (main, first):
+        at = block.beside if block else -1
+        while at >= 0:
+            beside[at].leads, at = True, beside[at].around
     for element in beside:
         element.weight = beside[element.around].weight if element.around >= 0 else 1
         if element.length < LITTLE * total and not element.holds_article:
             element.weight = 0
-        elif element.length < MOST * total and not element.holds_first:
+        elif not element.holds_first and not (element.length >= MOST * total and element.leads):
             element.weight *= PENALTY
     for block in blocks:
         block.weight = beside[block.beside].weight if block.beside >= 0 else 1
@@ -197,7 +213,9 @@ def main_blocks(blocks: list[Block], share: float = 0.2) -> list[Block]:
             return True
         # a heading may stand beside the element that holds its text
         heads = i < last and "".join(block.path[-1:]).split(".")[0] in HEADINGS and block.path[:-1] == holder[: len(block.path) - 1]
-        return (heads or block.path[: len(holder)] == holder) and 2 * block.linked <= len(block.text) and block.weight >= paths[top][3]
+        # links within an article, such as its sources, belong to it
+        plain = 2 * block.linked <= len(block.text) or any(t.split(".")[0] == "article" for t in block.path)
+        return (heads or block.path[: len(holder)] == holder) and plain and block.weight >= paths[top][3]
 
     return [b for i, b in enumerate(blocks) if belongs(i, b)]
 
@@ -215,7 +233,10 @@ def main_text(html: str | None) -> str:
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
-    """``page_id, url, text, n_chars`` for each row of ``pages``, repeated rows included; other columns are ignored."""
+    """``page_id, url, text, n_chars`` for each row of ``pages``, repeated rows included; other columns are ignored.
+
+    A null or empty page has an empty text; an empty table gives no rows.
+    """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):

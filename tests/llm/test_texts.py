@@ -3,7 +3,7 @@ import re
 from collections import Counter
 
 from ledgerlake.llm import language_model, personal_data, quality
-from ledgerlake.llm.html_text import main_text
+from ledgerlake.llm.html_text import extract_text, main_text
 
 from .samples import ODD_TEXTS, documents, passage, vocabulary
 
@@ -87,3 +87,26 @@ def test_scores_tell_words_apart_and_look_beyond_the_next_word(spark):
     got = {r["doc_id"]: r["score"] for r in language_model.pseudo_likelihood(documents(spark, [*texts, *lines, *swapped])).collect()}
     mean = lambda first: sum(got[first + k] for k in range(35)) / 35
     assert mean(4000) > mean(4035) + 0.5
+
+
+def test_many_long_comments_are_no_article():
+    """A made-up page whose readers wrote more than its author."""
+    comments = "".join(f"<li><p>I, reader {i}, disagree with all of this. Very much, indeed, and for many a good reason.</p></li>" for i in range(20))
+    page = f"<body><div><h1>Short news</h1><p>It rained, again.</p><p>It will rain tomorrow, too.</p></div><div class='comments'><h3>20 comments</h3><ul>{comments}</ul></div></body>"
+    assert main_text(page) == "Short news\nIt rained, again.\nIt will rain tomorrow, too."
+
+
+def test_sources_and_names_that_only_sound_alike_stay_in_an_article():
+    text = "A long paragraph of the article, with commas, and more. It goes on for a while, and then it ends."
+    page = f"""<body><article><h1>Markets</h1><p>{text}</p><div class="market-share"><p>A third of it, they say, is theirs.</p></div>
+    <div class="share-buttons"><a href="x">Tell a friend</a></div><ul><li><a href="a">First source</a></li><li><a href="b">Second source</a></li></ul></article></body>"""
+    assert main_text(page) == f"Markets\n{text}\nA third of it, they say, is theirs.\nFirst source\nSecond source"
+
+
+def test_pages_with_odd_and_repeated_rows(spark):
+    rows = [(i, "u", html, "x", 1) for i, html in enumerate([None, "", "<p>", "<p>One, two.</p>", "no tags at all, only text", "\0"])]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string, n_chars int")
+    got = sorted((r["page_id"], r["text"], r["n_chars"]) for r in extract_text(pages.unionAll(pages)).collect())
+    want = [(0, "", 0), (1, "", 0), (2, "", 0), (3, "One, two.", 9), (4, "no tags at all, only text", 25), (5, "", 0)]
+    assert got == sorted(want * 2)
+    assert extract_text(pages.where("false")).count() == 0
