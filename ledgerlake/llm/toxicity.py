@@ -43,14 +43,18 @@ def features_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def informative(text: np.ndarray, hashes: np.ndarray, positive: np.ndarray, most: int) -> np.ndarray:
-    """The ``most`` features whose presence tells most about the label, ascending. Pairs are distinct."""
-    names = np.unique(hashes)
-    at = np.searchsorted(names, hashes)
-    n, n_yes = len(positive), positive.sum()
+    """The ``most`` features whose presence tells most about the label, ascending. Pairs are distinct.
+
+    ``positive`` is the label of each text, or NaN for texts that have no say.
+    """
+    asked = ~np.isnan(positive)
+    text, hashes = text[asked[text]], hashes[asked[text]]
+    names, at = np.unique(hashes, return_inverse=True)
+    n, n_yes = asked.sum(), np.nansum(positive)
     have = np.bincount(at, minlength=len(names))
     yes = np.bincount(at[positive[text] > 0], minlength=len(names))
-    expected = have * n_yes / n
-    score = (yes - expected) ** 2 / np.maximum(expected * (1 - n_yes / n) * (1 - have / n), 1e-9)
+    expected = have * n_yes / max(n, 1)
+    score = (yes - expected) ** 2 / np.maximum(expected * (1 - n_yes / max(n, 1)) * (1 - have / max(n, 1)), 1e-9)
     score[have < LEAST_DOCUMENTS] = 0
     return np.sort(names[np.argsort(-score, kind="stable")[:most]])
 
@@ -81,19 +85,35 @@ def fit(rows: np.ndarray, labels: np.ndarray, ridge: float = 0.3, rounds: int =
     return weights
 
 
+def train_link(text: np.ndarray, hashes: np.ndarray, earlier: np.ndarray, wanted: np.ndarray, most: int) -> Link:
+    """A classifier for one category. Texts whose label is NaN are left out, also when features are chosen."""
+    features, own = informative(text, hashes, wanted, most), ~np.isnan(wanted)
+    rows = np.concatenate([presence(text, hashes, len(wanted), features), earlier, np.ones((len(wanted), 1), np.float32)], axis=1)
+    return Link(features, fit(rows[own], wanted[own]))
+
+
+def odds(link: Link, text: np.ndarray, hashes: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+    """A classifier's log-odds for each text, as a column."""
+    rows = np.concatenate([presence(text, hashes, len(earlier), link.features), earlier, np.ones((len(earlier), 1), np.float32)], axis=1)
+    return np.clip(rows @ link.weights, -8, 8)[:, None].astype(np.float32)
+
+
+def unseen_odds(text: np.ndarray, hashes: np.ndarray, earlier: np.ndarray, wanted: np.ndarray, fold: np.ndarray, most: int) -> np.ndarray:
+    """Each text's log-odds from a classifier that knows no label of the text's fold."""
+    out = np.zeros((len(wanted), 1), np.float32)
+    for k in range(FOLDS):
+        link = train_link(text, hashes, earlier, np.where(fold == k, np.nan, wanted), most)
+        out[fold == k] = odds(link, text, hashes, earlier)[fold == k]
+    return out
+
+
 def train_chain(text: np.ndarray, hashes: np.ndarray, labels: np.ndarray, fold: np.ndarray, most: int = 400) -> list[Link]:
     """A classifier for each column of ``labels``, in order."""
     links, earlier = [], np.zeros((len(labels), 0), np.float32)
-    one = np.ones((len(labels), 1), np.float32)
     for wanted in labels.T.astype(float):
-        features = informative(text, hashes, wanted, most)
-        rows = np.concatenate([presence(text, hashes, len(labels), features), earlier, one], axis=1)
-        unseen = np.zeros((len(labels), 1), np.float32)
-        for k in range(FOLDS):
-            out = fold == k
-            unseen[out, 0] = np.clip(rows[out] @ fit(rows[~out], wanted[~out]), -8, 8)
-        links.append(Link(features, fit(rows, wanted)))
-        earlier = np.concatenate([earlier, unseen], axis=1)
+        links.append(train_link(text, hashes, earlier, wanted, most))
+        if len(links) < labels.shape[1]:
+            earlier = np.concatenate([earlier, unseen_odds(text, hashes, earlier, wanted, fold, most)], axis=1)
     return links
 
 
@@ -106,8 +126,7 @@ def scores(links: Sequence[Link], text: np.ndarray, hashes: np.ndarray, n: int)
     text, hashes = text[near], hashes[near]
     out = np.zeros((n, 0), np.float32)
     for link in links:
-        rows = np.concatenate([presence(text, hashes, n, link.features), out, np.ones((n, 1), np.float32)], axis=1)
-        out = np.concatenate([out, np.clip(rows @ link.weights, -8, 8)[:, None].astype(np.float32)], axis=1)
+        out = np.concatenate([out, odds(link, text, hashes, out)], axis=1)
     return out
 
 
@@ -124,19 +143,29 @@ def learn(docs: DataFrame, labels: DataFrame, chain: Sequence[str], max_rows: in
             own = [np.unique(h).tobytes() for h in np.split(hashes[order], np.searchsorted(text[order], np.arange(1, batch.num_rows)))]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", *chain)), pa.array(own, pa.binary())], ["doc_id", *chain, "features"])
 
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [
+            (doc_id, own, np.frombuffer(features, np.uint64))
+            for batch in batches
+            for doc_id, features, *own in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "features", *chain)), strict=True)
+        ]
+        rows.sort(key=lambda r: (r[0], len(r[2])))
+        if rows:
+            labels, fold, sets = np.array([r[1] for r in rows]), np.array([r[0] % FOLDS for r in rows]), [r[2] for r in rows]
+            del rows
+            common = _common(sets, LEAST_DOCUMENTS)
+            for i, own in enumerate(sets):
+                sets[i] = own[_among(own, common)]
+            text = np.repeat(np.arange(len(sets), dtype=np.int32), [len(x) for x in sets])
+            links = train_chain(text, np.concatenate(sets), labels, fold)
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(links)), pa.int32()), *(pa.array([v.tobytes() for v in c]) for c in ([k.features for k in links], [k.weights for k in links]))], ["place", "features", "weights"])
+
     wanted = labels.select("doc_id", *(F.col(c).cast("int").alias(c) for c in chain)).dropna().dropDuplicates(["doc_id"])
     wanted = F.broadcast(wanted.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
     found = docs.select("doc_id", "text").join(wanted, "doc_id").select("doc_id", *chain, "text").mapInArrow(collect, ", ".join(["doc_id long", *(f"{c} int" for c in chain), "features binary"]))
-    rows = sorted(((r["doc_id"], [r[c] for c in chain], np.frombuffer(r["features"], np.uint64)) for r in found.toLocalIterator()), key=lambda r: (r[0], len(r[2])))
-    if not rows:
-        return []
-    labels, fold, sets = np.array([r[1] for r in rows]), np.array([r[0] % FOLDS for r in rows]), [r[2] for r in rows]
-    del rows
-    common = _common(sets, LEAST_DOCUMENTS)
-    for i, own in enumerate(sets):
-        sets[i] = own[_among(own, common)]
-    text = np.repeat(np.arange(len(sets), dtype=np.int32), [len(x) for x in sets])
-    return train_chain(text, np.concatenate(sets), labels, fold)
+    # one task trains on the bounded rows, and only weights reach the driver
+    links = found.repartition(1).mapInArrow(train, "place int, features binary, weights binary").collect()
+    return [Link(np.frombuffer(r["features"], np.uint64), np.frombuffer(r["weights"])) for r in sorted(links)]
 
 
 def _common(sets: Sequence[np.ndarray], least: int, parts: int = 16) -> np.ndarray:
@@ -170,10 +199,10 @@ def classify(docs: DataFrame, links: Sequence[Link], chain: Sequence[str]) -> Da
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, max_bytes=2 << 20):
             if links:
-                odds = scores(links, *features_of(batch.column("text")), batch.num_rows).astype(float)
+                found = scores(links, *features_of(batch.column("text")), batch.num_rows).astype(float)
             else:
-                odds = np.full((batch.num_rows, len(chain)), -np.inf)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(1 / (1 + np.exp(-o))) for o in odds.T)], ["doc_id", *chain])
+                found = np.full((batch.num_rows, len(chain)), -np.inf)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(1 / (1 + np.exp(-o))) for o in found.T)], ["doc_id", *chain])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(score, ", ".join(["doc_id long", *(f"{c} double" for c in chain)]))
 
@@ -183,7 +212,11 @@ CHAIN = ("quality", "toxic")
 
 
 def toxic_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id``, the probabilities of good quality and of toxicity, and ``rejected`` for each document."""
+    """``doc_id``, the probabilities of good quality and of toxicity, and ``rejected`` for each document.
+
+    Rows that share a ``doc_id`` count each by its own text. Without labels nothing is rejected; an empty
+    table gives no rows.
+    """
     return classify(docs, learn(docs, labels, CHAIN), CHAIN).withColumn("rejected", F.col("toxic") >= 0.5)
 
 
