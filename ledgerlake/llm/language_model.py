@@ -1,9 +1,11 @@
 """Masked pseudo-likelihood of documents under a small bidirectional network.
 
-The network predicts each token from the ``SIDE`` tokens on both sides of it: first its class, then the token
-within its class, so that the work per token grows with the square root of the vocabulary. Tasks train on the
-windows of their own documents; after each pass over all documents the parameters are averaged. A document's
-score is the sum of its tokens' conditional log-probabilities.
+The network predicts each word from the ``SIDE`` words on both sides of it: first a class, then a token within
+the class. The most frequent words are tokens of their own; all others share tokens by their endings, and a
+word's share of its token comes from counts over all documents. So every word has a probability of its own, and
+the network and the counts that tasks hold have a fixed size, whatever the corpus. Tasks train on the windows of
+their own documents; after each pass over all documents the parameters are averaged. A document's score is the
+sum of its words' conditional log-probabilities.
 """
 
 from __future__ import annotations
@@ -16,11 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .store import slices
+from .store import slices, written
 from .words import words_of
 
-#: Token ids: 0 stands beyond either end of a text, then come endings of rare words, then words this frequent.
-ENDINGS, LEAST_COUNT = 64, 10
+#: Token ids: 0 stands beyond either end of a text, then come endings of rare words, then the most frequent words.
+ENDINGS, FREQUENT = 256, 3839
+#: Counts of rare words are kept in two places each of this many, as a power of two; the smaller one counts.
+PLACES = 20
 #: Tokens on either side, and numbers that stand for a token.
 SIDE, WIDTH = 3, 24
 PASSES, RATE = 2, 0.05
@@ -28,49 +32,72 @@ PASSES, RATE = 2, 0.05
 STEP, LEAST_STEPS = 1 << 14, 4
 
 
+def count_places(hashes: np.ndarray) -> np.ndarray:
+    """The two places of each word's count."""
+    low = np.uint64((1 << PLACES) - 1)
+    return np.stack([hashes & low, (hashes >> np.uint64(PLACES) & low) + low + np.uint64(1)]).astype(np.int64)
+
+
 @dataclass
 class Vocabulary:
-    """Hashes of the frequent words, ascending, their token ids, and how often each token id occurs."""
+    """Hashes of the frequent words, ascending, their token ids, how often each token id occurs, and counts of all words."""
 
     hashes: np.ndarray
     ids: np.ndarray
     counts: np.ndarray
+    words: np.ndarray
 
-    def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Token ids of all texts with ``SIDE`` zeros around each text, the places of the tokens, and where each text's tokens start."""
+    def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Token ids of all texts with ``SIDE`` zeros around each text, the places of the tokens, where each text's
+        tokens start, and the logarithm of each word's share of its token."""
         words = words_of(texts)
         own, endings = words.part(2, last=True)
         ids = np.ones(len(words.hashes), np.int64)
         ids[own] += (endings % np.uint64(ENDINGS)).astype(np.int64)
+        frequent = np.zeros(len(ids), bool)
         if len(self.hashes):
             at = np.minimum(np.searchsorted(self.hashes, words.hashes), len(self.hashes) - 1)
-            ids = np.where(self.hashes[at] == words.hashes, self.ids[at], ids)
+            frequent = self.hashes[at] == words.hashes
+            ids = np.where(frequent, self.ids[at], ids)
+        shares = np.zeros(len(ids))
+        rare = np.flatnonzero(~frequent)
+        found = self.words[count_places(words.hashes[rare])].min(axis=0)
+        shares[rare] = np.log(np.clip(found, 0.5, None) / np.maximum(self.counts[ids[rare]], np.maximum(found, 1)))
         places = np.arange(len(ids)) + SIDE * (words.text() + 1)
         spread = np.zeros(len(ids) + SIDE * len(words.first), np.int64)
         spread[places] = ids
-        return spread, places, words.first
+        return spread, places, words.first, shares
 
 
-def frequent_words(docs: DataFrame) -> Vocabulary:
-    """The words that occur ``LEAST_COUNT`` times or more in all documents."""
+def count_words(docs: DataFrame) -> Vocabulary:
+    """Counts every word of all documents, as a table in the shared folder, and takes the vocabulary from it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            hashes, n = np.unique(words_of(batch.column("text")).hashes, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n)], ["word", "n"])
-
-    counts = docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    # rare words come back as one row
-    rows = counts.groupBy(F.when(F.col("n") >= LEAST_COUNT, F.col("word")).alias("word"), (F.col("n") >= LEAST_COUNT).alias("frequent")).agg(F.sum("n").alias("n")).toArrow()
-    frequent = rows.column("frequent").to_numpy().astype(bool)
-    n = rows.column("n").to_numpy()
-    hashes = rows.filter(pa.array(frequent)).column("word").to_numpy().astype(np.int64).view(np.uint64)
-    order = np.lexsort([hashes, -n[frequent]])
-    ids = np.empty(len(order), np.int64)
-    ids[order] = np.arange(len(order)) + ENDINGS + 1
-    by_hash = np.argsort(hashes)
-    rare = np.full(ENDINGS, n[~frequent].sum() / ENDINGS)
-    return Vocabulary(hashes[by_hash], ids[by_hash], np.concatenate([[0], rare, n[frequent][order]]))
+            words = words_of(batch.column("text"))
+            own, endings = words.part(2, last=True)
+            token = np.ones(len(words.hashes), np.int64)
+            token[own] += (endings % np.uint64(ENDINGS)).astype(np.int64)
+            hashes, first, n = np.unique(words.hashes, return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(token[first]), pa.array(n)], ["word", "token", "n"])
+
+    counted = docs.select("text").mapInArrow(count, "word long, token long, n long").groupBy("word").agg(F.first("token").alias("token"), F.sum("n").alias("n"))
+    counted = written(counted, "word-counts")
+    frequent = counted.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
+    hashes, n = frequent.column("word").to_numpy().astype(np.int64).view(np.uint64), frequent.column("n").to_numpy()
+    ids, by_hash = np.arange(len(hashes)) + ENDINGS + 1, np.argsort(hashes)
+    # sums of fixed numbers of places and of endings
+    counts = np.zeros(ENDINGS + 1 + len(hashes))
+    for row in counted.groupBy("token").agg(F.sum("n").alias("n")).collect():
+        counts[row["token"]] = row["n"]
+    np.subtract.at(counts, frequent.column("token").to_numpy(), n)
+    counts[ENDINGS + 1 :] = n
+    low = (1 << PLACES) - 1
+    place = F.explode(F.array(F.col("word").bitwiseAND(low), F.shiftrightunsigned("word", PLACES).bitwiseAND(low) + low + 1))
+    sums = counted.select(place.alias("place"), "n").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    words = np.zeros(2 << PLACES, np.float32)
+    words[sums.column("place").to_numpy()] = sums.column("n").to_numpy()
+    return Vocabulary(hashes[by_hash], ids[by_hash], counts, words)
 
 
 class Network:
@@ -175,7 +202,7 @@ def train(docs: DataFrame, vocabulary: Vocabulary) -> Network:
             squares, kept, steps = np.ones_like(own.rows), [], 0
             counts = np.zeros(size, np.int64)
             for batch in slices(batches):
-                ids, places, _ = words.tokens(batch.column("text"))
+                ids, places, *_ = words.tokens(batch.column("text"))
                 counts += np.bincount(ids[places], minlength=size)
                 for part in own.over(ids) if len(places) else ():
                     own.step(part, squares)
@@ -218,8 +245,8 @@ def score(docs: DataFrame, vocabulary: Vocabulary, network: Network) -> DataFram
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, network = shared.value
         for batch in slices(batches):
-            ids, places, first = words.tokens(batch.column("text"))
-            logs = np.concatenate([np.zeros(SIDE), *map(network.step, network.over(ids))])[places] if len(places) else np.zeros(0)
+            ids, places, first, shares = words.tokens(batch.column("text"))
+            logs = np.concatenate([np.zeros(SIDE), *map(network.step, network.over(ids))])[places] + shares if len(places) else np.zeros(0)
             sums = np.concatenate([[0], np.cumsum(logs, dtype=np.float64)])
             n, total = np.diff(first), sums[first[1:]] - sums[first[:-1]]
             mean = np.divide(total, n, out=np.zeros(len(n)), where=n > 0)
@@ -231,10 +258,10 @@ def score(docs: DataFrame, vocabulary: Vocabulary, network: Network) -> DataFram
 def pseudo_likelihood(docs: DataFrame) -> DataFrame:
     """Trains on all of ``docs`` and scores each of its rows.
 
-    Tokens are words; rare words share ids by their endings. A null text has no tokens. Repeated rows count
+    Tokens are words, whatever the case of A to Z. A null text has no tokens. Repeated rows count
     and are scored each; other columns are ignored; an empty table gives no rows.
     """
-    vocabulary = frequent_words(docs)
+    vocabulary = count_words(docs)
     return score(docs, vocabulary, train(docs, vocabulary))
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.graph import components
-from .store import slices, written
+from .store import new_path, remove, slices, written
 from .words import LARGEST, mixed, words_of
 
 SKETCH = 32
@@ -33,8 +33,6 @@ MARGIN = 0.35
 SHORT = 32
 #: Shingles in a block, and what each set counts for at least.
 BLOCK, LEAST_WEIGHT = 1 << 19, 1 << 10
-#: A smaller set than this can't reach 0.8 with a different set.
-SMALLEST = 4
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -148,8 +146,8 @@ def likely(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def full_sets(ids: DataFrame, docs: DataFrame, sets: DataFrame, size: int) -> DataFrame:
-    """``set_id, shingles`` for each ``set_id`` asked for. One document of each set gives its shingles."""
+def full_sets(ids: DataFrame, docs: DataFrame, sets: DataFrame, size: int, path: str) -> DataFrame:
+    """``set_id, shingles`` for each ``set_id`` asked for, written to ``path``. One document of each set gives its shingles."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -160,7 +158,8 @@ def full_sets(ids: DataFrame, docs: DataFrame, sets: DataFrame, size: int) -> Da
     asked = ids.distinct().join(sets.select("set_id", "first_doc"), "set_id")
     texts = docs.select(F.col("doc_id").cast("long").alias("first_doc"), "text").join(asked.select("first_doc").distinct(), "first_doc")
     # rows that share a doc_id may hold other sets, and repeated rows the same
-    return written(texts.select("text").mapInArrow(shingle, "set_id long, shingles binary"), "shingles").dropDuplicates(["set_id"])
+    texts.select("text").mapInArrow(shingle, "set_id long, shingles binary").write.parquet(path)
+    return docs.sparkSession.read.schema("set_id long, shingles binary").parquet(path).dropDuplicates(["set_id"])
 
 
 def members(pairs: DataFrame) -> DataFrame:
@@ -238,10 +237,15 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     share a ``doc_id`` count each by its own text. Other columns are ignored; an empty table gives no rows.
     """
     rows = written(sketches(docs, size), "sketches")
+    # a set of n shingles is n / (n + 1) like one with a shingle more, and less like any other
+    smallest = -(-percent // max(100 - percent, 1))
     sets = written(rows.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_doc"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")), "sets")
-    lists = written(rarest(postings(sets.where(F.col("n_shingles") >= SMALLEST)), percent / 100), "lists")
+    lists = written(rarest(postings(sets.where(F.col("n_shingles") >= smallest)), percent / 100), "lists")
     first = written(likely(neighbours(lists), sets, percent / 100), "pairs")
-    links = written(confirmed(first, full_sets(members(first), docs, sets, size), percent), "links")
+    # full sets are large: each table of them goes once its pairs are compared
+    spark, paths = docs.sparkSession, [new_path(docs.sparkSession, "shingles") for _ in range(3)]
+    links = written(confirmed(first, full_sets(members(first), docs, sets, size, paths[0]), percent), "links")
+    remove(spark, paths[0])
     group = lambda edges: components(edges.select(F.col("a").alias("node")), edges.select(F.col("a").alias("src"), F.col("b").alias("dst"))).withColumnRenamed("node", "set_id")
     grouped = lambda named: lists.select("value", "set_id").join(named, "set_id", "left").withColumn("group_id", F.coalesce("group_id", "set_id"))
     # what is left in each list against its best-linked member
@@ -249,7 +253,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     hubs = known.where("count is not null").groupBy("value").agg(F.max(F.struct("count", "set_id", "group_id")).alias("hub"))
     rest = known.join(hubs, "value").where("group_id != hub.group_id").select(F.least("set_id", "hub.set_id").alias("a"), F.greatest("set_id", "hub.set_id").alias("b")).distinct()
     second = written(likely(rest.join(first, ["a", "b"], "left_anti"), sets, percent / 100), "pairs")
-    links = links.unionByName(written(confirmed(second, full_sets(members(second), docs, sets, size), percent), "links"))
+    links = links.unionByName(written(confirmed(second, full_sets(members(second), docs, sets, size, paths[1]), percent), "links"))
+    remove(spark, paths[1])
     # lists of more than one group, all members of different groups against each other
     known = grouped(group(links))
     mixed = known.groupBy("value", "group_id").count().groupBy("value").agg(F.sum("count").alias("n"), F.count("*").alias("groups"), F.max_by("group_id", F.struct("count", "group_id")).alias("main")).where((F.col("groups") > 1) & (F.col("n") > NEIGHBOURS + 1))
@@ -259,8 +264,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     third = short.withColumnRenamed("set_id", "a").join(other, "value").where("a < b and group_id != other").select("a", "b").distinct()
     third = written(likely(third.join(first.unionByName(second), ["a", "b"], "left_anti"), sets, percent / 100), "pairs")
     long = left.where(F.col("n") > SHORT)
-    full = full_sets(members(third).unionByName(long.select("set_id")), docs, sets, size)
+    full = full_sets(members(third).unionByName(long.select("set_id")), docs, sets, size, paths[2])
     links = links.unionByName(written(confirmed(third, full, percent), "links")).unionByName(written(in_blocks(long, full, sets, percent), "links"))
+    remove(spark, paths[2])
     found = sets.select("set_id", "first_doc").join(group(links), "set_id", "left").withColumn("group_id", F.coalesce("group_id", "set_id"))
     smallest = found.groupBy("group_id").agg(F.min("first_doc").alias("component_id"))
     named = found.join(smallest, "group_id").select("set_id", "component_id")

@@ -62,6 +62,12 @@ def test_near_duplicates_of_one_original_with_many_copies(spark):
     assert [got[i] for i in range(len(texts))] == [group for _, group in want]
 
 
+def test_small_sets_link_below_the_usual_threshold(spark):
+    texts = ["a b c d e f g", "a b c d e f", "a b c d e", "p q r s t"]
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates(documents(spark, texts), size=4, percent=70).collect()}
+    assert [got[i] for i in range(4)] == [g for _, g in expected_components(texts, 4, 70)] == [0, 0, 2, 3]
+
+
 def test_overlaps_equal_intersections():
     draw = np.random.default_rng(3)
     sets = [np.unique(draw.integers(0, 60, n).astype(np.uint64)) for n in (1, 5, 30, 80, 200)] + [np.array([99], np.uint64)]
