@@ -28,6 +28,8 @@ PLACES = 20
 #: Tokens on either side, and numbers that stand for a token.
 SIDE, WIDTH = 3, 24
 PASSES, RATE = 2, 0.05
+#: Logarithms beyond this don't fit the sums of 32-bit floats.
+LARGEST_LOG = np.float32(80)
 #: Tokens in a training step, and the fewest steps of a task in a pass. A task with less text goes over it again, but so few times that it does not learn single texts by heart.
 STEP, LEAST_STEPS = 1 << 14, 4
 
@@ -129,22 +131,25 @@ class Network:
         context, outcome, of_class, places = self.parts(self.rows)
         n = len(ids) - 2 * SIDE
         shifts = [*range(SIDE), *range(SIDE + 1, 2 * SIDE + 1)]
-        seen = context[ids, :-1]
+        seen = np.take(np.ascontiguousarray(context[:, :-1]), ids, axis=0)
         real = np.flatnonzero(ids[SIDE : SIDE + n])
         target = ids[SIDE + real]
-        real, target = (x[np.argsort(self.class_of[target], kind="stable")] for x in (real, target))
+        real, target = (x[np.argsort(self.class_of[target].astype(np.uint16), kind="stable")] for x in (real, target))
         own = self.class_of[target]
         inner = np.ones((len(real), WIDTH + 1), np.float32)
-        inner[:, :-1] = np.tanh(sum(seen[k : k + n] * p[:-1] for k, p in zip(shifts, places, strict=True))[real])
+        around, part = np.zeros((n, WIDTH), np.float32), np.empty((n, WIDTH), np.float32)
+        for k, p in zip(shifts, places, strict=True):
+            around += np.multiply(seen[k : k + n], p[:-1], out=part)
+        inner[:, :-1] = np.take(np.tanh(around, out=around), real, axis=0)
 
         def predict(x: np.ndarray, weights: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             """Log-probabilities of the right columns, and each column's probability less the outcome."""
             p = x @ weights.T
-            p -= p.max(axis=1, keepdims=True)
+            np.minimum(p, LARGEST_LOG, out=p)
             at = np.arange(len(x)), right
             chosen = p[at]
             np.exp(p, out=p)
-            total = p.sum(axis=1)
+            total = p @ np.ones(p.shape[1], np.float32)
             if squares is not None:
                 p /= total[:, None]
                 p[at] -= 1
@@ -168,12 +173,12 @@ class Network:
             spread[real] = back[:, :-1] * (1 - inner[:, :-1] ** 2)
             to = np.zeros_like(seen)
             for i, k in enumerate(shifts):
-                to[k : k + n] += spread * places[i, :-1]
-                slopes[3][i, :-1] = (spread * seen[k : k + n]).sum(axis=0)
-            order = np.argsort(ids, kind="stable")
+                to[k : k + n] += np.multiply(spread, places[i, :-1], out=part)
+                slopes[3][i, :-1] = np.einsum("ij,ij->j", spread, seen[k : k + n])
+            order = np.argsort(ids.astype(np.uint16), kind="stable")  # short keys sort fastest
             first = np.flatnonzero(np.r_[True, np.diff(ids[order]) > 0])
             slopes[0] = np.zeros_like(context)
-            slopes[0][ids[order[first]], :-1] = np.add.reduceat(to[order], first)
+            slopes[0][ids[order[first]], :-1] = np.add.reduceat(np.take(to, order, axis=0), first)
             for values, slope, sums in zip(self.parts(self.rows), slopes, self.parts(squares), strict=True):
                 changed = np.flatnonzero(slope.any(axis=1))
                 own_slope = slope[changed]
