@@ -42,30 +42,30 @@ def features_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
 
 
-def informative(text: np.ndarray, hashes: np.ndarray, positive: np.ndarray, most: int) -> np.ndarray:
-    """The ``most`` features whose presence tells most about the label, ascending. Pairs are distinct.
+def informative(text: np.ndarray, features: np.ndarray, positive: np.ndarray, most: int) -> np.ndarray:
+    """The ``most`` features, as small numbers, whose presence tells most about the label, ascending. Pairs are distinct.
 
     ``positive`` is the label of each text, or NaN for texts that have no say.
     """
     asked = ~np.isnan(positive)
-    text, hashes = text[asked[text]], hashes[asked[text]]
-    names, at = np.unique(hashes, return_inverse=True)
+    at, size = features[asked[text]], int(features.max(initial=-1)) + 1
+    yes = np.bincount(features[(positive > 0)[text]], minlength=size)
     n, n_yes = asked.sum(), np.nansum(positive)
-    have = np.bincount(at, minlength=len(names))
-    yes = np.bincount(at[positive[text] > 0], minlength=len(names))
+    have = np.bincount(at, minlength=size)
     expected = have * n_yes / max(n, 1)
     score = (yes - expected) ** 2 / np.maximum(expected * (1 - n_yes / max(n, 1)) * (1 - have / max(n, 1)), 1e-9)
     score[have < LEAST_DOCUMENTS] = 0
-    return np.sort(names[np.argsort(-score, kind="stable")[:most]])
+    return np.sort(np.argsort(-score, kind="stable")[:most])
 
 
 def presence(text: np.ndarray, hashes: np.ndarray, n: int, features: np.ndarray) -> np.ndarray:
     """A row for each text, a column for each feature."""
     out = np.zeros((n, len(features)), np.float32)
-    if len(features):
-        at = np.minimum(np.searchsorted(features, hashes), len(features) - 1)
-        own = features[at] == hashes
-        out[text[own], at[own]] = 1
+    for i in range(0, len(hashes) if len(features) else 0, 1 << 20):
+        part = hashes[i : i + (1 << 20)]
+        at = np.minimum(np.searchsorted(features, part), len(features) - 1)
+        own = features[at] == part
+        out[text[i : i + (1 << 20)][own], at[own]] = 1
     return out
 
 
@@ -137,7 +137,7 @@ def learn(docs: DataFrame, labels: DataFrame, chain: Sequence[str], max_rows: in
     """
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=1 << 20):
             text, hashes = features_of(batch.column("text"))
             order = np.argsort(text, kind="stable")
             own = [np.unique(h).tobytes() for h in np.split(hashes[order], np.searchsorted(text[order], np.arange(1, batch.num_rows)))]
@@ -155,10 +155,11 @@ def learn(docs: DataFrame, labels: DataFrame, chain: Sequence[str], max_rows: in
             del rows
             common = _common(sets, LEAST_DOCUMENTS)
             for i, own in enumerate(sets):
-                sets[i] = own[_among(own, common)]
+                # features by their number among the common ones, which takes half the memory
+                sets[i] = np.searchsorted(common, own[_among(own, common)]).astype(np.int32)
             text = np.repeat(np.arange(len(sets), dtype=np.int32), [len(x) for x in sets])
             links = train_chain(text, np.concatenate(sets), labels, fold)
-            yield pa.RecordBatch.from_arrays([pa.array(range(len(links)), pa.int32()), *(pa.array([v.tobytes() for v in c]) for c in ([k.features for k in links], [k.weights for k in links]))], ["place", "features", "weights"])
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(links)), pa.int32()), *(pa.array([v.tobytes() for v in c]) for c in ([common[k.features] for k in links], [k.weights for k in links]))], ["place", "features", "weights"])
 
     wanted = labels.select("doc_id", *(F.col(c).cast("int").alias(c) for c in chain)).dropna().dropDuplicates(["doc_id"])
     wanted = F.broadcast(wanted.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))

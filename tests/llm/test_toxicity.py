@@ -12,7 +12,7 @@ def test_no_fold_sees_its_own_labels():
     draw = np.random.default_rng(6)
     text, feature = np.nonzero(draw.random((300, 4000)) < 0.1)
     labels, none = (draw.random(300) < 0.5).astype(float), np.zeros((300, 0), np.float32)
-    odds = unseen_odds(text, feature.astype(np.uint64), none, labels, np.arange(300) % FOLDS, 50)[:, 0]
+    odds = unseen_odds(text, feature, none, labels, np.arange(300) % FOLDS, 50)[:, 0]
     right = (odds[labels > 0][:, None] > odds[labels == 0]).mean()
     assert 0.38 < right < 0.62
 
