@@ -131,7 +131,7 @@ class Network:
         context, outcome, of_class, places = self.parts(self.rows)
         n = len(ids) - 2 * SIDE
         shifts = [*range(SIDE), *range(SIDE + 1, 2 * SIDE + 1)]
-        seen = np.take(np.ascontiguousarray(context[:, :-1]), ids, axis=0)
+        seen = context[ids, :-1]
         real = np.flatnonzero(ids[SIDE : SIDE + n])
         target = ids[SIDE + real]
         real, target = (x[np.argsort(self.class_of[target].astype(np.uint16), kind="stable")] for x in (real, target))
@@ -140,7 +140,7 @@ class Network:
         around, part = np.zeros((n, WIDTH), np.float32), np.empty((n, WIDTH), np.float32)
         for k, p in zip(shifts, places, strict=True):
             around += np.multiply(seen[k : k + n], p[:-1], out=part)
-        inner[:, :-1] = np.take(np.tanh(around, out=around), real, axis=0)
+        np.tanh(around[real], out=inner[:, :-1])
 
         def predict(x: np.ndarray, weights: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             """Log-probabilities of the right columns, and each column's probability less the outcome."""
@@ -178,7 +178,7 @@ class Network:
             order = np.argsort(ids.astype(np.uint16), kind="stable")  # short keys sort fastest
             first = np.flatnonzero(np.r_[True, np.diff(ids[order]) > 0])
             slopes[0] = np.zeros_like(context)
-            slopes[0][ids[order[first]], :-1] = np.add.reduceat(np.take(to, order, axis=0), first)
+            slopes[0][ids[order[first]], :-1] = np.add.reduceat(to[order], first)
             for values, slope, sums in zip(self.parts(self.rows), slopes, self.parts(squares), strict=True):
                 changed = np.flatnonzero(slope.any(axis=1))
                 own_slope = slope[changed]
