@@ -316,8 +316,12 @@ def refresh_gold(land: Landing, wh: Warehouse, as_of=marts.DEFAULT_AS_OF, parall
     first = {n: b for n, b in GOLD_BUILDERS.items() if n != "monitoring_alerts"}
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         done = dict(zip(first, pool.map(lambda n: build_one(n, first[n](inputs)), first)))
-    monitored = spark.read.parquet(written["transaction_monitoring"]).where(F.col("is_suspicious"))
-    done["monitoring_alerts"] = build_one("monitoring_alerts", risk.monitoring_alerts(monitored, rules))
+    if done["transaction_monitoring"][2]:
+        # refused monitoring rows give no alerts; readers keep those of the last good run
+        done["monitoring_alerts"] = ("monitoring_alerts", 0, 0)
+    else:
+        monitored = spark.read.parquet(written["transaction_monitoring"]).where(F.col("is_suspicious"))
+        done["monitoring_alerts"] = build_one("monitoring_alerts", risk.monitoring_alerts(monitored, rules))
     return spark.createDataFrame([done[n] for n in GOLD_BUILDERS], _GOLD_SCHEMA)
 
 
