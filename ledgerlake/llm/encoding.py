@@ -109,7 +109,10 @@ class TextEncoder:
         if self.tokenizer.normalizer is not None:
             # a word that ends in a mark once normalized shares a token with the punctuation after it
             names = pc.fill_null(pc.struct_field(parts, "word"), "a")
-            apart = pc.and_(apart, pa.array([n.isascii() or self._normal(n)[-1:].isalnum() for n in names.to_pylist()], pa.bool_()))
+            good = np.array(pc.string_is_ascii(names))
+            other = np.flatnonzero(~good)
+            good[other] = [self._normal(n)[-1:].isalnum() for n in names.take(pa.array(other)).to_pylist()]
+            apart = pc.and_(apart, pa.array(good))
         word = self._numbers(pc.if_else(apart, pc.struct_field(parts, "word"), pieces))
         rest = self._numbers(pc.if_else(apart, pc.struct_field(parts, "rest"), ""))
         both = np.stack([word, rest], axis=1).ravel()
