@@ -66,10 +66,35 @@ def test_personal_data_is_found_and_redacted(spark):
 def test_long_candidates_are_judged_as_a_whole():
     # made-up strings that differ only after their first 200 characters
     plain, key = ("a" * 200 + rest * 300 for rest in ("bc", "b7"))
-    (_, _, votes, traits), (_, _, other_votes, other_traits) = (next(personal_data.candidates(x, [])) for x in (plain + "1", key))
+    (_, _, votes, traits), (_, _, other_votes, other_traits) = (next(personal_data.credential_candidates(x, [])) for x in (plain + "1", key))
     assert (votes[3], traits[2]) == (0, 0) and (other_votes[3], other_traits[2]) == (1, 1)
 
 
+def test_labelers_find_short_credentials_names_and_addresses(spark):
+    # made-up people, places and credentials
+    wanted = {
+        "Then set password: hunter2 and go on.": [("credential", "hunter2")],
+        "Use secret=abc123XYZ for now.": [("credential", "abc123XYZ")],
+        "export DB_PASSWORD=s3cr3tPw": [("credential", "s3cr3tPw")],
+        "api_key = 'QWHJKDLSPWMXVBNZ'": [("credential", "QWHJKDLSPWMXVBNZ")],
+        "Please contact Maria Lopez about it.": [("name", "Maria Lopez")],
+        "It was Dr. Okonkwo who called.": [("name", "Okonkwo")],
+        "She lives at 12 Old Mill Road, Springfield, IL 62704 now.": [("address", "12 Old Mill Road, Springfield, IL 62704")],
+    }
+    clean = [
+        "Under the Apache License and the General Public License, you may copy this.",
+        "On 12 March they met. In 1990 Great Things happened, and 30 Days later it was over.",
+        "Haerat Haerat ein, Oure Oure. Then Great Expectations came out.",
+        "The token: string is read, and password = None by default, unless auth = get_auth() is set.",
+    ]
+    docs = documents(spark, [*ODD_TEXTS, *wanted, *clean * 5])
+    spans = {r["doc_id"]: r["spans"] for r in personal_data.personal_data(docs).collect()}
+    texts = list(wanted)
+    assert {t: [(s["kind"], t[s["start"] : s["end"]]) for s in spans[len(ODD_TEXTS) + i]] for i, t in enumerate(texts)} == wanted
+    assert not any(spans[i] for i in [*range(len(ODD_TEXTS)), *range(len(ODD_TEXTS) + len(texts), len(spans))])
+    assert personal_data.personal_data(docs.where("false")).count() == 0 == personal_data.redact(docs.where("false")).count()
+
+
 def test_ordered_text_scores_above_shuffled(spark):
     docs = documents(spark, [*ODD_TEXTS, *["one two three four five six " * 20] * 30, "six two five one four three " * 20])
     got = {r["doc_id"]: r for r in language_model.pseudo_likelihood(docs).collect()}
