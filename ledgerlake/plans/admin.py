@@ -1,44 +1,26 @@
-"""Operator-submitted table changes against the warehouse's layer tables.
-
-An operator may change a layer table by hand: add a column, insert or fix a
-few rows, create a scratch table or drop one. Only statements that start
-with ALTER, CREATE, DROP, INSERT or UPDATE are accepted; anything else is
-refused before it runs.
-
-Tables are named ``<layer>.<table>`` with the layer ``bronze``, ``silver``,
-``gold``, ``log`` or ``control`` (``control.layer_cursor`` is the cursor).
-Plain Parquet has no UPDATE and no in-place change, so each statement
-becomes a DataFrame plan whose result is written the way the layer is
-kept:
-
-* tables replaced whole (silver, gold, control, and tables created here)
-  get a new version, so readers see the old rows or the new ones;
-  ``DROP TABLE`` writes an empty drop version and deletes nothing;
-* append-only tables (bronze, and the ledger and audit log under ``log``)
-  accept ``INSERT`` only, as appended rows.
-
-Spark's own parser reads the statement, and Spark evaluates its expressions
-and queries; this module only routes the parsed parts. An inserted query can read any present layer table as a temporary view
-named ``<layer>_<table>`` (``silver_customers``, ``control_layer_cursor``).
-
-Supported forms::
-
-    CREATE TABLE [IF NOT EXISTS] layer.t (col type, ...)
-    DROP TABLE [IF EXISTS] layer.t
-    ALTER TABLE layer.t ADD COLUMN[S] [(]col type, ...[)]
-    ALTER TABLE layer.t RENAME COLUMN a TO b
-    ALTER TABLE layer.t DROP COLUMN[S] [(]col, ...[)]
-    INSERT INTO layer.t [(col, ...)] <query or VALUES>
-    UPDATE layer.t SET col = expr[, ...] [WHERE condition]
+"""Changes that an operator makes by hand to the warehouse's layer tables.
+
+An operator may create a scratch table or drop one, add, rename or drop columns, insert rows and fix some:
+
+    tables = LayerTables(warehouse)
+    tables.update_where("control.layer_cursor", {"is_active": F.lit(0)}, F.col("layer_name") == "raw_data")
+    tables.append_rows("gold.paused", tables.read("control.layer_cursor").where("is_active = 0").select("layer_name"))
+
+Tables are named ``<layer>.<table>`` with the layer ``bronze``, ``silver``, ``gold``, ``log`` or ``control``
+(``control.layer_cursor`` is the cursor). Plain Parquet changes nothing in place, so each change is a DataFrame
+whose rows are written the way the layer is kept:
+
+* tables replaced whole (silver, gold, control, and tables created here) get a new version, so readers see the
+  old rows or the new ones; a drop writes an empty version and deletes nothing;
+* append-only tables (bronze, and the ledger and audit log under ``log``) take appended rows only.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-from py4j.java_gateway import JavaObject
-from pyspark.errors import ParseException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,216 +31,126 @@ from .warehouse import Warehouse
 LAYERS = ("bronze", "silver", "gold", "log", "control")
 
 
-class StatementRefused(ValueError):
-    """The statement is not one an operator may run, or does not fit the table."""
+class ChangeRefused(ValueError):
+    """The change may not be made, or does not fit the table."""
 
 
 @dataclass(frozen=True)
-class Target:
-    layer: str
-    table: str
+class _Place:
+    name: str
     path: str
-    append_only: bool
-    schema: T.StructType | None  # declared schema of an append-only table
-
-
-def parse(spark: SparkSession, sql: str) -> tuple[str, JavaObject]:
-    """The kind of a statement and its parts, as Spark's parser reads them.
-
-    Text that holds more than one statement does not parse, so the check of
-    the kind covers everything that runs.
-    """
-    try:
-        parsed = spark._jsparkSession.sessionState().sqlParser().parsePlan(sql)
-    except ParseException as exc:
-        raise StatementRefused(str(exc)) from exc
-    kind = parsed.getClass().getSimpleName()
-    if kind not in ACTIONS:
-        raise StatementRefused(f"not a table change that may be run: {kind}")
-    return kind, parsed
-
-
-def _items(seq: JavaObject) -> list:
-    return [seq.apply(i) for i in range(seq.size())]
-
-
-def _target(wh: Warehouse, name: list[str]) -> Target:
-    if len(name) != 2:
-        raise StatementRefused(f"name the table as layer.table, not {'.'.join(name)}")
-    layer, table = (part.lower() for part in name)
-    if layer not in LAYERS:
-        raise StatementRefused(f"unknown layer {layer}; layers are {', '.join(LAYERS)}")
-    if layer == "bronze" and table in TABLE_NAMES:
-        return Target(layer, table, wh.bronze_path(table), True, bronze_schema(table))
-    if layer == "log" and table in ("file_process_status", "logging_table"):
-        path = wh.ledger_path if table == "file_process_status" else wh.audit_path
-        return Target(layer, table, path, True, LEDGER_SCHEMA if table == "file_process_status" else AUDIT_SCHEMA)
-    if layer == "control" and table == "layer_cursor":
-        return Target(layer, table, wh.cursor_path, False, None)
-    return Target(layer, table, f"{wh.root}/{layer}/{table}", False, None)
-
-
-def _current(spark: SparkSession, t: Target) -> DataFrame | None:
-    if t.append_only:
-        return tables.read_or_empty(spark, t.path, t.schema) if tables.exists(spark, t.path) else None
-    return tables.read_current(spark, t.path)
-
-
-def _schema(spark: SparkSession, columns: list[tuple[str, JavaObject]]) -> T.StructType:
-    """The schema of parsed column names and types."""
-    return spark.createDataFrame([], ", ".join(f"`{name}` {kind.sql()}" for name, kind in columns)).schema
-
-
-def _conform(rows: DataFrame, schema: T.StructType, names: list[str] | None) -> DataFrame:
-    """Inserted rows in the table's column order and types; named columns
-    by name, otherwise by position; absent columns NULL."""
-    names = names or schema.names[: len(rows.columns)]
-    if len(names) != len(rows.columns):
-        raise StatementRefused(f"{len(rows.columns)} values for {len(names)} columns")
-    by_name = dict(zip([n.lower() for n in names], rows.columns))
-    unknown = set(by_name) - {n.lower() for n in schema.names}
-    if unknown:
-        raise StatementRefused(f"unknown columns {sorted(unknown)}")
-    cols = []
-    for f in schema.fields:
-        src = by_name.get(f.name.lower())
-        cols.append((F.col(f"`{src}`") if src else F.lit(None)).cast(f.dataType).alias(f.name))
-    return rows.select(*cols)
-
-
-def register_layer_views(wh: Warehouse) -> list[str]:
-    """Registers every present layer table as a temporary view named
-    ``<layer>_<table>`` (current version; append-only tables whole) and
-    returns the names. Views are lazy: nothing is read until used."""
-    spark = wh.spark
-    names = []
-    candidates = [("bronze", t) for t in TABLE_NAMES] + [("log", "file_process_status"), ("log", "logging_table")]
-    candidates.append(("control", "layer_cursor"))
-    for layer in ("silver", "gold"):
-        candidates += [(layer, t) for t in tables.subfolders(spark, f"{wh.root}/{layer}")]
-    for layer, table in candidates:
-        df = _current(spark, _target(wh, [layer, table]))
-        if df is not None:
-            df.createOrReplaceTempView(f"{layer}_{table}")
-            names.append(f"{layer}_{table}")
-    return names
-
-
-def _existing(wh: Warehouse, table: JavaObject, change: bool = True) -> tuple[Target, DataFrame]:
-    """The parsed table and its rows; refused when absent, or append-only and to be changed."""
-    t = _target(wh, _items(table.multipartIdentifier()))
-    if change and t.append_only:
-        raise StatementRefused(f"{t.layer}.{t.table} is append-only; insert a correcting row instead")
-    current = _current(wh.spark, t)
-    if current is None:
-        raise StatementRefused(f"{t.layer}.{t.table} does not exist")
-    return t, current
-
-
-def _create(wh: Warehouse, parsed: JavaObject) -> Target:
-    t = _target(wh, _items(parsed.name().nameParts()))
-    if not t.append_only and not tables.is_present(wh.spark, t.path):
-        schema = _schema(wh.spark, [(c.name(), c.dataType()) for c in _items(parsed.columns())])
-        tables.write_version(wh.spark.createDataFrame([], schema), t.path)
-    elif not parsed.ignoreIfExists():
-        raise StatementRefused(f"{t.layer}.{t.table} exists")
-    return t
-
-
-def _drop(wh: Warehouse, parsed: JavaObject) -> Target:
-    t = _target(wh, _items(parsed.child().nameParts()))
-    if t.append_only:
-        raise StatementRefused(f"{t.layer}.{t.table} is append-only and cannot be dropped")
-    if tables.is_present(wh.spark, t.path):
-        tables.write_drop(wh.spark, t.path)
-    elif not parsed.ifExists():
-        raise StatementRefused(f"{t.layer}.{t.table} does not exist")
-    return t
-
-
-def _insert(wh: Warehouse, parsed: JavaObject) -> Target:
-    if parsed.overwrite() or parsed.partitionSpec().size():
-        raise StatementRefused("only INSERT INTO layer.table [(col, ...)] <query or VALUES> may be run")
-    t, current = _existing(wh, parsed.table(), change=False)
-    register_layer_views(wh)
-    spark = wh.spark
-    query = spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(spark._jsparkSession, parsed.query())
-    rows = _conform(DataFrame(query, spark), current.schema, _items(parsed.userSpecifiedCols()))
-    if t.append_only:
-        tables.append(rows, t.path, ("_load_date", "file_name") if t.layer == "bronze" else ())
-    else:
-        tables.write_version(current.unionByName(rows), t.path)
-    return t
-
-
-def _update(wh: Warehouse, parsed: JavaObject) -> Target:
-    t, current = _existing(wh, parsed.table())
-    where = F.expr(parsed.condition().get().sql()) if parsed.condition().isDefined() else F.lit(True)
-    known = {c.lower(): c for c in current.columns}
-    changes = {}
-    for assignment in _items(parsed.assignments()):
-        name = known.get(assignment.key().name().lower())
-        if name is None:
-            raise StatementRefused(f"no column {assignment.key().name()}")
-        value = F.expr(assignment.value().sql()).cast(current.schema[name].dataType)
-        # a NULL condition leaves the row as it is, as in SQL
-        changes[name] = F.when(where, value).otherwise(F.col(name))
-    tables.write_version(current.withColumns(changes), t.path)
-    return t
-
-
-def _add_columns(wh: Warehouse, parsed: JavaObject) -> Target:
-    t, current = _existing(wh, parsed.table())
-    added = _schema(wh.spark, [(c.colName(), c.dataType()) for c in _items(parsed.columnsToAdd())])
-    # columns that already exist are kept as they are
-    new = {f.name: F.lit(None).cast(f.dataType) for f in added if f.name not in current.columns}
-    tables.write_version(current.withColumns(new), t.path)
-    return t
-
-
-def _rename_column(wh: Warehouse, parsed: JavaObject) -> Target:
-    t, current = _existing(wh, parsed.table())
-    name = parsed.column().name().mkString(".")
-    if name not in current.columns:
-        raise StatementRefused(f"no column {name}")
-    tables.write_version(current.withColumnRenamed(name, parsed.newName()), t.path)
-    return t
-
-
-def _drop_columns(wh: Warehouse, parsed: JavaObject) -> Target:
-    t, current = _existing(wh, parsed.table())
-    tables.write_version(current.drop(*[c.name().mkString(".") for c in _items(parsed.columnsToDrop())]), t.path)
-    return t
-
-
-#: What an operator may run, by the name that Spark's parser gives the statement.
-ACTIONS = {
-    "CreateTable": _create,
-    "DropTable": _drop,
-    "InsertIntoStatement": _insert,
-    "UpdateTable": _update,
-    "AddColumns": _add_columns,
-    "RenameColumn": _rename_column,
-    "DropColumns": _drop_columns,
-}
-
-
-def apply_statement(wh: Warehouse, sql: str) -> DataFrame | None:
-    """Runs one operator statement and returns the table after it (None
-    after a drop)."""
-    kind, parsed = parse(wh.spark, sql)
-    return _current(wh.spark, ACTIONS[kind](wh, parsed))
-
-
-#: The statement the registered run applies: pause the raw-data layer.
-DEFAULT_STATEMENT = "UPDATE control.layer_cursor SET is_active = 0 WHERE layer_name = 'raw_data'"
-
-
-def run_apply_admin_statement(spark: SparkSession, base_dir: str, statement: str = DEFAULT_STATEMENT) -> DataFrame:
-    """Applies ``statement`` in a new warehouse seeded with the landing
-    folder's cursor, ledger and audit log, and returns the changed table."""
+    append_schema: T.StructType | None = None  # declared schema of an append-only table
+    partition_by: tuple[str, ...] = ()
+
+
+class LayerTables:
+    """The layer tables of a warehouse, to read and to change by hand."""
+
+    def __init__(self, wh: Warehouse) -> None:
+        self.wh, self.spark = wh, wh.spark
+
+    def _place(self, name: str, change: bool = False) -> _Place:
+        layer, _, table = name.lower().partition(".")
+        if layer not in LAYERS or not table.isidentifier():
+            raise ChangeRefused(f"name the table as layer.table, with a layer of {', '.join(LAYERS)}; not {name}")
+        append_only = {
+            **{f"bronze.{t}": _Place(name, self.wh.bronze_path(t), bronze_schema(t), ("_load_date", "file_name")) for t in TABLE_NAMES},
+            "log.file_process_status": _Place(name, self.wh.ledger_path, LEDGER_SCHEMA),
+            "log.logging_table": _Place(name, self.wh.audit_path, AUDIT_SCHEMA),
+        }
+        place = append_only.get(f"{layer}.{table}")
+        if place and change:
+            raise ChangeRefused(f"{name} is append-only; append a correcting row instead")
+        path = self.wh.cursor_path if (layer, table) == ("control", "layer_cursor") else f"{self.wh.root}/{layer}/{table}"
+        return place or _Place(name, path)
+
+    def _rows(self, place: _Place) -> DataFrame:
+        if place.append_schema is not None:
+            return tables.read_or_empty(self.spark, place.path, place.append_schema)
+        current = tables.read_current(self.spark, place.path)
+        if current is None:
+            raise ChangeRefused(f"{place.name} does not exist")
+        return current
+
+    def _replace(self, place: _Place, rows: DataFrame) -> DataFrame:
+        tables.write_version(rows, place.path)
+        return self._rows(place)
+
+    def read(self, name: str) -> DataFrame:
+        """The table's current rows."""
+        return self._rows(self._place(name))
+
+    def create(self, name: str, schema: T.StructType | str) -> DataFrame:
+        """An empty table; refused where one of that name is present."""
+        place = self._place(name, change=True)
+        if tables.is_present(self.spark, place.path):
+            raise ChangeRefused(f"{name} exists")
+        return self._replace(place, self.spark.createDataFrame([], schema))
+
+    def drop(self, name: str) -> None:
+        """Makes the table absent; its earlier versions stay on disk."""
+        place = self._place(name, change=True)
+        self._rows(place)
+        tables.write_drop(self.spark, place.path)
+
+    def add_columns(self, name: str, schema: T.StructType | str) -> DataFrame:
+        """Adds columns, null in all present rows; those that exist are kept as they are."""
+        place = self._place(name, change=True)
+        rows = self._rows(place)
+        known = {c.lower() for c in rows.columns}
+        added = self.spark.createDataFrame([], schema).schema
+        return self._replace(place, rows.withColumns({f.name: F.lit(None).cast(f.dataType) for f in added if f.name.lower() not in known}))
+
+    def rename_column(self, name: str, old: str, new: str) -> DataFrame:
+        place = self._place(name, change=True)
+        rows = self._rows(place)
+        self._check_columns(rows, [old])
+        if old.lower() != new.lower() and new.lower() in {c.lower() for c in rows.columns}:
+            raise ChangeRefused(f"{name} has a column {new}")
+        return self._replace(place, rows.withColumnRenamed(old, new))
+
+    def drop_columns(self, name: str, *columns: str) -> DataFrame:
+        place = self._place(name, change=True)
+        rows = self._rows(place)
+        self._check_columns(rows, columns)
+        return self._replace(place, rows.drop(*columns))
+
+    def append_rows(self, name: str, rows: DataFrame) -> DataFrame:
+        """Adds ``rows``, matched by column name and cast to the table's types; columns they lack are null."""
+        place = self._place(name)
+        current = self._rows(place)
+        self._check_columns(current, rows.columns)
+        given = {c.lower() for c in rows.columns}
+        fitted = rows.select(*[(F.col(f"`{f.name}`") if f.name.lower() in given else F.lit(None)).cast(f.dataType).alias(f.name) for f in current.schema])
+        if place.append_schema is None:
+            return self._replace(place, current.unionByName(fitted))
+        tables.append(fitted, place.path, place.partition_by)
+        return self._rows(place)
+
+    def update_where(self, name: str, values: Mapping[str, Column], condition: Column) -> DataFrame:
+        """Sets columns in the rows that meet ``condition``; where it is null, a row stays as it is.
+
+        All values are taken from the row as it was before.
+        """
+        place = self._place(name, change=True)
+        rows = self._rows(place)
+        self._check_columns(rows, values)
+        new = {c.lower(): v for c, v in values.items()}
+        changed = [F.when(condition, new[f.name.lower()].cast(f.dataType)).otherwise(F.col(f"`{f.name}`")).alias(f.name) if f.name.lower() in new else F.col(f"`{f.name}`") for f in rows.schema]
+        return self._replace(place, rows.select(*changed))
+
+    @staticmethod
+    def _check_columns(table: DataFrame, asked: Iterable[str]) -> None:
+        unknown = {c.lower() for c in asked} - {c.lower() for c in table.columns}
+        if unknown:
+            raise ChangeRefused(f"no columns {sorted(unknown)}")
+
+
+def run_pause_raw_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pauses the raw-data layer in a new warehouse seeded with the landing folder's cursor, ledger and audit
+    log, and returns the changed cursor."""
     from ..sources.drops import Landing
     from .jobs import new_warehouse
 
-    wh = new_warehouse(spark, Landing(spark, base_dir))
-    return apply_statement(wh, statement)
+    changes = LayerTables(new_warehouse(spark, Landing(spark, base_dir)))
+    return changes.update_where("control.layer_cursor", {"is_active": F.lit(0)}, F.col("layer_name") == "raw_data")

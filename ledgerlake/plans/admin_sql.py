@@ -1,8 +1,8 @@
-"""SQL (DuckDB dialect) of the cursor after the registered operator
-statement: the landing cursor with missing layers seeded, and the raw-data
-layer paused."""
+"""SQL (DuckDB dialect) of the cursor after an operator paused the raw-data
+layer: the landing cursor with missing layers seeded, and that layer
+switched off."""
 
-APPLY_ADMIN_STATEMENT_SQL = """
+PAUSED_RAW_DATA_SQL = """
 WITH seeds(layer_name, run_date, is_active) AS (
   VALUES ('raw_data', '20260616', 1), ('bronze', '2026-06-16', 1), ('silver', '2026-06-16', 1)
 ),

@@ -69,7 +69,7 @@ CASES = {
     "orphan_references": (reports.run_orphan_references, reports_sql.ORPHAN_REFERENCES_SQL),
     "late_arrivals": (reports.run_late_arrivals, reports_sql.LATE_ARRIVALS_SQL),
     "gold_reload_plan": (reports.run_gold_reload_plan, reports_sql.GOLD_RELOAD_PLAN_SQL),
-    "apply_admin_statement": (admin.run_apply_admin_statement, admin_sql.APPLY_ADMIN_STATEMENT_SQL),
+    "apply_admin_statement": (admin.run_pause_raw_data, admin_sql.PAUSED_RAW_DATA_SQL),
 }
 
 
