@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import lit_day, transaction_ts
@@ -134,7 +134,16 @@ def current_transactions(drops: DataFrame) -> DataFrame:
     ``drops`` carries ``file_day``. The dedupe is one aggregate on the id.
     """
     latest = greatest_per_key(drops, ["transaction_id"], ["file_day", "amount"] + _TX_TEXT)
-    return type_transactions(latest).select(
+    return _typed(latest)
+
+
+def latest_per_file(drops: DataFrame) -> DataFrame:
+    """One typed row per transaction id and file day: the current transaction if that file were the last one."""
+    return _typed(greatest_per_key(drops, ["transaction_id", "file_day"], ["amount"] + _TX_TEXT))
+
+
+def _typed(rows: DataFrame) -> DataFrame:
+    return type_transactions(rows).select(
         "transaction_id",
         "transaction_date",
         "transaction_ts",
@@ -170,17 +179,30 @@ def resolve_owners(drop_account_customer: DataFrame, as_of: str | _dt.date) -> D
     account: the role rank and the customer id are negated by ordering keys
     that grow as they should win.
     """
-    rows = drop_account_customer.where(F.col("file_day") <= lit_day(as_of)).withColumn(
-        "_role_win", -_role_rank("relationship_type")
-    )
-    # smallest customer id wins: compare an inverted form of the id
-    rows = rows.withColumn("_id_win", _descending_text("customer_id"))
-    top = greatest_per_key(
-        rows, ["account_id"], ["file_day", "start_date", "_role_win", "_id_win", "customer_id", "relationship_type"]
-    )
+    rows = _ranked_owners(drop_account_customer.where(F.col("file_day") <= lit_day(as_of)))
+    top = greatest_per_key(rows, ["account_id"], ["file_day", *_OWNER_ORDER])
     return top.select("account_id", "customer_id", "relationship_type")
 
 
+_OWNER_ORDER = ("start_date", "_role_win", "_id_win", "customer_id", "relationship_type")
+
+
+def _ranked_owners(rows: DataFrame) -> DataFrame:
+    # smallest customer id wins: compare an inverted form of the id
+    return rows.withColumns({"_role_win": -_role_rank("relationship_type"), "_id_win": _descending_text("customer_id")})
+
+
+def owner_changes(drop_account_customer: DataFrame) -> DataFrame:
+    """The owner of each account from each file that lists it (``file_day``) to the day before the next (``last_day``).
+
+    It is the owner that :func:`resolve_owners` gives for those days.
+    """
+    rows = _ranked_owners(drop_account_customer.where("file_day IS NOT NULL"))
+    owners = greatest_per_key(rows, ["account_id", "file_day"], _OWNER_ORDER)
+    following = F.lead("file_day").over(Window.partitionBy("account_id").orderBy("file_day"))
+    return owners.select("account_id", "customer_id", "file_day", F.coalesce(F.date_sub(following, 1), F.lit("9999-12-31").cast("date")).alias("last_day"))
+
+
 def _descending_text(c: str) -> F.Column:
     """An array that orders text in reverse code point order.
 

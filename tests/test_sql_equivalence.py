@@ -8,7 +8,7 @@ from __future__ import annotations
 import pytest
 
 from compare import diff, duck_connect
-from ledgerlake.plans import admin, admin_sql, checks, checks_sql, history, history_sql, investigations, investigations_sql, marts, marts_sql, reports, reports_sql
+from ledgerlake.plans import admin, admin_sql, checks, checks_sql, facts, facts_sql, history, history_sql, investigations, investigations_sql, marts, marts_sql, reports, reports_sql
 
 CASES = {
     "daily_account_summary": (marts.run_daily_account_summary, marts_sql.DAILY_ACCOUNT_SUMMARY_SQL),
@@ -52,6 +52,8 @@ CASES = {
     "investigation_cases": (investigations.run_investigation_cases, investigations_sql.INVESTIGATION_CASES_SQL),
     "data_quality_report": (checks.run_data_quality_report, checks_sql.DATA_QUALITY_REPORT_SQL),
     "bronze_silver_reconciliation": (checks.run_bronze_silver_reconciliation, checks_sql.BRONZE_SILVER_RECONCILIATION_SQL),
+    "transaction_facts": (facts.run_transaction_facts, facts_sql.TRANSACTION_FACTS_SQL),
+    "restated_account_days": (facts.run_restated_account_days, facts_sql.RESTATED_ACCOUNT_DAYS_SQL),
     "route_by_filename": (reports.run_route_by_filename, reports_sql.ROUTE_BY_FILENAME_SQL),
     "discover_drop_files": (reports.run_discover_drop_files, reports_sql.DISCOVER_DROP_FILES_SQL),
     "pending_files": (reports.run_pending_files, reports_sql.PENDING_FILES_SQL),
