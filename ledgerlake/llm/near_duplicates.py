@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.graph import components
-from .store import new_path, remove, slices, written
+from .store import new_path, remove, save, slices, written
 from .words import LARGEST, mixed, words_of
 
 SKETCH = 32
@@ -158,7 +158,7 @@ def full_sets(ids: DataFrame, docs: DataFrame, sets: DataFrame, size: int, path:
     asked = ids.distinct().join(sets.select("set_id", "first_doc"), "set_id")
     texts = docs.select(F.col("doc_id").cast("long").alias("first_doc"), "text").join(asked.select("first_doc").distinct(), "first_doc")
     # rows that share a doc_id may hold other sets, and repeated rows the same
-    texts.select("text").mapInArrow(shingle, "set_id long, shingles binary").write.parquet(path)
+    save(texts.select("text").mapInArrow(shingle, "set_id long, shingles binary"), path)
     return docs.sparkSession.read.schema("set_id long, shingles binary").parquet(path).dropDuplicates(["set_id"])
 
 

@@ -17,10 +17,27 @@ def new_path(spark: SparkSession, name: str) -> str:
     return job_dir(spark, "ledgerlake", f"{name}-{uuid.uuid4().hex}")
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared folder and read back: computed once, and safe from lost executors."""
-    path = new_path(df.sparkSession, name)
-    df.write.parquet(path)
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def save(df: DataFrame, path: str) -> None:
+    """Writes ``df``. Its shuffle files are freed at once, so disks hold those of one step at a time."""
+    conf = df.sparkSession.conf
+    before = conf.get(FREE_SHUFFLES)
+    conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(FREE_SHUFFLES, before)
+
+
+def written(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """``df`` written to the shared folder and read back: computed once, and safe from lost executors.
+
+    A caller that will remove the table gives a new ``path`` for it.
+    """
+    path = path or new_path(df.sparkSession, name)
+    save(df, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
