@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.numeric import exact_decimal10, exact_mean, round_money
 from ledgerlake.operators import latest
+from ledgerlake.schemas import DROP_SCHEMAS
 
 Q10 = decimal.Decimal("1e-10")
 
@@ -86,3 +87,29 @@ def test_exact_decimal10_matches_the_decimal_value_for_generated_doubles(spark,
     df = spark.createDataFrame([(v,) for v in values], "v double")
     for row in df.select("v", exact_decimal10("v").alias("d")).collect():
         assert row["d"] == _exact10(row["v"]), row["v"]
+
+
+def test_rows_are_sorted_only_after_they_are_dealt_out_by_key(spark):
+    """Sorting before the shuffle takes memory that grows with an input split."""
+    rows = spark.createDataFrame([("a", 1, "x"), ("a", 2, "w"), ("b", None, "y")], "id string, n int, s string")
+    top = latest.greatest_per_key(rows, ["id"], ["n", "s"])
+    assert sorted(map(tuple, top.collect())) == [("a", 2, "w"), ("b", None, "y")]
+    plan = top._jdf.queryExecution().sparkPlan().toString() + top._jdf.queryExecution().executedPlan().toString()
+    final = plan.split("== Initial Plan ==")[-1]
+    assert "Sort" not in final[final.rindex("Exchange"):]
+
+
+def test_unneeded_columns_do_not_change_the_current_transaction(spark):
+    """Made-up deliveries that tie in file day and amount."""
+    columns = [f.name for f in DROP_SCHEMAS["transactions"]]
+    rows = [
+        ("T", "20260101", "2026-01-01 10:00:00", sender, "R", 5.0, "USD", kind, text, "ATM")
+        for sender, kind, text in (("A", "Wire", "z"), ("B", "Payment", "y"), ("B", "Transfer", "a"), ("B", "Transfer", "b"))
+    ]
+    drops = spark.createDataFrame(rows, DROP_SCHEMAS["transactions"]).withColumn("file_day", F.lit("2026-01-01").cast("date"))
+    assert drops.columns[:-1] == columns
+    whole = latest.current_transactions(drops)
+    for needed in (["transaction_ts"], ["account_from", "amount"], ["transaction_type", "file_day"], ["description"]):
+        some = latest.current_transactions(drops, needed)
+        assert some.collect() == whole.select(some.columns).collect()
+        assert set(some.columns) == {"transaction_id", *needed}
