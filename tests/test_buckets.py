@@ -83,3 +83,23 @@ def test_a_table_written_whole_becomes_bucketed(spark, scratch):
     silver.merge_days(_batches(spark, rows), path, SPEC, [DAY(2)])
     assert _folders(spark, path)
     assert _rows(tables.read_current(spark, path)) == _rows(scd2.history_from_batches(_batches(spark, rows), SPEC))
+
+
+def test_digests_are_worked_out_on_reading_instead_of_stored(spark, scratch):
+    path = str(scratch / f"h-{uuid.uuid4().hex}")
+    first = _batches(spark, [(i, 0, 1) for i in range(20)])
+    buckets.replace(scd2.history_from_batches(first, SPEC), path, SPEC.keys, DAY(1), attrs=SPEC.attrs)
+    second = first.unionByName(_batches(spark, [(i, i % 2, 2) for i in range(21)]))
+    silver.merge_days(second, path, SPEC, [DAY(2)])
+    got, expected = tables.read_current(spark, path), scd2.history_from_batches(second, SPEC)
+    assert got.columns == expected.columns
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+    for folder in _folders(spark, path):
+        assert not set(tables.DIGESTS) & set(spark.read.parquet(f"{path}/{folder}").columns)
+
+
+def test_shuffle_files_are_freed_with_each_written_table(spark):
+    before = spark.conf.get(tables.FREE_SHUFFLES)
+    with tables.freeing_shuffles(spark), tables.freeing_shuffles(spark):
+        assert spark.conf.get(tables.FREE_SHUFFLES) == "true"
+    assert spark.conf.get(tables.FREE_SHUFFLES) == before
