@@ -91,3 +91,11 @@ def test_balance_totals_by_hand(spark):
         (1, "savings", "usd"): (1, 10, None), (2, "savings", "usd"): (2, 10, 0), (3, "savings", "usd"): (2, 15.5, 5.5), (4, "savings", "usd"): (2, 15.5, 0),
         (2, "loan", None): (1, -3, -3), (4, "loan", None): (1, 4, 4),
     }
+
+
+def test_a_search_for_round_trips_leaves_only_what_it_found(spark):
+    """The result reads finished searches, so that their shuffles don't pile up on disk."""
+    rows = [("T1", START, "A", "B", 100), ("T2", START + dt.timedelta(hours=1), "B", "A", 90)]
+    found = transfers.round_trips(_tx(spark, rows))
+    assert found.count() == 1
+    assert "Join" not in found._jdf.queryExecution().sparkPlan().toString()
