@@ -103,3 +103,13 @@ def test_shuffle_files_are_freed_with_each_written_table(spark):
     with tables.freeing_shuffles(spark), tables.freeing_shuffles(spark):
         assert spark.conf.get(tables.FREE_SHUFFLES) == "true"
     assert spark.conf.get(tables.FREE_SHUFFLES) == before
+
+
+def test_late_days_read_the_history_once(spark, scratch):
+    path = str(scratch / f"h-{uuid.uuid4().hex}")
+    so_far = _batches(spark, [(i, 0, 2) for i in range(50)])
+    buckets.replace(scd2.history_from_batches(so_far, SPEC), path, SPEC.keys, DAY(2))
+    history, late = tables.read_current(spark, path), _batches(spark, [(7, 1, 1), (8, 0, 1)])
+    changes = scd2.late_changes(history, late, so_far.unionByName(late), SPEC)
+    assert not set(changes.inputFiles()) & set(history.inputFiles())  # the rows of late keys were set aside
+    assert sorted((r["id"], r["level"], r["rec_start"].day, r["_gone"]) for r in changes.collect()) == [(7, 1, 1, False), (8, 0, 1, False), (8, 0, 2, True)]
