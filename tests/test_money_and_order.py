@@ -113,3 +113,15 @@ def test_unneeded_columns_do_not_change_the_current_transaction(spark):
         some = latest.current_transactions(drops, needed)
         assert some.collect() == whole.select(some.columns).collect()
         assert set(some.columns) == {"transaction_id", *needed}
+
+
+def test_larger_inputs_are_sorted_in_more_parts(spark, scratch, monkeypatch):
+    path = str(scratch / "many-ids")
+    spark.range(4000).selectExpr("id % 3000 AS id", "id AS n").write.parquet(path)
+    picked = lambda: latest.greatest_per_key(spark.read.parquet(path), ["id"], ["n"])
+    few = picked()
+    assert latest.parts_for(spark.read.parquet(path)) is None and latest.parts_for(spark.createDataFrame([(1,)], "id int")) is None
+    monkeypatch.setattr(latest, "PART_BYTES", 500)
+    parts = latest.parts_for(spark.read.parquet(path))
+    assert parts > 8 and picked().rdd.getNumPartitions() == parts
+    assert sorted(picked().collect()) == sorted(few.collect()) == [(i, i + 3000 if i < 1000 else i) for i in range(3000)]
