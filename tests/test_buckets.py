@@ -113,3 +113,31 @@ def test_late_days_read_the_history_once(spark, scratch):
     changes = scd2.late_changes(history, late, so_far.unionByName(late), SPEC)
     assert not set(changes.inputFiles()) & set(history.inputFiles())  # the rows of late keys were set aside
     assert sorted((r["id"], r["level"], r["rec_start"].day, r["_gone"]) for r in changes.collect()) == [(7, 1, 1, False), (8, 0, 1, False), (8, 0, 2, True)]
+
+
+def test_rows_that_the_same_run_replaced_can_be_removed(spark, scratch):
+    path = str(scratch / f"h-{uuid.uuid4().hex}")
+    rows = [(i, 0, 1) for i in range(20)]
+    buckets.replace(scd2.history_from_batches(_batches(spark, rows), SPEC), path, SPEC.keys, DAY(1), buckets=2)
+    written = _folders(spark, path)
+    for day in (2, 3):
+        rows += [(i, day, day) for i in range(20)]
+        silver.merge_days(_batches(spark, rows), path, SPEC, [DAY(day)])
+        written |= _folders(spark, path)
+        buckets.free_replaced(spark, path)
+    assert {f for f in written if tables.exists(spark, f"{path}/{f}")} == _folders(spark, path) < written
+    assert _rows(tables.read_current(spark, path)) == _rows(scd2.history_from_batches(_batches(spark, rows), SPEC))
+
+
+def test_a_small_batch_does_not_shuffle_the_history(spark, scratch):
+    path = str(scratch / f"h-{uuid.uuid4().hex}")
+    first = _batches(spark, [(i, 0, 1) for i in range(50)])
+    buckets.replace(scd2.history_from_batches(first, SPEC), path, SPEC.keys, DAY(1))
+    with tables.removing_stored(spark):
+        batch = tables.stored(_batches(spark, [(7, 1, 2), (60, 1, 2)]).drop("file_day"), "batch")
+        changes = scd2.day_changes(tables.read_current(spark, path), batch, SPEC, DAY(2))
+        assert "LeftSemi, BuildRight" in changes._jdf.queryExecution().sparkPlan().toString()
+        assert tuple(scd2.change_counts(changes, DAY(2)).first()) == (2, 1)
+        folder = batch.inputFiles()[0].rsplit("/", 1)[0]
+        assert tables.exists(spark, folder)
+    assert not tables.exists(spark, folder)
