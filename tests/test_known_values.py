@@ -106,3 +106,18 @@ def test_alerts_are_empty_until_a_rule_fires(spark, scratch):
     recorder = AlertRecorder(None, str(scratch / "no-alerts"))
     (scratch / "no-alerts" / "alert_events").mkdir(parents=True)
     assert recorder.alerts(spark).count() == 0
+
+
+def test_transactions_stay_where_they_are_when_their_owners_are_looked_up(spark):
+    ids, name = spark.range(3000), F.col("id").cast("string")
+    made_up = marts.MartInputs(
+        as_of=dt.date(2026, 6, 16),
+        tx=ids.select(name.alias("transaction_id"), F.lit(dt.date(2026, 6, 15)).alias("transaction_date"), name.alias("account_from"), name.alias("account_to"), F.lit(5).cast("decimal(28,10)").alias("amount"), F.lit("transfer").alias("transaction_type")),
+        owners=ids.select(name.alias("account_id"), name.alias("customer_id")),
+        customers=ids.select(name.alias("customer_id"), F.lit("A").alias("full_name"), F.lit(1).alias("risk_score")),
+        accounts=ids.select(name.alias("account_id"), F.lit("Checking").alias("account_type")),
+        loaded_at=F.localtimestamp(),
+    )
+    got = marts.transaction_monitoring(made_up)
+    assert "SortMergeJoin" not in got._jdf.queryExecution().sparkPlan().toString()
+    assert got.where("customer_from = account_from AND customer_to = account_to AND risk_score = 1").count() == 3000
