@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import control, risk
-from ledgerlake.plans import marts
+from ledgerlake.plans import history, marts
 from ledgerlake.streaming.activity import AlertRecorder
 
 TRANSACTIONS = [
@@ -121,3 +121,12 @@ def test_transactions_stay_where_they_are_when_their_owners_are_looked_up(spark)
     got = marts.transaction_monitoring(made_up)
     assert "SortMergeJoin" not in got._jdf.queryExecution().sparkPlan().toString()
     assert got.where("customer_from = account_from AND customer_to = account_to AND risk_score = 1").count() == 3000
+
+
+def test_legs_stay_where_they_are_when_inactive_accounts_are_looked_up(spark):
+    ids, name, day = spark.range(3000), F.col("id").cast("string"), F.lit(dt.date(2026, 6, 15))
+    tx = ids.select(name.alias("transaction_id"), day.alias("transaction_date"), name.alias("account_from"), name.alias("account_to"), F.lit(5).cast("decimal(28,10)").alias("amount"))
+    accounts = ids.join(ids, "id").select(name.alias("account_id"), F.when(F.col("id") < 10, "Dormant").otherwise("Active").alias("status"), day.alias("rec_start"), day.alias("rec_end"))
+    got = history.inactive_account_activity(tx, accounts)
+    assert "SortMergeJoin" not in got._jdf.queryExecution().sparkPlan().toString()
+    assert got.count() == 10
