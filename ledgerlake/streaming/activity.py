@@ -54,7 +54,8 @@ class SummaryUpdater:
     The rows needed for a touched day are every stored version of every
     transaction with a version on that day; versions dated elsewhere are
     found from a scan of two columns, and their days' partitions are read
-    too. A touched day that ends with no rows gets one placeholder row
+    too. A batch that touches every stored day, as the first one does, needs
+    all rows and no such search. A touched day that ends with no rows gets one placeholder row
     (``account_id`` NULL), so its old rows are replaced all the same;
     :meth:`current` leaves placeholders out. A replayed micro-batch stores
     the same partitions again and recomputes the same days from the same
@@ -76,18 +77,28 @@ class SummaryUpdater:
         tables.overwrite_partitions(rows.hint("rebalance", "_day"), self.raw_path, ("_day", "batch_id"))
         stored = spark.read.parquet(self.raw_path).where(F.col("batch_id") <= batch_id)
         id_days = stored.select("transaction_id", "_day")
-        touched = stored.where(F.col("batch_id") == batch_id).select("transaction_id").distinct()
+        # partition values only: no row is read for them
+        held = stored.select("_day", "batch_id").distinct().collect()
+        all_days = sorted({r["_day"] for r in held if r["_day"] is not None})
         # the days a batch can change: a small, bounded list of dates
-        days = _days(id_days.join(touched, "transaction_id", "left_semi"))
+        if all(r["batch_id"] == batch_id for r in held):
+            days = all_days
+        else:
+            touched = stored.where(F.col("batch_id") == batch_id).select("transaction_id").distinct()
+            days = _days(id_days.join(touched, "transaction_id", "left_semi"))
         if not days:
             return
-        ids = stored.where(F.col("_day").isin(days)).select("transaction_id").distinct()
-        # versions of those transactions dated on other days live in other partitions
-        reach = sorted(set(days) | set(_days(id_days.join(ids, "transaction_id", "left_semi"))))
-        # a later version with an unreadable date (NULL day) replaces a dated one, so those rows count too
-        in_reach = F.col("_day").isin(reach) | F.col("_day").isNull()
-        candidates = stored.where(in_reach).join(ids, "transaction_id", "left_semi")
-        current = latest.current_transactions(candidates).where(F.col("transaction_date").isin(days))
+        candidates = stored
+        if days != all_days:
+            ids = stored.where(F.col("_day").isin(days)).select("transaction_id").distinct()
+            # versions of those transactions dated on other days live in other partitions
+            reach = sorted(set(days) | set(_days(id_days.join(ids, "transaction_id", "left_semi"))))
+            # a later version with an unreadable date (NULL day) replaces a dated one, so those rows count too
+            in_reach = F.col("_day").isin(reach) | F.col("_day").isNull()
+            candidates = stored.where(in_reach).join(ids, "transaction_id", "left_semi")
+        # rules on amounts need no other columns than the summary does
+        needed = marts.ACTIVITY if all(isinstance(r, risk.Rule) for r in self.dims.rules) else None
+        current = latest.current_transactions(candidates, needed).where(F.col("transaction_date").isin(days))
         with tables.removing_stored(spark):
             fresh = marts.summarize_days(self.dims, current, self.dims.loaded_at)
             placeholders = spark.createDataFrame([(d,) for d in days], "transaction_date date")

@@ -8,6 +8,7 @@ import os
 import uuid
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import latest, scd2
@@ -128,6 +129,37 @@ def test_split_into_daily_drops_round_trip(spark, scratch, small_dir):
     assert len(again) == len([r for r in report if r["table_name"] == "customers"])
 
 
+def test_splitting_reads_the_rows_once_and_replaces_earlier_copies(spark, scratch, monkeypatch):
+    # rows made up for the test: 12 files, one of them with a repeated row
+    links = [("C1", f"C{i}", "Family", "20260601", f"customer_customer_202606{i:02}.parquet") for i in range(1, 13)]
+    base, root = str(scratch / f"links-{uuid.uuid4().hex}"), str(scratch / f"split-{uuid.uuid4().hex}")
+    names = "customer_id1 string, customer_id2 string, relationship_type string, start_date string, file_name string"
+    spark.createDataFrame([*links, links[0]], names).write.parquet(f"{base}/drop_customer_customer.parquet")
+    written = []
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path, *a, _old=DataFrameWriter.parquet, **k: (written.append(path), _old(self, path, *a, **k))[1])
+    split = lambda: sorted(tuple(r) for r in jobs.split_into_daily_drops(Landing(spark, base), root, only=("customer_customer",)).collect())
+    report = split()
+    assert len(written) == 1
+    assert split() == report == [(f"202606{i:02}/{links[i - 1][-1]}", "customer_customer", 2 if i == 1 else 1) for i in range(1, 13)]
+    for i, (path, _, n) in enumerate(report):
+        assert [tuple(r) for r in spark.read.parquet(f"{root}/{path}").collect()] == [links[i][:-1]] * n
+    assert sorted(os.listdir(root)) == [f"202606{i:02}" for i in range(1, 13)]
+
+
+def test_summary_of_later_batches_equals_the_batch_answer(spark, scratch, small_dir):
+    from ledgerlake.streaming import activity
+
+    drops = Landing(spark, small_dir).drop_with_day("transactions").where("file_day >= '2026-06-10'")
+    dims = marts.load_inputs(spark, small_dir, "2026-06-23")
+    updater = activity.SummaryUpdater(dims, str(scratch / f"summary-{uuid.uuid4().hex}"))
+    # the first batch touches every stored day, the second one some of them
+    for batch, part in enumerate(("file_day < '2026-06-21'", "file_day >= '2026-06-21'")):
+        updater(drops.where(part), batch)
+    whole = marts.summarize_days(dims, latest.current_transactions(drops).where("transaction_date IS NOT NULL"), dims.loaded_at)
+    rows = lambda df: sorted(map(repr, df.drop("loaded_at").collect()))
+    assert rows(updater.current(spark)) == rows(whole) != []
+
+
 def test_stage_and_dedupe_keep_only_the_days_file(spark, small_dir):
     land = Landing(spark, small_dir)
     spec = SPECS["customers"]
