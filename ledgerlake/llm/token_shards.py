@@ -48,9 +48,10 @@ class WaveletMatrix:
             ones = np.bitwise_count(padded).reshape(-1, BLOCK // 8).sum(axis=1, dtype=np.uint32)
             planes.append(packed.tobytes())
             counts.append(np.concatenate([[0], np.cumsum(ones)]).astype(np.uint32).tobytes())
-            low = ids[~bits]
+            # much faster than indexing with a mask
+            low = np.compress(~bits, ids)
             zeros.append(len(low))
-            ids = np.concatenate([low, ids[bits]])
+            ids = np.concatenate([low, np.compress(bits, ids)])
         return cls(len(ids), planes, counts, zeros)
 
     def _bit(self, level: int, at: int) -> int:
@@ -109,14 +110,15 @@ class WaveletMatrix:
 
     def ids(self) -> np.ndarray:
         """All ids in order."""
-        values = np.zeros(self.n, np.uint32)
+        kind = np.uint16 if len(self.planes) <= 16 else np.uint32
+        values = np.zeros(self.n, kind)
         for level in range(len(self.planes) - 1, -1, -1):
             bits = np.unpackbits(self.planes[level], count=self.n).view(bool)
             above = np.empty_like(values)
-            above[~bits] = values[: self.zeros[level]]
-            above[bits] = values[self.zeros[level] :] | np.uint32(1 << (len(self.planes) - 1 - level))
+            above[np.flatnonzero(~bits)] = values[: self.zeros[level]]
+            above[np.flatnonzero(bits)] = values[self.zeros[level] :] | kind(1 << (len(self.planes) - 1 - level))
             values = above
-        return values
+        return values.astype(np.uint32)
 
 
 def write_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int, shard_tokens: int = 1 << 20) -> None:
